@@ -67,7 +67,7 @@ def read_bulk_records(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (a file holds at most one batch), split into lines
     and paired: action line, then document line.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     lines = files.select(F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("i", "line"),
                          F.input_file_name().alias("_f"))
     pairs = (lines.groupBy("_f", F.floor(F.col("i") / 2).alias("_n"))
