@@ -24,12 +24,21 @@ from tagsmith.functions.decay import decay_weight
 from tagsmith.operators.activity import active_days
 from tagsmith.operators.sizing import broadcast_if_small
 
-DAY_STEP = F.expr("INTERVAL 1 DAY")
+# Contributions are summed as exact decimals, so a total (and its rounding to
+# 6 places) does not depend on the order rows meet in: the same for any
+# partitioning, batch or stream.
+EXACT_SUM_TYPE = "decimal(38,18)"
+
+
+def exact_sum(col: str):
+    """Order-independent sum of a double column, as a decimal."""
+    return F.sum(F.col(col).cast(EXACT_SUM_TYPE))
 
 
 def _days(start, stop):
     """Array of the days from ``start`` to ``stop``; empty when start is after stop."""
-    return F.when(start <= stop, F.sequence(start, stop, DAY_STEP)).otherwise(F.array().cast("array<date>"))
+    days = F.sequence(start, stop, F.expr("INTERVAL 1 DAY"))
+    return F.when(start <= stop, days).otherwise(F.array().cast("array<date>"))
 
 
 def term_day_weights(terms: DataFrame, add_base: bool = True, history: bool = False) -> DataFrame:
@@ -64,7 +73,7 @@ def weighted_activity(activity: DataFrame, term_days: DataFrame, distinct_days:
 
 def sum_scores(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum contributions per ``keys`` + account_id, rounded to 6 decimals, as ``weight``."""
-    return weighted.groupBy(*keys, "account_id").agg(F.round(F.sum("contrib"), 6).alias("weight"))
+    return weighted.groupBy(*keys, "account_id").agg(F.round(exact_sum("contrib"), 6).cast("double").alias("weight"))
 
 
 def score_accounts(activity: DataFrame, term_days: DataFrame, keys: Sequence[str] = ("tag_id",),

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from tagsmith.operators.activity import activity_in_window
 from tagsmith.operators.rules import rule_terms, terms_of_tag
-from tagsmith.operators.scoring import term_day_weights
+from tagsmith.operators.scoring import EXACT_SUM_TYPE, exact_sum, term_day_weights
 from tagsmith.operators.sizing import broadcast_if_small
 from tagsmith.session import stable_run_dir
 from tagsmith.sources.tables import read_table
 from tagsmith.streaming.sources import default_sources, stream_tables
 
-UPDATES_SCHEMA = "account_id string, total double, batch_id long"
+UPDATES_SCHEMA = f"account_id string, total {EXACT_SUM_TYPE}, batch_id long"
 
 
 def _write_updates(out: str):
@@ -47,7 +47,7 @@ def start_tag_scores(spark: SparkSession, rules: DataFrame, tag_id: int,
         activity = part if activity is None else activity.unionByName(part)
     weights = broadcast_if_small(term_day_weights(rule_terms(rules.where(F.col("tag_id") == tag_id))))
     totals = (activity.join(weights, ["table_name", "day"])
-              .groupBy("account_id").agg(F.sum("contrib").alias("total")))
+              .groupBy("account_id").agg(exact_sum("contrib").alias("total")))
     writer = (totals.writeStream.outputMode("update").foreachBatch(_write_updates(out))
               .option("checkpointLocation", f"{out}/_checkpoints/scores"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -58,7 +58,7 @@ def current_scores(spark: SparkSession, out: str) -> DataFrame:
     """Latest running total of every account, rounded to 6 decimals: (account_id, weight)."""
     updates = spark.read.schema(UPDATES_SCHEMA).parquet(f"{out}/updates")
     latest = updates.groupBy("account_id").agg(F.max_by("total", "batch_id").alias("total"))
-    return latest.select("account_id", F.round("total", 6).alias("weight"))
+    return latest.select("account_id", F.round("total", 6).cast("double").alias("weight"))
 
 
 def stream_tag_scores(spark: SparkSession, base_dir: str, tag_id: int = 1001, out_dir: str | None = None,
