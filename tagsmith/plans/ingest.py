@@ -17,8 +17,6 @@ from tagsmith.sources.tables import ACTIVITY_TABLES, TABLE_SCHEMAS, read_table
 
 CLEAN_COLUMNS = ["behaviour", "account_id", "day", "ingest_ts"]
 CLEAN_SCHEMA = "behaviour string, account_id string, day date, ingest_ts timestamp_ntz"
-# Files written per (behaviour, day) partition by one load.
-FILES_PER_DAY = 4
 
 
 def clean_and_quarantine(logs: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -38,14 +36,14 @@ def clean_and_quarantine(logs: dict[str, DataFrame]) -> tuple[DataFrame, DataFra
     return clean_all, bad_all
 
 
-def write_clean_activity(clean: DataFrame, path: str, files_per_day: int = FILES_PER_DAY) -> None:
+def write_clean_activity(clean: DataFrame, path: str) -> None:
     """Write clean activity partitioned by (behaviour, day), replacing only the loaded partitions.
 
-    Rows are spread over ``files_per_day`` writers per partition by a hash of
-    the whole row, so a hot account or a busy day does not land in one task.
+    The ``rebalance`` hint clusters rows by partition value and lets adaptive
+    execution size the writers: small days are coalesced into few files and a
+    busy day (or a hot account's rows) is split over several tasks.
     """
-    salt = F.pmod(F.xxhash64(*CLEAN_COLUMNS), F.lit(files_per_day))
-    (clean.repartition("behaviour", "day", salt).write.mode("overwrite")
+    (clean.hint("rebalance", "behaviour", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("behaviour", "day").parquet(path))
 
 
