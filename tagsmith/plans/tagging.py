@@ -53,8 +53,8 @@ COHORT_AGE_LOW, COHORT_AGE_HIGH = 30, 60
 class TagInputs:
     """The rule of one tag and the activity it reads, as lazy DataFrames."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, tag_id: int):
-        self.tables = TableSet(spark, base_dir)
+    def __init__(self, spark: SparkSession, base_dir: str, tag_id: int, rules: DataFrame | None = None):
+        self.tables = TableSet(spark, base_dir, {"tag_rules": rules} if rules is not None else None)
         rules = self.tables["tag_rules"]
         self.terms_rows = terms_of_tag(rules, tag_id)
         self.terms = expand_rules(rules.where(F.col("tag_id") == tag_id))
@@ -77,12 +77,15 @@ def _document_cohort(tables: TableSet) -> DataFrame:
 
 
 def tag_scores(spark: SparkSession, base_dir: str, tag_id: int = 1001, distinct_days: bool = False,
-               add_base: bool = True, cohort: str | None = None) -> tuple[DataFrame, TagInputs]:
+               add_base: bool = True, cohort: str | None = None,
+               rules: DataFrame | None = None) -> tuple[DataFrame, TagInputs]:
     """(account_id, weight) of every account scoring under the tag's rule.
 
     ``cohort``: None, ``"table"`` (profile cohort) or ``"document"`` (document-index cohort).
+    ``rules``: the rules table from elsewhere (a catalog table, a JDBC read);
+    by default ``tag_rules`` of ``base_dir``.
     """
-    inputs = TagInputs(spark, base_dir, tag_id)
+    inputs = TagInputs(spark, base_dir, tag_id, rules)
     scores = score_accounts(inputs.activity, term_day_weights(inputs.terms, add_base), keys=(),
                             distinct_days=distinct_days)
     if cohort == "table":
@@ -93,9 +96,9 @@ def tag_scores(spark: SparkSession, base_dir: str, tag_id: int = 1001, distinct_
 
 
 def tag_accounts(spark: SparkSession, base_dir: str, tag_id: int = 1001, distinct_days: bool = False,
-                 add_base: bool = True, cohort: str | None = None) -> DataFrame:
+                 add_base: bool = True, cohort: str | None = None, rules: DataFrame | None = None) -> DataFrame:
     """Score under the tag's rule and apply its selector: (account_id, weight, position)."""
-    scores, inputs = tag_scores(spark, base_dir, tag_id, distinct_days, add_base, cohort)
+    scores, inputs = tag_scores(spark, base_dir, tag_id, distinct_days, add_base, cohort, rules)
     return select_by_selector(scores, inputs.kind, inputs.arg).select("account_id", "weight", "position")
 
 
