@@ -31,6 +31,27 @@ def rows_to_documents(rows: DataFrame, id_col: str, fields: Sequence[str]) -> Da
                        F.to_json(F.struct(*fields)).alias("source"))
 
 
+def rows_to_maps(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One ``map<string, variant>`` record per row holding its non-null ``fields``.
+
+    Values keep their own types inside the map (numbers stay numbers).
+    """
+    entries = []
+    for f in fields:
+        entries += [F.lit(f), F.col(f).cast("variant")]
+    return rows.select(F.map_filter(F.create_map(*entries), lambda k, v: v.isNotNull()).alias("record"))
+
+
+def maps_to_documents(records: DataFrame, id_key: str, map_col: str = "record") -> DataFrame:
+    """Documents from map-shaped records: ``doc_id`` is the entry ``id_key`` as text, ``source`` the map as JSON.
+
+    Records without that entry have no id and are left out.
+    """
+    ident = F.try_variant_get(F.try_element_at(F.col(map_col), F.lit(id_key)), "$", "string")
+    return (records.select(ident.alias("doc_id"), F.to_json(F.col(map_col)).alias("source"))
+            .where(F.col("doc_id").isNotNull()))
+
+
 def upsert_documents(index: DataFrame, new_docs: DataFrame) -> DataFrame:
     """Replace documents whose id appears in ``new_docs`` (whole), add new ids, keep the rest.
 

@@ -10,8 +10,8 @@ The lookup is an equi-join: the count range ``[0, total)`` is cut into
 ``BUCKETS`` equal buckets and each distinct value is listed under every bucket
 its count interval touches (distinct values + buckets rows per column).  A
 generated row joins on its bucket and keeps the one interval holding ``u``.
-When the listing is small (checked) it is broadcast and generation needs no
-shuffle at all.
+The listing is materialised once (checkpoint); when it is small (checked)
+it is broadcast and generation needs no shuffle at all.
 """
 
 from __future__ import annotations
@@ -70,6 +70,21 @@ def bucket_lookup(cumulative: DataFrame, buckets: int = BUCKETS) -> DataFrame:
                              F.explode(F.sequence(lo, hi)).alias("bucket"))
 
 
+def _draw(rows: DataFrame, table: DataFrame, totals: dict, field: str, seed: int, keys: Sequence[str],
+          out_type) -> DataFrame:
+    """Add column ``field`` drawn for each row from the lookup ``table`` (see module docstring)."""
+    total = totals.get(field)
+    if not total:
+        return rows.withColumn(field, F.lit(None).cast(out_type))
+    u = F.pmod(F.xxhash64(F.lit(seed), F.lit(field), *[F.col(k) for k in keys]), F.lit(total))
+    rows = rows.withColumn("_u", u).withColumn("_b", F.expr(f"_u * {BUCKETS} div {total}"))
+    side = table.where(F.col("column_name") == field).select(
+        F.col("bucket").alias("_b"), F.col("start").alias("_lo"), F.col("stop").alias("_hi"),
+        F.col("value").alias("_val"))
+    return (rows.join(side, "_b").where((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
+            .withColumn(field, F.col("_val").cast(out_type)).drop("_u", "_b", "_lo", "_hi", "_val"))
+
+
 def generate_like(spark: SparkSession, source: DataFrame, columns: Sequence[str], n: int, seed: int,
                   id_col: str = "account_id", num_partitions: int | None = None) -> DataFrame:
     """``n`` rows with ids 1..n and ``columns`` drawn from ``source``'s value distributions.
@@ -79,19 +94,37 @@ def generate_like(spark: SparkSession, source: DataFrame, columns: Sequence[str]
     lookup = cumulative_counts(value_counts(source, columns))
     # One row per generated column: the number of non-null values drawn from.
     totals = {r["column_name"]: r["total"] for r in lookup.select("column_name", "total").distinct().collect()}
-    table = broadcast_if_small(bucket_lookup(lookup))
+    table = broadcast_if_small(bucket_lookup(lookup).checkpoint(eager=True))
     rows = spark.range(1, n + 1, numPartitions=num_partitions).withColumnRenamed("id", id_col)
     for c in columns:
-        total = totals.get(c)
-        if not total:
-            rows = rows.withColumn(c, F.lit(None).cast(source.schema[c].dataType))
-            continue
-        u = F.pmod(F.xxhash64(F.lit(seed), F.lit(c), F.col(id_col)), F.lit(total))
-        rows = rows.withColumn("_u", u).withColumn("_b", F.expr(f"_u * {BUCKETS} div {total}"))
-        side = table.where(F.col("column_name") == c).select(
-            F.col("bucket").alias("_b"), F.col("start").alias("_lo"), F.col("stop").alias("_hi"),
-            F.col("value").alias("_val"))
-        rows = (rows.join(side, "_b").where((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
-                .withColumn(c, F.col("_val").cast(source.schema[c].dataType))
-                .drop("_u", "_b", "_lo", "_hi", "_val"))
+        rows = _draw(rows, table, totals, c, seed, [id_col], source.schema[c].dataType)
     return rows.select(F.col(id_col).cast("long").alias(id_col), *columns)
+
+
+def generate_wide_lines(spark: SparkSession, sources: Sequence[tuple[DataFrame, str]], start: int, end: int,
+                        groups: int, seed: int, num_partitions: int | None = None) -> DataFrame:
+    """Very wide repeatable rows as delimited text: ``(id, line)`` for ids ``start..end-1``.
+
+    Each line is ``groups`` groups of ``id`` followed by one fresh draw of
+    every source field, comma-separated.  A draw depends on (seed, field,
+    group, id) only.  Rows are generated as one row per (id, group) inside the
+    id's task and joined into a line per id; a line holds exactly ``groups``
+    parts, so no group grows with the data.
+    """
+    counts = None
+    for df, column in sources:
+        part = value_counts(df, [column])
+        counts = part if counts is None else counts.unionByName(part)
+    lookup = cumulative_counts(counts)
+    # One row per source field.
+    totals = {r["column_name"]: r["total"] for r in lookup.select("column_name", "total").distinct().collect()}
+    table = broadcast_if_small(bucket_lookup(lookup).checkpoint(eager=True))
+    cells = spark.range(start, end, numPartitions=num_partitions).select(
+        "id", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("grp"))
+    fields = [column for _, column in sources]
+    for f in fields:
+        cells = _draw(cells, table, totals, f, seed, ["grp", "id"], "string")
+    parts = cells.select("id", F.struct("grp", F.concat_ws(",", F.col("id").cast("string"), *fields).alias("text"))
+                         .alias("part"))
+    return parts.groupBy("id").agg(F.array_join(F.transform(F.array_sort(F.collect_list("part")),
+                                                            lambda p: p["text"]), ",").alias("line"))

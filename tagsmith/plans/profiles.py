@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from tagsmith.operators.cohorts import city_age_predicate, cohort_difference, cohort_ids
 from tagsmith.operators.documents import (
     bulk_index_records,
+    maps_to_documents,
+    rows_to_maps,
     rows_to_documents,
     scan_profile_documents,
     split_valid_json,
     upsert_documents,
 )
-from tagsmith.operators.generate import generate_like
+from tagsmith.operators.generate import generate_like, generate_wide_lines
 from tagsmith.operators.preview import preview
 from tagsmith.operators.profiles import profile_snapshot as latest_profiles
 from tagsmith.plans.tagging import COHORT_AGE_HIGH, COHORT_AGE_LOW, COHORT_CITY
@@ -27,6 +29,11 @@ from tagsmith.session import new_run_dir
 from tagsmith.sinks.files import read_bulk_records, write_bulk_records, write_snapshot
 from tagsmith.sources.tables import PROFILE_ATTRIBUTES, read_table
 
+# Fields of each group of a wide trade row, with the log each is drawn from.
+WIDE_FIELDS = [("browse_log", "market"), ("browse_log", "type"), ("browse_log", "cp"), ("browse_log", "even"),
+               ("browse_log", "bro"), ("browse_log", "rate"), ("shop_log", "prod_id"), ("shop_log", "status"),
+               ("pay_log", "channel")]
+
 # Attributes drawn independently when generating profiles, in output order.
 GENERATED_ATTRIBUTES = ["sex", "age", "city", "occu", "jiguan", "account_type", "province", "nation"]
 
@@ -83,6 +90,14 @@ def doc_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     return write_snapshot(merged, f"{out_dir or new_run_dir(spark, 'doc_upsert')}/index")
 
 
+def doc_map_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish current profiles as map-shaped records keyed by their ``account_id`` entry,
+    merged into the exported index; the snapshot goes to a new location."""
+    records = rows_to_maps(profile_snapshot(spark, base_dir), PROFILE_ATTRIBUTES)
+    merged = upsert_documents(read_table(spark, base_dir, "profile_docs"), maps_to_documents(records, "account_id"))
+    return write_snapshot(merged, f"{out_dir or new_run_dir(spark, 'doc_map_upsert')}/index")
+
+
 def doc_bulk_export(spark: SparkSession, base_dir: str, batch_size: int = 5000, partitions: int = 8,
                     out_dir: str | None = None) -> DataFrame:
     """Bulk-index records of the profile documents, written by ``partitions`` writers in
@@ -141,4 +156,19 @@ COHORT_FILTER_SQL = """
 SELECT DISTINCT account_id FROM account_profiles WHERE city = '云溪' AND age > 30 AND age <= 60
 """
 
-TABLE_PREVIEW_ROWS_SQL = "SELECT least(10, count(*)) AS n FROM account_profiles"
+
+def generate_wide(spark: SparkSession, base_dir: str, start: int = 1, end: int = 100_001, groups: int = 200,
+                  seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Very wide repeatable trade rows drawn from the activity logs, exported as headerless CSV.
+
+    Each row is ``groups`` groups of ten fields: the id and nine draws (market,
+    type, channel code, event kind, product code and rate from browse_log;
+    product id and status from shop_log; channel from pay_log).  Lines go to
+    ``<out>/wide`` as text; returns (id, line) read back.
+    """
+    sources = [(read_table(spark, base_dir, t), c) for t, c in WIDE_FIELDS]
+    lines = generate_wide_lines(spark, sources, start, end, groups, seed)
+    path = f"{out_dir or new_run_dir(spark, 'generate_wide')}/wide"
+    lines.select("line").write.mode("overwrite").text(path)
+    text = spark.read.text(path)
+    return text.select(F.split("value", ",", 2).getItem(0).cast("long").alias("id"), F.col("value").alias("line"))

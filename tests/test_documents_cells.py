@@ -155,3 +155,11 @@ def test_doc_upsert_rerun_is_stable(spark, sf_small, scratch):
     new = profiles.profile_documents(spark, sf_small)
     second = upsert_documents(first, new)
     assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_map_records_publish_like_rows(spark, sf_small):
+    via_maps = {r["doc_id"]: json.loads(r["source"]) for r in profiles.doc_map_upsert(spark, sf_small).collect()
+                if r["source"].startswith("{") and r["source"].rstrip().endswith("}")}
+    via_rows = {r["doc_id"]: json.loads(r["source"]) for r in profiles.doc_upsert(spark, sf_small).collect()
+                if r["source"].startswith("{") and r["source"].rstrip().endswith("}")}
+    assert via_maps == via_rows

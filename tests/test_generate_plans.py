@@ -59,3 +59,23 @@ def test_top_k_does_not_sort_everything(spark, sf_small):
 def test_history_limits_inside_tasks(spark, sf_small):
     plan = _plan(tagging.tag_daily_history(spark, sf_small))
     assert "WindowGroupLimit" in plan
+
+
+def test_wide_rows_repeat_and_draw_from_sources(spark, sf_small, scratch):
+    from tagsmith.operators.generate import generate_wide_lines
+
+    sources = [(read_table(spark, sf_small, t), c) for t, c in profiles.WIDE_FIELDS]
+    a = generate_wide_lines(spark, sources, 1, 301, 5, seed=9, num_partitions=2)
+    b = generate_wide_lines(spark, sources, 1, 301, 5, seed=9, num_partitions=5)
+    assert sorted(a.collect()) == sorted(b.collect())
+    allowed = [{str(r[0]) for r in df.select(c).where(F.col(c).isNotNull()).distinct().collect()}
+               for df, c in sources]
+    for row in a.collect():
+        parts = row["line"].split(",")
+        assert len(parts) == 5 * 10
+        for g in range(5):
+            group = parts[g * 10:(g + 1) * 10]
+            assert group[0] == str(row["id"])
+            assert all(v in ok for v, ok in zip(group[1:], allowed))
+    written = profiles.generate_wide(spark, sf_small, end=51, groups=3, out_dir=f"{scratch}/wide")
+    assert written.count() == 50
