@@ -17,9 +17,12 @@ INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is a JSON object, else null."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """VARIANT of ``text`` when it is a JSON object, else null.
+
+    Valid JSON whose first non-blank character is ``{`` is an object, so a
+    prefix test replaces inspecting the parsed document's type.
+    """
+    return F.when(text.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(text))
 
 
 def _field(v: Column, name: str) -> Column:

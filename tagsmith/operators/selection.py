@@ -100,14 +100,49 @@ def select_by_selector(scores: DataFrame, kind: str, arg: int) -> DataFrame:
 
 
 def select_per_tag(scores: DataFrame, selectors: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Apply each tag's own selector to its scores, all tags in one distributed sort.
+    """Apply each tag's own selector to its scores.
 
     ``scores``: tag_id, account_id, weight.  ``selectors``: tag_id, kind, arg
     (one row per tag; ``kind`` already normalised, ``parcent`` as
-    ``percent``).  Rows are ordered by (tag, signed weight, account) — the
-    weight negated except for ``min`` — and numbered with ``number_rows``; a
-    tag's position is its global position minus the tag's first one.  Every
-    lookup table here has one row per tag.
+    ``percent``).  Tags keeping a fixed N of at most ``GROUP_LIMIT_MAX`` use a
+    per-tag row number whose limit Spark applies inside each task before the
+    shuffle; percentage and larger selections go through one distributed
+    numbered sort (``select_per_tag_sorted``).
+    """
+    # One row per tag: the selectors are control data.
+    rows = selectors.select("tag_id", "kind", "arg").collect()
+    small = [r for r in rows if r["kind"] in ("top", "max", "min") and r["arg"] <= GROUP_LIMIT_MAX]
+    large = [r for r in rows if r not in small]
+    parts = []
+    if small:
+        limit = max(r["arg"] for r in small)
+        sel = F.broadcast(selectors.where(F.col("tag_id").isin([r["tag_id"] for r in small])))
+        keyed = scores.join(sel, "tag_id").withColumn(
+            "_key", F.when(F.col("kind") == "min", F.col("weight")).otherwise(-F.col("weight")))
+        w = Window.partitionBy("tag_id").orderBy(F.col("_key").asc(), F.col("account_id").asc())
+        ranked = keyed.withColumn("position", F.row_number().over(w)).where(F.col("position") <= limit)
+        parts.append(ranked.where(F.col("position") <= F.col("arg"))
+                     .select("tag_id", "account_id", "weight", F.col("position").cast("int")))
+    if large:
+        sel = selectors.where(F.col("tag_id").isin([r["tag_id"] for r in large]))
+        parts.append(select_per_tag_sorted(scores.join(F.broadcast(sel.select("tag_id")), "tag_id"), sel,
+                                           num_partitions))
+    if not parts:
+        return scores.select("tag_id", "account_id", "weight", F.lit(0).alias("position")).limit(0)
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+# Largest fixed N selected with a per-task group limit (Spark's window group-limit threshold).
+GROUP_LIMIT_MAX = 1000
+
+
+def select_per_tag_sorted(scores: DataFrame, selectors: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Apply each tag's own selector to its scores, all tags in one distributed sort.
+
+    Rows are ordered by (tag, signed weight, account) — the weight negated
+    except for ``min`` — and numbered with ``number_rows``; a tag's position
+    is its global position minus the tag's first one.  Every lookup table
+    here has one row per tag.
     """
     sel = F.broadcast(selectors.select("tag_id", "kind", "arg"))
     sized = scores.groupBy("tag_id").agg(F.count(F.lit(1)).alias("_scored"))
