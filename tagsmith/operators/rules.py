@@ -83,6 +83,34 @@ def rule_check(rules: DataFrame, tables: Iterable[str] = tuple(ACTIVITY_TABLES))
     return rules.select("tag_id", problem.isNull().alias("valid"), problem.alias("reason"))
 
 
+def _typed_terms(rule: Column) -> Column:
+    """Array of (position, table_name, label, weight, ratio, period), one per non-empty term."""
+    def one(term: Column, i: Column) -> Column:
+        parts = F.split(term, ",", -1)
+        return F.struct(
+            (i + 1).cast("int").alias("position"),
+            _field(parts, 1).alias("table_name"),
+            _field(parts, 2).alias("label"),
+            strict_double(_field(parts, 3)).alias("weight"),
+            strict_double(_field(parts, 4)).alias("ratio"),
+            strict_int(_field(parts, 5), "int").alias("period"),
+        )
+    return F.transform(_nonempty_terms(rule), one)
+
+
+def _rule_columns() -> list[Column]:
+    """Selector and window of a valid rule: kind (``parcent`` as ``percent``), arg, begin_day, end_day."""
+    _, kind, arg = _selector_parts(F.col("result"))
+    return [F.when(F.lower(kind) == "parcent", F.lit("percent")).otherwise(F.lower(kind)).alias("kind"),
+            arg.alias("arg"),
+            parse_day(F.trim("begin_time")).alias("begin_day"),
+            parse_day(F.trim("end_time")).alias("end_day")]
+
+
+TERM_COLUMNS = ["tag_id", "position", "table_name", "label", "weight", "ratio", "period", "kind", "arg",
+                "begin_day", "end_day"]
+
+
 def rule_terms(rules: DataFrame, tables: Iterable[str] = tuple(ACTIVITY_TABLES)) -> DataFrame:
     """Expand every valid rule into one typed row per non-empty term.
 
@@ -90,43 +118,27 @@ def rule_terms(rules: DataFrame, tables: Iterable[str] = tuple(ACTIVITY_TABLES))
     weight, ratio, period, kind (``parcent`` written ``percent``), arg,
     begin_day, end_day.
     """
-    _, kind, arg = _selector_parts(F.col("result"))
     valid = rules.where(rule_problem(tables).isNull())
-    exploded = valid.select(
-        "tag_id",
-        F.posexplode(_nonempty_terms(F.col("rule"))).alias("pos", "term"),
-        F.lower(kind).alias("kind"),
-        arg.alias("arg"),
-        parse_day(F.trim("begin_time")).alias("begin_day"),
-        parse_day(F.trim("end_time")).alias("end_day"),
-    )
-    parts = F.split("term", ",", -1)
-    return exploded.select(
-        "tag_id",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        _field(parts, 1).alias("table_name"),
-        _field(parts, 2).alias("label"),
-        strict_double(_field(parts, 3)).alias("weight"),
-        strict_double(_field(parts, 4)).alias("ratio"),
-        strict_int(_field(parts, 5), "int").alias("period"),
-        F.when(F.col("kind") == "parcent", F.lit("percent")).otherwise(F.col("kind")).alias("kind"),
-        "arg",
-        "begin_day",
-        "end_day",
-    )
+    exploded = valid.select("tag_id", F.explode(_typed_terms(F.col("rule"))).alias("t"), *_rule_columns())
+    return exploded.select("tag_id", "t.*", "kind", "arg", "begin_day", "end_day").select(*TERM_COLUMNS)
 
 
-def terms_of_tag(rules: DataFrame, tag_id: int, tables: Iterable[str] = tuple(ACTIVITY_TABLES)) -> list:
-    """The typed terms of one tag, as rows on the driver; raises when it cannot run.
+def terms_of_tag(rules: DataFrame, tag_id: int, tables: Iterable[str] = tuple(ACTIVITY_TABLES)) -> list[dict]:
+    """The typed terms of one tag, as dicts on the driver; raises when it cannot run.
 
     A rule is a handful of terms, so bringing one rule's terms to the driver
     is control metadata, not data: it names the tables to read and gives the
-    window that Parquet filters on.
+    window that Parquet filters on.  Validation and expansion are one job.
     """
     tables = list(tables)
-    checked = rule_check(rules.where(F.col("tag_id") == tag_id), tables).collect()
-    if not checked:
+    found = (rules.where(F.col("tag_id") == tag_id)
+             .select("tag_id", rule_problem(tables).alias("reason"), _typed_terms(F.col("rule")).alias("terms"),
+                     *_rule_columns())
+             .collect())
+    if not found:
         raise ValueError(f"tag {tag_id} is not in the rules table")
-    if not checked[0]["valid"]:
-        raise ValueError(f"tag {tag_id} cannot run: {checked[0]['reason']}")
-    return rule_terms(rules.where(F.col("tag_id") == tag_id), tables).orderBy("position").collect()
+    row = found[0]
+    if row["reason"] is not None:
+        raise ValueError(f"tag {tag_id} cannot run: {row['reason']}")
+    head = {k: row[k] for k in ("tag_id", "kind", "arg", "begin_day", "end_day")}
+    return [{**head, **t.asDict()} for t in row["terms"]]
