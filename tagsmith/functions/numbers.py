@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagsmith.functions.text import trim_blank
+
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 INFINITY = float("inf")
@@ -22,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def strict_double(text: Column | str) -> Column:
     """Trimmed decimal text as a double; null when it is not a finite number."""
-    t = F.trim(_col(text).cast("string"))
+    t = trim_blank(_col(text).cast("string"))
     d = t.try_cast("double")
     return F.when(t.rlike(DECIMAL_TEXT) & (F.abs(d) < F.lit(INFINITY)), d)
 
@@ -34,5 +36,5 @@ def is_number_text(text: Column | str) -> Column:
 
 def strict_int(text: Column | str, type_name: str = "int") -> Column:
     """Trimmed integer text as ``type_name``; null when not an integer or out of range."""
-    t = F.trim(_col(text).cast("string"))
+    t = trim_blank(_col(text).cast("string"))
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast(type_name))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tagsmith.functions.dates import parse_day
 from tagsmith.functions.numbers import strict_double, strict_int
+from tagsmith.functions.text import trim_blank
 from tagsmith.sources.tables import ACTIVITY_TABLES
 
 SELECTOR_KINDS = ("top", "percent", "parcent", "max", "min")
@@ -28,11 +29,11 @@ PERCENT_KINDS = ("percent", "parcent")
 
 def _nonempty_terms(rule: Column) -> Column:
     """Terms of the rule that are non-empty after trimming, in rule order."""
-    return F.filter(F.split(F.coalesce(rule, F.lit("")), ";", -1), lambda t: F.trim(t) != "")
+    return F.filter(F.split(F.coalesce(rule, F.lit("")), ";", -1), lambda t: trim_blank(t) != "")
 
 
 def _field(parts: Column, i: int) -> Column:
-    return F.trim(F.try_element_at(parts, F.lit(i)))
+    return trim_blank(F.try_element_at(parts, F.lit(i)))
 
 
 def _term_problem(term: Column, tables: list[str]) -> Column:
@@ -49,7 +50,7 @@ def _term_problem(term: Column, tables: list[str]) -> Column:
 
 
 def _selector_parts(result: Column) -> tuple[Column, Column, Column]:
-    parts = F.split(F.trim(result), ",", -1)
+    parts = F.split(trim_blank(result), ",", -1)
     kind = F.try_element_at(parts, F.lit(1))
     arg = strict_int(F.try_element_at(parts, F.lit(2)), "bigint")
     return parts, kind, arg
@@ -65,9 +66,9 @@ def rule_problem(tables: Iterable[str] = tuple(ACTIVITY_TABLES)) -> Column:
         F.when(F.col("rule").isNull(), F.lit("rule is null"))
         .when(F.size(terms) == 0, F.lit("rule has no terms"))
         .when(F.size(term_problems) > 0, F.try_element_at(term_problems, F.lit(1)))
-        .when(F.col("begin_time").isNull() | parse_day(F.trim("begin_time")).isNull(),
+        .when(F.col("begin_time").isNull() | parse_day(trim_blank(F.col("begin_time"))).isNull(),
               F.lit("begin_time is not a yyyyMMdd date"))
-        .when(F.col("end_time").isNull() | parse_day(F.trim("end_time")).isNull(),
+        .when(F.col("end_time").isNull() | parse_day(trim_blank(F.col("end_time"))).isNull(),
               F.lit("end_time is not a yyyyMMdd date"))
         .when(F.col("result").isNull(), F.lit("selector is null"))
         .when(F.size(parts) != 2, F.lit("selector is not kind,arg"))
@@ -103,8 +104,8 @@ def _rule_columns() -> list[Column]:
     _, kind, arg = _selector_parts(F.col("result"))
     return [F.when(F.lower(kind) == "parcent", F.lit("percent")).otherwise(F.lower(kind)).alias("kind"),
             arg.alias("arg"),
-            parse_day(F.trim("begin_time")).alias("begin_day"),
-            parse_day(F.trim("end_time")).alias("end_day")]
+            parse_day(trim_blank(F.col("begin_time"))).alias("begin_day"),
+            parse_day(trim_blank(F.col("end_time"))).alias("end_day")]
 
 
 TERM_COLUMNS = ["tag_id", "position", "table_name", "label", "weight", "ratio", "period", "kind", "arg",
