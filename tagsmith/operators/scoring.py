@@ -65,10 +65,24 @@ def term_day_weights(terms: DataFrame, add_base: bool = True, history: bool = Fa
     return base.select(*keys, contrib.alias("contrib"))
 
 
-def weighted_activity(activity: DataFrame, term_days: DataFrame, distinct_days: bool = False) -> DataFrame:
-    """Join activity (table_name, account_id, day) to the per-day term weights."""
+def term_day_count(terms: list[dict], history: bool = False) -> int:
+    """Rows ``term_day_weights`` yields for terms already on the driver (as ``terms_of_tag`` returns)."""
+    total = 0
+    for t in terms:
+        days = max((t["end_day"] - t["begin_day"]).days + 1, 0)
+        total += days * (days + 1) // 2 if history else days
+    return total
+
+
+def weighted_activity(activity: DataFrame, term_days: DataFrame, distinct_days: bool = False,
+                      term_day_rows: int | None = None) -> DataFrame:
+    """Join activity (table_name, account_id, day) to the per-day term weights.
+
+    The weights are broadcast once their row count (``term_day_rows`` when
+    known, else counted) is within the broadcast bound.
+    """
     acts = active_days(activity) if distinct_days else activity.select("table_name", "account_id", "day")
-    return acts.join(broadcast_if_small(term_days), ["table_name", "day"])
+    return acts.join(broadcast_if_small(term_days, known_rows=term_day_rows), ["table_name", "day"])
 
 
 def sum_scores(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,9 +91,9 @@ def sum_scores(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def score_accounts(activity: DataFrame, term_days: DataFrame, keys: Sequence[str] = ("tag_id",),
-                   distinct_days: bool = False) -> DataFrame:
+                   distinct_days: bool = False, term_day_rows: int | None = None) -> DataFrame:
     """Total score per ``keys`` and account; accounts with nothing counted get no row."""
-    return sum_scores(weighted_activity(activity, term_days, distinct_days), keys)
+    return sum_scores(weighted_activity(activity, term_days, distinct_days, term_day_rows), keys)
 
 
 def restrict_to_cohort(scores: DataFrame, cohort: DataFrame) -> DataFrame:

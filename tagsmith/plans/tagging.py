@@ -30,6 +30,7 @@ from tagsmith.operators.scoring import (
     restrict_to_cohort,
     score_accounts,
     sum_scores,
+    term_day_count,
     term_day_weights,
     weighted_activity,
 )
@@ -87,7 +88,7 @@ def tag_scores(spark: SparkSession, base_dir: str, tag_id: int = 1001, distinct_
     """
     inputs = TagInputs(spark, base_dir, tag_id, rules)
     scores = score_accounts(inputs.activity, term_day_weights(inputs.terms, add_base), keys=(),
-                            distinct_days=distinct_days)
+                            distinct_days=distinct_days, term_day_rows=term_day_count(inputs.terms_rows))
     if cohort == "table":
         scores = restrict_to_cohort(scores, _table_cohort(inputs.tables))
     elif cohort == "document":
@@ -146,7 +147,8 @@ def tag_scores_all(spark: SparkSession, base_dir: str, tag_id: int = 1001) -> Da
 def decay_score(spark: SparkSession, base_dir: str, tag_id: int = 1001) -> DataFrame:
     """Per-term scores: (position, table_name, account_id, weight)."""
     inputs = TagInputs(spark, base_dir, tag_id)
-    weighted = weighted_activity(inputs.activity, term_day_weights(inputs.terms))
+    weighted = weighted_activity(inputs.activity, term_day_weights(inputs.terms),
+                                 term_day_rows=term_day_count(inputs.terms_rows))
     return sum_scores(weighted, ("position", "table_name")).select(
         F.col("position").cast("int"), "table_name", "account_id", "weight")
 
@@ -215,7 +217,8 @@ def tag_daily_history(spark: SparkSession, base_dir: str, tag_id: int = 1001) ->
     before the shuffle.
     """
     inputs = TagInputs(spark, base_dir, tag_id)
-    weighted = weighted_activity(inputs.activity, term_day_weights(inputs.terms, history=True))
+    weighted = weighted_activity(inputs.activity, term_day_weights(inputs.terms, history=True),
+                                 term_day_rows=term_day_count(inputs.terms_rows, history=True))
     scores = sum_scores(weighted, ("as_of",))
     kind, n = inputs.kind, inputs.arg
     if kind in ("top", "max", "min") and n <= LOCAL_TOPK_MAX:
