@@ -24,7 +24,7 @@ from tagsmith.operators.documents import (
 from tagsmith.operators.generate import generate_like, generate_wide_lines
 from tagsmith.operators.preview import preview
 from tagsmith.operators.profiles import profile_snapshot as latest_profiles
-from tagsmith.plans.tagging import COHORT_AGE_HIGH, COHORT_AGE_LOW, COHORT_CITY
+from tagsmith.plans.tagging import COHORT_AGE_HIGH, COHORT_AGE_LOW, COHORT_CITY, DOCUMENT_COHORT_SQL
 from tagsmith.session import new_run_dir
 from tagsmith.sinks.files import read_bulk_records, write_bulk_records, write_snapshot
 from tagsmith.sources.tables import PROFILE_ATTRIBUTES, read_table
@@ -172,3 +172,17 @@ def generate_wide(spark: SparkSession, base_dir: str, start: int = 1, end: int =
     lines.select("line").write.mode("overwrite").text(path)
     text = spark.read.text(path)
     return text.select(F.split("value", ",", 2).getItem(0).cast("long").alias("id"), F.col("value").alias("line"))
+
+DOC_COHORT_IDS_SQL = DOCUMENT_COHORT_SQL
+
+COHORT_DIFF_SQL = f"""
+WITH t AS ({COHORT_FILTER_SQL}), d AS ({DOC_COHORT_IDS_SQL})
+SELECT coalesce(t.account_id, d.account_id) AS account_id,
+       CASE WHEN t.account_id IS NULL THEN 'document' ELSE 'table' END AS side
+FROM t FULL OUTER JOIN d ON t.account_id = d.account_id
+WHERE t.account_id IS NULL OR d.account_id IS NULL
+"""
+
+DOC_JSON_APPEND_SQL = """
+SELECT doc_id, source FROM profile_docs WHERE json_valid(source) AND json_type(source) = 'OBJECT'
+"""

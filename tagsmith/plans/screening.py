@@ -118,3 +118,28 @@ UNION ALL SELECT 'holdings', 'rate', account_id, rate FROM holdings WHERE ({_num
 UNION ALL SELECT 'quotes', 'hq', account_id, hq FROM quotes WHERE ({_num('hq')}) IS NULL
 UNION ALL SELECT 'asset_balances', 'assets', account_id, assets FROM asset_balances WHERE ({_num('assets')}) IS NULL
 """
+
+
+# Every valid stored screen, written out by hand: rule id, key tables, formula and test.
+_SCREENS = [
+    (1, ["h", "q", "a"], "(h_share * q_hq + a_assets * 0.5) / NULLIF(h_rate, 0)", ">= 40"),
+    (2, ["h", "q"], "h_share * q_hq", "> 50000"),
+    (3, ["a", "h"], "a_assets / NULLIF(h_share, 0)", "< 1"),
+    (4, ["h", "q", "a"], "fmod(h_share, 7)", "= 0"),
+    (5, ["q", "a"], "a_assets - q_hq * 100", "<= 0"),
+    (6, ["h", "a"], "-a_assets", "!= 0"),
+    (7, ["h", "q"], "(h_rate + q_hq) * 2", "<> 20"),
+]
+_SCREEN_TABLES = {"h": ("holdings", ["share", "rate"]), "q": ("quotes", ["hq"]), "a": ("asset_balances", ["assets"])}
+
+
+def _screen_sql(rule_id: int, keys: list[str], formula: str, test: str) -> str:
+    first = keys[0]
+    cols = ", ".join(f"{_num(f'{k}.{c}')} AS {k}_{c}" for k in keys for c in _SCREEN_TABLES[k][1])
+    joins = " ".join(f"JOIN {_SCREEN_TABLES[k][0]} {k} ON {first}.account_id = {k}.account_id" for k in keys[1:])
+    return (f"SELECT {rule_id} AS rule_id, account_id, \"end\" FROM (SELECT account_id, "
+            f"({formula}) AS \"end\" FROM (SELECT {first}.account_id, {cols} "
+            f"FROM {_SCREEN_TABLES[first][0]} {first} {joins}) j) v WHERE \"end\" {test}")
+
+
+SCREEN_ALL_RULES_SQL = "\nUNION ALL\n".join(_screen_sql(*r) for r in _SCREENS)

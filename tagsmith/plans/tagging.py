@@ -392,3 +392,22 @@ WITH terms(table_name, w, r, p) AS (
 )
 SELECT * FROM numbered WHERE position <= 100
 """
+
+# Accounts of the document-index cohort: valid JSON objects, city equal, 30 <= age <= 60
+# (integer or integer text), account_id as text.
+DOCUMENT_COHORT_SQL = """
+SELECT DISTINCT account_id FROM (
+  SELECT CASE WHEN json_type(source, '$.account_id') <> 'NULL' THEN source->>'$.account_id' END AS account_id,
+         CASE WHEN json_type(source, '$.age') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(source->>'$.age' AS INTEGER)
+              WHEN json_type(source, '$.age') = 'VARCHAR' AND regexp_full_match(source->>'$.age', '[+-]?[0-9]+')
+              THEN TRY_CAST(source->>'$.age' AS INTEGER) END AS age,
+         CASE WHEN json_type(source, '$.city') = 'VARCHAR' THEN source->>'$.city' END AS city
+  FROM profile_docs
+  WHERE json_valid(source) AND json_type(source) = 'OBJECT'
+) d
+WHERE city = '云溪' AND age BETWEEN 30 AND 60 AND account_id IS NOT NULL AND account_id <> ''
+"""
+
+TAG_DOC_COHORT_SQL = TAG_COHORT_SQL.replace(
+    "SELECT DISTINCT account_id FROM account_profiles WHERE city = '云溪' AND age > 30 AND age <= 60",
+    DOCUMENT_COHORT_SQL)
