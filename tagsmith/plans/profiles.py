@@ -157,7 +157,7 @@ SELECT DISTINCT account_id FROM account_profiles WHERE city = '云溪' AND age >
 """
 
 
-def generate_wide(spark: SparkSession, base_dir: str, start: int = 1, end: int = 100_001, groups: int = 200,
+def generate_wide(spark: SparkSession, base_dir: str, start: int = 1, end: int = 10_001, groups: int = 200,
                   seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Very wide repeatable trade rows drawn from the activity logs, exported as headerless CSV.
 
