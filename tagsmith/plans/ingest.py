@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagsmith.operators.activity import split_by_day_quality
 from tagsmith.session import stable_run_dir
-from tagsmith.sources.tables import ACTIVITY_TABLES, TABLE_SCHEMAS, read_table
+from tagsmith.sources.tables import ACTIVITY_TABLES, read_table
 
 CLEAN_COLUMNS = ["behaviour", "account_id", "day", "ingest_ts"]
 CLEAN_SCHEMA = "behaviour string, account_id string, day date, ingest_ts timestamp_ntz"
@@ -53,7 +53,7 @@ def activity_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = No
     Tables: ``<out>/activity`` (clean, partitioned) and ``<out>/quarantine``.
     """
     out = out_dir or stable_run_dir(spark, "activity_ingest", base_dir)
-    logs = {t: read_table(spark, base_dir, t) for t in ACTIVITY_TABLES if t in TABLE_SCHEMAS}
+    logs = {t: read_table(spark, base_dir, t) for t in ACTIVITY_TABLES}
     clean, bad = clean_and_quarantine(logs)
     write_clean_activity(clean, f"{out}/activity")
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
