@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagsmith.operators.activity import active_days as distinct_active_days
@@ -35,8 +35,6 @@ from tagsmith.operators.scoring import (
     weighted_activity,
 )
 from tagsmith.operators.selection import (
-    LOCAL_TOPK_MAX,
-    score_order,
     score_quantiles,
     select_by_selector,
     select_per_tag,
@@ -219,18 +217,19 @@ def tag_daily_history(spark: SparkSession, base_dir: str, tag_id: int = 1001) ->
     inputs = TagInputs(spark, base_dir, tag_id)
     weighted = weighted_activity(inputs.activity, term_day_weights(inputs.terms, history=True),
                                  term_day_rows=term_day_count(inputs.terms_rows, history=True))
-    scores = sum_scores(weighted, ("as_of",))
-    kind, n = inputs.kind, inputs.arg
-    if kind in ("top", "max", "min") and n <= LOCAL_TOPK_MAX:
-        w = Window.partitionBy("as_of").orderBy(*score_order(ascending=kind == "min"))
-        ranked = scores.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
-    else:
-        sel = scores.select("as_of").distinct().select(
-            F.col("as_of").alias("tag_id"), F.lit(kind).alias("kind"), F.lit(n).alias("arg"))
-        ranked = select_per_tag(scores.withColumnRenamed("as_of", "tag_id"), sel).withColumnRenamed("tag_id", "as_of")
+    scores = sum_scores(weighted, ("as_of",)).withColumnRenamed("as_of", "tag_id")
+    # One selector row per as_of day (the window's length).
+    days = scores.sparkSession.createDataFrame(
+        [(d, inputs.kind, inputs.arg) for d in _window_days(inputs.begin, inputs.end)],
+        "tag_id date, kind string, arg long")
+    ranked = select_per_tag(scores, days).withColumnRenamed("tag_id", "as_of")
     return ranked.select("as_of", "account_id", "weight", F.col("position").cast("int"))
 
 
+def _window_days(begin: _dt.date, end: _dt.date) -> list[_dt.date]:
+    return [begin + _dt.timedelta(days=i) for i in range((end - begin).days + 1)]
+
+
 def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every valid rule with its own terms, window and selector; store tag membership.
 
