@@ -163,3 +163,20 @@ def test_map_records_publish_like_rows(spark, sf_small):
     via_rows = {r["doc_id"]: json.loads(r["source"]) for r in profiles.doc_upsert(spark, sf_small).collect()
                 if r["source"].startswith("{") and r["source"].rstrip().endswith("}")}
     assert via_maps == via_rows
+
+
+def test_cells_by_row_matches_brute_force(spark, odd_dir):
+    from collections import defaultdict
+
+    snapshot = spark.read.parquet(f"{odd_dir}/cell_snapshot.parquet")
+    newest = {}
+    for r in snapshot.collect():
+        key = (r["row_key"], r["family"], r["qualifier"])
+        if key not in newest or r["cell_ts"] > newest[key][0]:
+            newest[key] = (r["cell_ts"], bytes(r["value"]))
+    want = defaultdict(list)
+    for (row, fam, qual), (_, value) in newest.items():
+        want[row].append((fam.encode(), qual.encode(), value))
+    got = {r["row_key"]: [(c["family"].encode(), c["qualifier"].encode(), bytes(c["value"])) for c in r["cells"]]
+           for r in cells.cells_by_row(spark, odd_dir).collect()}
+    assert got == {k: sorted(v) for k, v in want.items()}
