@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagsmith.operators.sizing import broadcast_if_small
 from tagsmith.session import ensure_checkpoint_dir
 
 # Largest selection merged in a single task.
@@ -116,7 +117,8 @@ def select_per_tag(scores: DataFrame, selectors: DataFrame, num_partitions: int
     parts = []
     if small:
         limit = max(r["arg"] for r in small)
-        sel = F.broadcast(selectors.where(F.col("tag_id").isin([r["tag_id"] for r in small])))
+        sel = broadcast_if_small(selectors.where(F.col("tag_id").isin([r["tag_id"] for r in small])),
+                                 known_rows=len(small))
         keyed = scores.join(sel, "tag_id").withColumn(
             "_key", F.when(F.col("kind") == "min", F.col("weight")).otherwise(-F.col("weight")))
         w = Window.partitionBy("tag_id").orderBy(F.col("_key").asc(), F.col("account_id").asc())
@@ -125,8 +127,8 @@ def select_per_tag(scores: DataFrame, selectors: DataFrame, num_partitions: int
                      .select("tag_id", "account_id", "weight", F.col("position").cast("int")))
     if large:
         sel = selectors.where(F.col("tag_id").isin([r["tag_id"] for r in large]))
-        parts.append(select_per_tag_sorted(scores.join(F.broadcast(sel.select("tag_id")), "tag_id"), sel,
-                                           num_partitions))
+        keep = broadcast_if_small(sel.select("tag_id"), known_rows=len(large))
+        parts.append(select_per_tag_sorted(scores.join(keep, "tag_id"), sel, num_partitions, len(large)))
     if not parts:
         return scores.select("tag_id", "account_id", "weight", F.lit(0).alias("position")).limit(0)
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -136,15 +138,20 @@ def select_per_tag(scores: DataFrame, selectors: DataFrame, num_partitions: int
 GROUP_LIMIT_MAX = 1000
 
 
-def select_per_tag_sorted(scores: DataFrame, selectors: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def select_per_tag_sorted(scores: DataFrame, selectors: DataFrame, num_partitions: int | None = None,
+                          tags: int | None = None) -> DataFrame:
     """Apply each tag's own selector to its scores, all tags in one distributed sort.
 
     Rows are ordered by (tag, signed weight, account) — the weight negated
     except for ``min`` — and numbered with ``number_rows``; a tag's position
     is its global position minus the tag's first one.  Every lookup table
-    here has one row per tag.
+    here has one row per tag (``tags`` rows when the caller knows the count)
+    and is broadcast only within the broadcast bound.
     """
-    sel = F.broadcast(selectors.select("tag_id", "kind", "arg"))
+    def small(df: DataFrame) -> DataFrame:
+        return broadcast_if_small(df, known_rows=tags)
+
+    sel = small(selectors.select("tag_id", "kind", "arg"))
     sized = scores.groupBy("tag_id").agg(F.count(F.lit(1)).alias("_scored"))
     limits = sized.join(sel, "tag_id").select(
         "tag_id",
@@ -155,7 +162,7 @@ def select_per_tag_sorted(scores: DataFrame, selectors: DataFrame, num_partition
     numbered = number_rows(signed, [F.col("tag_id").asc(), F.col("_key").asc(), F.col("account_id").asc()],
                            num_partitions, name="_gpos")
     first = numbered.groupBy("tag_id").agg(F.min("_gpos").alias("_first"))
-    return (numbered.join(F.broadcast(first), "tag_id").join(F.broadcast(limits), "tag_id")
+    return (numbered.join(small(first), "tag_id").join(small(limits), "tag_id")
             .withColumn("position", (F.col("_gpos") - F.col("_first") + 1).cast("int"))
             .where(F.col("position") <= F.col("_limit"))
             .select("tag_id", "account_id", "weight", "position"))

@@ -259,7 +259,7 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
     members = select_per_tag(scores, selectors)
     write_snapshot(members, f"{out}/membership", partition_by=("tag_id",), dynamic_partitions=True)
     stored = spark.read.schema(schema).parquet(f"{out}/membership")
-    return stored.join(F.broadcast(selectors.select("tag_id")), "tag_id").select(
+    return stored.join(selectors.select("tag_id"), "tag_id", "left_semi").select(
         "tag_id", "account_id", "weight", "position")
 
 
