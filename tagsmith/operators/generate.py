@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagsmith.operators.sizing import broadcast_if_small
-from tagsmith.session import ensure_checkpoint_dir
+from tagsmith.session import materialize
 
 BUCKETS = 4096
 _ROW_BITS = 33
@@ -44,13 +44,11 @@ def cumulative_counts(counts: DataFrame, num_partitions: int | None = None) -> D
     offsets) and run a window inside each range partition only.
     """
     spark = counts.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("column_name").asc(), F.col("value").asc()]
-    tagged = (counts.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright("_rid", _ROW_BITS))
-              .checkpoint(eager=True))
+    tagged = materialize(counts.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                         .withColumn("_rid", F.monotonically_increasing_id())
+                         .withColumn("_pid", F.shiftright("_rid", _ROW_BITS)))
     part_sums = tagged.groupBy("_pid").agg(F.sum("cnt").alias("_psum"))
     offsets = part_sums.select("_pid", F.coalesce(F.sum("_psum").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
@@ -94,7 +92,7 @@ def generate_like(spark: SparkSession, source: DataFrame, columns: Sequence[str]
     lookup = cumulative_counts(value_counts(source, columns))
     # One row per generated column: the number of non-null values drawn from.
     totals = {r["column_name"]: r["total"] for r in lookup.select("column_name", "total").distinct().collect()}
-    table = broadcast_if_small(bucket_lookup(lookup).checkpoint(eager=True))
+    table = broadcast_if_small(materialize(bucket_lookup(lookup)))
     rows = spark.range(1, n + 1, numPartitions=num_partitions).withColumnRenamed("id", id_col)
     for c in columns:
         rows = _draw(rows, table, totals, c, seed, [id_col], source.schema[c].dataType)
@@ -118,7 +116,7 @@ def generate_wide_lines(spark: SparkSession, sources: Sequence[tuple[DataFrame,
     lookup = cumulative_counts(counts)
     # One row per source field.
     totals = {r["column_name"]: r["total"] for r in lookup.select("column_name", "total").distinct().collect()}
-    table = broadcast_if_small(bucket_lookup(lookup).checkpoint(eager=True))
+    table = broadcast_if_small(materialize(bucket_lookup(lookup)))
     cells = spark.range(start, end, numPartitions=num_partitions).select(
         "id", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("grp"))
     fields = [column for _, column in sources]

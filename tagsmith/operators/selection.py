@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagsmith.operators.sizing import broadcast_if_small
-from tagsmith.session import ensure_checkpoint_dir
+from tagsmith.session import materialize
 
 # Largest selection merged in a single task.
 LOCAL_TOPK_MAX = 100_000
@@ -55,11 +55,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], num_partitions: int | No
     sum over one row per partition, broadcast back.  ``order`` must be a total
     order (end with a unique key) for positions to be repeatable.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     n = _partitions(df, num_partitions)
-    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                         .withColumn("_rid", F.monotonically_increasing_id()))
     part = F.shiftright("_rid", _ROW_BITS)
     counts = tagged.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: bounded by the partition count.
@@ -94,8 +92,7 @@ def select_by_selector(scores: DataFrame, kind: str, arg: int) -> DataFrame:
     if kind == "min":
         return take_first(scores, arg, ascending=True)
     if kind in ("percent", "parcent"):
-        ensure_checkpoint_dir(scores.sparkSession)
-        saved = scores.checkpoint(eager=True)
+        saved = materialize(scores)
         return take_first(saved, percent_count(saved.count(), arg))
     raise ValueError(f"unknown selector kind {kind!r}")
 
@@ -192,8 +189,7 @@ def select_percent_approx(scores: DataFrame, percent: int, accuracy: int = 10_00
        ``take_first`` over the tie only).
     The rank error is that of the sketch, S / accuracy.  Weights are exact.
     """
-    ensure_checkpoint_dir(scores.sparkSession)
-    saved = scores.checkpoint(eager=True)
+    saved = materialize(scores)
     head = saved.agg(F.count(F.lit(1)).alias("s"),
                      F.percentile_approx("weight", F.lit(1.0 - percent / 100.0), accuracy).alias("t")).first()
     total, cut = head["s"], head["t"]

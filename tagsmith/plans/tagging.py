@@ -40,7 +40,7 @@ from tagsmith.operators.selection import (
     select_per_tag,
 )
 from tagsmith.operators.selection import select_percent_approx as approx_percent
-from tagsmith.session import ensure_checkpoint_dir, stable_run_dir
+from tagsmith.session import materialize, stable_run_dir
 from tagsmith.sinks.files import write_snapshot
 from tagsmith.sources.tables import TableSet, read_table
 
@@ -253,8 +253,7 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
     activity = activity_union({n: tables[n] for n in sorted(span["t"])}, span["b"], span["e"])
     # Scores feed several selection passes; materialise them once instead of
     # re-reading every log per pass.
-    ensure_checkpoint_dir(spark)
-    scores = score_accounts(activity, term_day_weights(terms), keys=("tag_id",)).checkpoint(eager=True)
+    scores = materialize(score_accounts(activity, term_day_weights(terms), keys=("tag_id",)))
     selectors = terms.select("tag_id", "kind", "arg").distinct()
     members = select_per_tag(scores, selectors)
     write_snapshot(members, f"{out}/membership", partition_by=("tag_id",), dynamic_partitions=True)

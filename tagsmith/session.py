@@ -17,7 +17,8 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_SUBDIR = "tagsmith_work"
 
@@ -46,6 +47,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return target
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    This cuts the lineage at a point worth keeping (aggregated scores, a
+    numbered sort): later passes and a lost executor read the files instead
+    of recomputing from the sources.  The plan is persisted while the
+    checkpoint is written, so it is computed once, not once for the eager
+    count and again for the files; the cache is released afterwards.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; never reused, never cleared."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
