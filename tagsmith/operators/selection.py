@@ -6,10 +6,11 @@ from 1.
 
 Two strategies, chosen by the size of the selection:
 
-- up to ``LOCAL_TOPK_MAX`` rows, ``orderBy().limit(n)``: Spark keeps the best
-  n of each partition and merges them (TakeOrderedAndProject), never sorting
-  the whole table;
-- above it, ``number_rows``: a range-partitioned sort whose partitions are
+- small n, ``orderBy().limit(n)``: Spark keeps the best n of each partition
+  and merges them in one task (TakeOrderedAndProject), never sorting the whole
+  table.  That merge holds up to n rows per partition, so this path is used
+  only while n x partitions stays within ``MERGE_ROWS_MAX``;
+- otherwise ``number_rows``: a range-partitioned sort whose partitions are
   numbered with exact offsets, so no single task holds the selection.
 """
 
@@ -25,6 +26,8 @@ from tagsmith.session import materialize
 
 # Largest selection merged in a single task.
 LOCAL_TOPK_MAX = 100_000
+# Most rows the single merging task of a top-k may receive (n per partition).
+MERGE_ROWS_MAX = 20_000_000
 
 _ROW_BITS = 33  # monotonically_increasing_id: partition index above bit 33, row index below
 _ROW_MASK = (1 << _ROW_BITS) - 1
@@ -69,10 +72,16 @@ def number_rows(df: DataFrame, order: Sequence[Column], num_partitions: int | No
             .drop("_rid", "_pid", "_off"))
 
 
+def local_topk_limit(spark) -> int:
+    """Largest n merged in one task, given the session's shuffle partition count."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(LOCAL_TOPK_MAX, max(1, MERGE_ROWS_MAX // max(parts, 1)))
+
+
 def take_first(scores: DataFrame, n: int, ascending: bool = False) -> DataFrame:
     """The first ``n`` accounts in score order, with ``position`` from 1."""
     order = score_order(ascending)
-    if n <= LOCAL_TOPK_MAX:
+    if n <= local_topk_limit(scores.sparkSession):
         top = scores.orderBy(*order).limit(n)
         # The window runs over the at most n rows of the limit.
         return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))

@@ -92,3 +92,25 @@ def test_quantiles_within_margin(spark, scores):
         assert w in weights
         assert smaller <= q * total + 0.01 * total
         assert at_most >= q * total - 0.01 * total
+
+
+def test_approximations_on_real_scores(spark, sf_mid):
+    from tagsmith.plans import tagging
+
+    exact = tagging.select_percent(spark, sf_mid).collect()
+    scores = {r["account_id"]: r["weight"] for r in tagging.tag_scores_all(spark, sf_mid).collect()}
+    total, n = len(scores), len(exact)
+    margin = math.ceil(0.01 * total)
+    ranked = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))
+    rank = {a: i + 1 for i, (a, _) in enumerate(ranked)}
+    approx = tagging.select_percent_approx(spark, sf_mid).collect()
+    got = {r["account_id"] for r in approx}
+    assert all(rank[a] <= n + margin for a in got)
+    assert all(a in got for a, r in rank.items() if r <= n - margin)
+    assert all(scores[r["account_id"]] == r["weight"] for r in approx)
+    deciles = {round(r["q"], 1): r["weight"] for r in tagging.score_quantiles_approx(spark, sf_mid).collect()}
+    weights = sorted(scores.values())
+    assert sorted(deciles) == [round(i / 10, 1) for i in range(1, 11)]
+    for q, w in deciles.items():
+        assert sum(1 for x in weights if x < w) <= q * total + 0.01 * total
+        assert sum(1 for x in weights if x <= w) >= q * total - 0.01 * total
