@@ -234,9 +234,11 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """Run every valid rule with its own terms, window and selector; store tag membership.
 
     Invalid rules go, with their reason, to ``<out>/rejected``.  Membership is
-    written to ``<out>/membership`` partitioned by tag, replacing the
-    partitions of the tags run, so a rerun leaves the same table.  All tags
-    are scored in one pass over each log and selected in one distributed sort.
+    written to ``<out>/membership`` partitioned by tag and replaces the whole
+    table, so every tag's earlier rows are replaced, including a tag that now
+    selects nobody, and a rerun leaves the same table.  All tags are scored in
+    one pass over each log; fixed-size selections use an in-task group limit,
+    percentages one distributed numbered sort.
     """
     tables = TableSet(spark, base_dir)
     rules = tables["tag_rules"]
@@ -256,10 +258,8 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
     scores = materialize(score_accounts(activity, term_day_weights(terms), keys=("tag_id",)))
     selectors = terms.select("tag_id", "kind", "arg").distinct()
     members = select_per_tag(scores, selectors)
-    write_snapshot(members, f"{out}/membership", partition_by=("tag_id",), dynamic_partitions=True)
-    stored = spark.read.schema(schema).parquet(f"{out}/membership")
-    return stored.join(selectors.select("tag_id"), "tag_id", "left_semi").select(
-        "tag_id", "account_id", "weight", "position")
+    write_snapshot(members, f"{out}/membership", partition_by=("tag_id",))
+    return spark.read.schema(schema).parquet(f"{out}/membership").select("tag_id", "account_id", "weight", "position")
 
 
 # Reference SQL (DuckDB, tables registered as views by name) for rule 1001.
