@@ -9,24 +9,26 @@ A screen rule is ``keys;formula;comparator;value``:
 - ``comparator``: one of ``> >= < <= = != <>``; ``value``: a number.
 
 Operands are text columns read strictly as finite decimals (anything else is
-null).  The formula text is handed to Spark's SQL parser; it is analysed with
-non-ANSI arithmetic so that a zero divisor in ``/`` or ``%`` gives null, and a
-null result fails the comparison.  Formula text is SQL: take it only from
-trusted rule tables (validation below admits only the grammar above).
+null).  The formula is parsed by Python's own expression parser (the grammar
+above is a subset of Python's), every node is checked against that grammar,
+and the tree becomes a Spark ``Column``: ``/`` and ``%`` are ``try_divide``
+and ``try_mod``, so a zero divisor gives null, and a null result fails the
+comparison.  No SQL text is built, so nothing in a rule can reach the SQL
+parser, and no session setting is changed.
 """
 
 from __future__ import annotations
 
+import ast
 import operator
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagsmith.functions.numbers import DECIMAL_TEXT, strict_double
-from tagsmith.session import legacy_arithmetic
 
 KEY_SEPARATOR = "、"
 OPERAND = re.compile(r"([A-Za-z_][A-Za-z0-9_]*)\.([A-Za-z_][A-Za-z0-9_]*)")
@@ -38,6 +40,44 @@ COMPARATORS: dict[str, Callable[[Column, Column], Column]] = {
     "=": operator.eq, "!=": operator.ne, "<>": operator.ne,
 }
 _KEY_ALIAS = "_screen_key"
+_ARITHMETIC: dict[type, Callable[[Column, Column], Column]] = {
+    ast.Add: operator.add, ast.Sub: operator.sub, ast.Mult: operator.mul,
+    ast.Div: F.try_divide, ast.Mod: F.try_mod,
+}
+_GRAMMAR_ERROR = "formula uses something other than + - * / %, unary minus, parentheses, numbers and table.column"
+
+
+def formula_tree(formula: str) -> ast.expr:
+    """Parse ``formula`` and check every node against the screen grammar; raises ValueError."""
+    try:
+        tree = ast.parse(formula.strip(), mode="eval").body
+    except SyntaxError as exc:
+        raise ValueError(f"formula does not parse: {exc.msg}") from None
+
+    def check(node: ast.AST) -> None:
+        if isinstance(node, ast.BinOp) and type(node.op) in _ARITHMETIC:
+            check(node.left)
+            check(node.right)
+        elif isinstance(node, ast.UnaryOp) and isinstance(node.op, ast.USub):
+            check(node.operand)
+        elif isinstance(node, ast.Constant) and type(node.value) in (int, float):
+            pass
+        elif not (isinstance(node, ast.Attribute) and isinstance(node.value, ast.Name)):
+            raise ValueError(_GRAMMAR_ERROR)
+
+    check(tree)
+    return tree
+
+
+def formula_column(tree: ast.expr, operand: Callable[[str, str], Column]) -> Column:
+    """The ``Column`` computing a checked formula tree in doubles; ``operand(table, column)`` gives inputs."""
+    if isinstance(tree, ast.BinOp):
+        return _ARITHMETIC[type(tree.op)](formula_column(tree.left, operand), formula_column(tree.right, operand))
+    if isinstance(tree, ast.UnaryOp):
+        return -formula_column(tree.operand, operand)
+    if isinstance(tree, ast.Constant):
+        return F.lit(float(tree.value))
+    return operand(tree.value.id, tree.attr)
 
 
 @dataclass(frozen=True)
@@ -96,7 +136,7 @@ def parse_screen_rule(rule_id: int, text: str | None,
         if c not in columns[t]:
             return None, f"unknown column '{t}.{c}'"
     if not _tokens_ok(formula):
-        return None, "formula uses something other than + - * / %, parentheses, numbers and table.column"
+        return None, _GRAMMAR_ERROR
     key_tables = {t for t, _ in keys}
     rule = ScreenRule(rule_id, tuple(keys), formula, comparator, 0.0)
     if not rule.operands:
@@ -111,9 +151,9 @@ def parse_screen_rule(rule_id: int, text: str | None,
     if not re.fullmatch(DECIMAL_TEXT, value):
         return None, f"value '{value}' is not a number"
     try:
-        F.expr(formula)
-    except Exception as exc:
-        return None, f"formula does not parse: {str(exc).splitlines()[0]}"
+        formula_tree(formula)
+    except ValueError as exc:
+        return None, str(exc)
     return ScreenRule(rule_id, tuple(keys), formula, comparator, float(value)), None
 
 
@@ -133,7 +173,7 @@ def operand_frames(tables: Mapping[str, DataFrame], rule: ScreenRule) -> list[Da
     return frames
 
 
-def formula_screen(spark: SparkSession, tables: Mapping[str, DataFrame], rule: ScreenRule) -> DataFrame:
+def formula_screen(tables: Mapping[str, DataFrame], rule: ScreenRule) -> DataFrame:
     """Key of the first table and formula value ``end`` for every joined row that passes."""
     frames = operand_frames(tables, rule)
     first_table, first_key = rule.keys[0]
@@ -141,8 +181,8 @@ def formula_screen(spark: SparkSession, tables: Mapping[str, DataFrame], rule: S
     first = F.col(f"{first_table}.{_KEY_ALIAS}")
     for (table, _), frame in zip(rule.keys[1:], frames[1:]):
         joined = joined.join(frame, first == F.col(f"{table}.{_KEY_ALIAS}"), "inner")
-    with legacy_arithmetic(spark):
-        valued = joined.select(first.alias(first_key), F.expr(rule.formula).cast("double").alias("end"))
+    value = formula_column(formula_tree(rule.formula), lambda t, c: F.col(f"{t}.{c}"))
+    valued = joined.select(first.alias(first_key), value.cast("double").alias("end"))
     compare = COMPARATORS[rule.comparator]
     return valued.where(compare(F.col("end"), F.lit(rule.value)))
 

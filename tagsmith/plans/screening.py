@@ -50,7 +50,7 @@ def formula_screen(spark: SparkSession, base_dir: str, rule_id: int = 1) -> Data
     """Keys and formula values (``end``) of joined rows passing stored rule ``rule_id``."""
     rule = load_screen_rule(spark, base_dir, rule_id)
     tables = _tables(spark, base_dir)
-    return run_screen(spark, {t: tables[t] for t, _ in rule.keys}, rule)
+    return run_screen({t: tables[t] for t, _ in rule.keys}, rule)
 
 
 def screen_rule_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def screen_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = N
         rule, _ = parse_screen_rule(r["rule_id"], r["rule"], cols)
         if rule is None:
             continue
-        passing = run_screen(spark, {t: tables[t] for t, _ in rule.keys}, rule)
+        passing = run_screen({t: tables[t] for t, _ in rule.keys}, rule)
         passing = passing.select(F.lit(rule.rule_id).alias("rule_id"),
                                  F.col(rule.keys[0][1]).alias("account_id"), "end")
         out = passing if out is None else out.unionByName(passing)

@@ -12,10 +12,8 @@ Nothing here ever deletes a path.
 
 from __future__ import annotations
 
-import contextlib
 import hashlib
 import uuid
-from collections.abc import Iterator
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -77,20 +75,3 @@ def stable_run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/{job}/{digest}"
-
-
-@contextlib.contextmanager
-def legacy_arithmetic(spark: SparkSession) -> Iterator[None]:
-    """Analyse expressions with non-ANSI arithmetic (zero divisor gives null).
-
-    Spark fixes the arithmetic mode of an expression when it is analysed, so a
-    DataFrame built inside this block keeps null-on-zero-divisor semantics
-    after the block ends.  The session setting is restored on exit.
-    """
-    key = "spark.sql.ansi.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)

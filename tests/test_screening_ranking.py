@@ -92,3 +92,19 @@ def test_text_table_appends_on_rerun(spark, marks_dir):
     first = spark.table("bands_rerun").count()
     ranking.rank_bands(spark, marks_dir, table="bands_rerun")
     assert spark.table("bands_rerun").count() == 2 * first
+
+
+@pytest.mark.parametrize("formula", ["holdings.share ** 2", "holdings.share // 2", "+holdings.share",
+                                     "holdings.share < 2", "abs(holdings.share)", "holdings.share if 1 else 2",
+                                     "0x10 * holdings.share", "holdings"])
+def test_formula_grammar_rejects_other_expressions(formula):
+    from tagsmith.operators.screening import parse_screen_rule
+
+    rule, reason = parse_screen_rule(1, f"holdings.account_id;{formula};>;1", {"holdings": ["account_id", "share"]})
+    assert rule is None and reason
+
+
+def test_formula_screen_leaves_session_settings(spark, screen_dir):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    screening.formula_screen(spark, screen_dir, 1).collect()
+    assert spark.conf.get("spark.sql.ansi.enabled") == before
