@@ -246,16 +246,19 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
     checked = check_rules(rules)
     write_snapshot(checked.where(~F.col("valid")).select("tag_id", "reason"), f"{out}/rejected")
     terms = expand_rules(rules)
-    # One row: the span of all windows and the logs the rules name.
+    # One row: the span of all windows, the logs the rules name and the size
+    # of the per-(term, day) weight table.
     span = terms.agg(F.min("begin_day").alias("b"), F.max("end_day").alias("e"),
-                     F.collect_set("table_name").alias("t")).first()
+                     F.collect_set("table_name").alias("t"),
+                     F.sum(F.greatest(F.datediff("end_day", "begin_day") + 1, F.lit(0))).alias("n")).first()
     schema = "tag_id int, account_id string, weight double, position int"
     if span["b"] is None:
         return spark.createDataFrame([], schema)
     activity = activity_union({n: tables[n] for n in sorted(span["t"])}, span["b"], span["e"])
     # Scores feed several selection passes; materialise them once instead of
     # re-reading every log per pass.
-    scores = materialize(score_accounts(activity, term_day_weights(terms), keys=("tag_id",)))
+    scores = materialize(score_accounts(activity, term_day_weights(terms), keys=("tag_id",),
+                                        term_day_rows=span["n"]))
     selectors = terms.select("tag_id", "kind", "arg").distinct()
     members = select_per_tag(scores, selectors)
     write_snapshot(members, f"{out}/membership", partition_by=("tag_id",))
