@@ -43,10 +43,10 @@ def cumulative_counts(counts: DataFrame, num_partitions: int | None = None) -> D
     checkpoint, sum each partition (one row per partition, broadcast back as
     offsets) and run a window inside each range partition only.
     """
-    spark = counts.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("column_name").asc(), F.col("value").asc()]
-    tagged = materialize(counts.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = (counts.repartitionByRange(num_partitions, *order) if num_partitions
+              else counts.repartitionByRange(*order))
+    tagged = materialize(ranged.sortWithinPartitions(*order)
                          .withColumn("_rid", F.monotonically_increasing_id())
                          .withColumn("_pid", F.shiftright("_rid", _ROW_BITS)))
     part_sums = tagged.groupBy("_pid").agg(F.sum("cnt").alias("_psum"))

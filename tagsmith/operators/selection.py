@@ -43,24 +43,21 @@ def percent_count(total: int, percent: int) -> int:
     return -((-total * percent) // 100)
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    return num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def number_rows(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None,
                 name: str = "position") -> DataFrame:
     """Add the exact 1-based position of every row in ``order``.
 
-    The rows are range-partitioned and sorted, tagged with
+    The rows are range-partitioned (into ``num_partitions``, or as many as
+    adaptive execution finds right, merging neighbouring ranges so order is
+    kept) and sorted, tagged with
     ``monotonically_increasing_id`` (partition index in the high bits, row
     index in the low bits), and checkpointed so that the per-partition counts
     and the tags come from the same materialisation.  Offsets are a running
     sum over one row per partition, broadcast back.  ``order`` must be a total
     order (end with a unique key) for positions to be repeatable.
     """
-    n = _partitions(df, num_partitions)
-    tagged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                         .withColumn("_rid", F.monotonically_increasing_id()))
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    tagged = materialize(ranged.sortWithinPartitions(*order).withColumn("_rid", F.monotonically_increasing_id()))
     part = F.shiftright("_rid", _ROW_BITS)
     counts = tagged.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: bounded by the partition count.

@@ -56,7 +56,7 @@ def activity_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = No
     logs = {t: read_table(spark, base_dir, t) for t in ACTIVITY_TABLES}
     clean, bad = clean_and_quarantine(logs)
     write_clean_activity(clean, f"{out}/activity")
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (bad.hint("rebalance", "source_log").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_log").parquet(f"{out}/quarantine"))
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/activity").select(*CLEAN_COLUMNS)
 

@@ -18,16 +18,22 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the table read back.
 
     With ``dynamic_partitions`` only the partitions present in ``df`` are
-    replaced, so loading one day again leaves the other days alone.
+    replaced, so loading one day again leaves the other days alone.  A
+    partitioned write is clustered by its partition columns with the
+    ``rebalance`` hint, so adaptive execution sizes the writers: few files per
+    partition value, and a large value split over several tasks.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path).select(*df.columns)
+    if not partition_by:
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 def write_to_store(df: DataFrame, fmt: str, options: Mapping[str, str] | None = None,

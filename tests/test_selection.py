@@ -114,3 +114,8 @@ def test_approximations_on_real_scores(spark, sf_mid):
     for q, w in deciles.items():
         assert sum(1 for x in weights if x < w) <= q * total + 0.01 * total
         assert sum(1 for x in weights if x <= w) >= q * total - 0.01 * total
+
+
+def test_number_rows_with_adaptive_partitions(spark, scores):
+    got = sorted((r["account_id"], r["weight"], r["position"]) for r in number_rows(scores, score_order()).collect())
+    assert got == sorted(_brute([(r[0], r[1]) for r in scores.collect()], 10**9))
