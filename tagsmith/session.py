@@ -75,3 +75,25 @@ def stable_run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/{job}/{digest}"
+
+
+def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20,
+                     max_shuffle_partitions: int = 100_000) -> dict[str, str]:
+    """Spark settings for running the jobs over ``input_bytes`` of source data on ``total_cores`` cores.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each, so a
+    task's input fits in executor memory and sorts or aggregations spill
+    rarely; the shuffle partition count is an upper bound that adaptive
+    execution coalesces for the (much smaller) aggregated data, and it splits
+    skewed join partitions.  Apply with ``SparkSession.builder.config(...)``.
+    """
+    splits = -(-input_bytes // partition_bytes)
+    shuffle = min(max(2 * total_cores, splits), max_shuffle_partitions)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+    }

@@ -79,3 +79,13 @@ def test_wide_rows_repeat_and_draw_from_sources(spark, sf_small, scratch):
             assert all(v in ok for v, ok in zip(group[1:], allowed))
     written = profiles.generate_wide(spark, sf_small, end=51, groups=3, out_dir=f"{scratch}/wide")
     assert written.count() == 50
+
+
+def test_cluster_settings_scale_with_input():
+    from tagsmith.session import cluster_settings
+
+    small = cluster_settings(1 << 30, 8)
+    big = cluster_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert big["spark.sql.adaptive.enabled"] == "true"
