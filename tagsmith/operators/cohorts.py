@@ -15,20 +15,25 @@ def city_age_predicate(city: str, low: int, high: int, low_inclusive: bool = Fal
     return (F.col("city") == F.lit(city)) & lower & upper
 
 
+def cohort_rows(df: DataFrame, predicate: Column, id_col: str = "account_id") -> DataFrame:
+    """Non-null, non-empty ids of rows matching ``predicate``, as ``account_id``, repeats kept."""
+    ident = F.col(id_col)
+    return df.where(predicate & ident.isNotNull() & (ident != "")).select(ident.alias("account_id"))
+
+
 def cohort_ids(df: DataFrame, predicate: Column, id_col: str = "account_id") -> DataFrame:
     """Distinct non-null, non-empty ids of rows matching ``predicate``, as ``account_id``.
 
     Any row (any version of a profile) qualifies its id.
     """
-    ident = F.col(id_col)
-    return (df.where(predicate & ident.isNotNull() & (ident != ""))
-            .select(ident.alias("account_id")).distinct())
+    return cohort_rows(df, predicate, id_col).distinct()
 
 
 def cohort_difference(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
     """Accounts in exactly one of two cohorts, with ``side`` naming the cohort holding it.
 
-    One shuffle: both id sets are tagged, unioned and grouped by account.
+    One shuffle: both id sets (repeats allowed) are tagged, unioned and
+    grouped by account, with the side flags combined map-side.
     """
     tagged = (left.select("account_id", F.lit(1).alias("_l"), F.lit(0).alias("_r"))
               .unionByName(right.select("account_id", F.lit(0).alias("_l"), F.lit(1).alias("_r"))))

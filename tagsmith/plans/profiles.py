@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsmith.operators.cohorts import city_age_predicate, cohort_difference, cohort_ids
+from tagsmith.operators.cohorts import city_age_predicate, cohort_difference, cohort_ids, cohort_rows
 from tagsmith.operators.documents import (
     bulk_index_records,
     maps_to_documents,
@@ -69,7 +69,11 @@ def doc_cohort_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts in only one of the profile-table and document-index cohorts, with the side holding it."""
-    return cohort_difference(cohort_filter(spark, base_dir), doc_cohort_ids(spark, base_dir), "table", "document")
+    table = cohort_rows(read_table(spark, base_dir, "account_profiles"),
+                        city_age_predicate(COHORT_CITY, COHORT_AGE_LOW, COHORT_AGE_HIGH))
+    typed, _ = scan_profile_documents(read_table(spark, base_dir, "profile_docs"))
+    docs = cohort_rows(typed, city_age_predicate(COHORT_CITY, COHORT_AGE_LOW, COHORT_AGE_HIGH, low_inclusive=True))
+    return cohort_difference(table, docs, "table", "document")
 
 
 def publish_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
