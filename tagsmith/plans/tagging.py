@@ -205,15 +205,8 @@ def score_quantiles_approx(spark: SparkSession, base_dir: str, tag_id: int = 100
     return score_quantiles(scores, [i / 10 for i in range(1, 11)], accuracy)
 
 
-def tag_daily_history(spark: SparkSession, base_dir: str, tag_id: int = 1001) -> DataFrame:
-    """The tag recomputed as of every day D of its window (window [begin, D], end D).
-
-    One pass: the per-day weight table gains an ``as_of`` column (window days
-    squared, per term), activity joins it once, and a per-``as_of`` top-k
-    keeps the best accounts of each day.  For ``top``/``max``/``min`` with N
-    within the window-limit threshold Spark applies the limit inside each task
-    before the shuffle.
-    """
+def _daily_history(spark: SparkSession, base_dir: str, tag_id: int) -> tuple[DataFrame, TagInputs]:
+    """Daily history of one tag and the tag's inputs."""
     inputs = TagInputs(spark, base_dir, tag_id)
     weighted = weighted_activity(inputs.activity, term_day_weights(inputs.terms, history=True),
                                  term_day_rows=term_day_count(inputs.terms_rows, history=True))
@@ -223,7 +216,43 @@ def tag_daily_history(spark: SparkSession, base_dir: str, tag_id: int = 1001) ->
         [(d, inputs.kind, inputs.arg) for d in _window_days(inputs.begin, inputs.end)],
         "tag_id date, kind string, arg long")
     ranked = select_per_tag(scores, days).withColumnRenamed("tag_id", "as_of")
-    return ranked.select("as_of", "account_id", "weight", F.col("position").cast("int"))
+    return ranked.select("as_of", "account_id", "weight", F.col("position").cast("int")), inputs
+
+
+def tag_daily_history(spark: SparkSession, base_dir: str, tag_id: int = 1001) -> DataFrame:
+    """The tag recomputed as of every day D of its window (window [begin, D], end D).
+
+    One pass: the per-day weight table gains an ``as_of`` column (window days
+    squared, per term), activity joins it once, and each day's selection is
+    ``select_per_tag`` with the day as the tag: for a fixed N up to the
+    group-limit threshold Spark applies the limit inside each task before the
+    shuffle; larger selections use the distributed numbered sort.
+    """
+    history, _ = _daily_history(spark, base_dir, tag_id)
+    return history
+
+
+def tag_daily_changes(spark: SparkSession, base_dir: str, tag_id: int = 1001) -> DataFrame:
+    """Accounts entering and leaving the tag's selection from one day of its window to the next.
+
+    From ``tag_daily_history``: for each day D after the first, ``entered``
+    for accounts selected on D but not on D - 1, ``left`` for the reverse.
+    One full outer join of the history with itself shifted by a day, on
+    (day, account).  Columns: as_of, account_id, change, weight (the weight on
+    D, or on D - 1 for accounts that left).
+    """
+    ranked, inputs = _daily_history(spark, base_dir, tag_id)
+    # Window days x selection size rows: small, and read twice by the self-join.
+    history = materialize(ranked.select("as_of", "account_id", "weight"))
+    first_day, last_day = inputs.begin, inputs.end
+    today = history.select("as_of", "account_id", F.col("weight").alias("_now"))
+    before = history.select(F.date_add("as_of", 1).alias("as_of"), "account_id", F.col("weight").alias("_prev"))
+    pairs = today.join(before, ["as_of", "account_id"], "full_outer").where(
+        (F.col("as_of") > F.lit(first_day)) & (F.col("as_of") <= F.lit(last_day)))
+    return pairs.where(F.col("_now").isNull() | F.col("_prev").isNull()).select(
+        "as_of", "account_id",
+        F.when(F.col("_prev").isNull(), F.lit("entered")).otherwise(F.lit("left")).alias("change"),
+        F.coalesce("_now", "_prev").alias("weight"))
 
 
 def _window_days(begin: _dt.date, end: _dt.date) -> list[_dt.date]:
@@ -412,3 +441,13 @@ WHERE city = '云溪' AND age BETWEEN 30 AND 60 AND account_id IS NOT NULL AND a
 TAG_DOC_COHORT_SQL = TAG_COHORT_SQL.replace(
     "SELECT DISTINCT account_id FROM account_profiles WHERE city = '云溪' AND age > 30 AND age <= 60",
     DOCUMENT_COHORT_SQL)
+
+TAG_DAILY_CHANGES_SQL = "WITH h AS (" + TAG_DAILY_HISTORY_SQL + """)
+SELECT coalesce(t.as_of, CAST(p.as_of + INTERVAL 1 DAY AS DATE)) AS as_of,
+       coalesce(t.account_id, p.account_id) AS account_id,
+       CASE WHEN p.account_id IS NULL THEN 'entered' ELSE 'left' END AS change,
+       coalesce(t.weight, p.weight) AS weight
+FROM h t FULL OUTER JOIN h p ON t.as_of = CAST(p.as_of + INTERVAL 1 DAY AS DATE) AND t.account_id = p.account_id
+WHERE (t.account_id IS NULL OR p.account_id IS NULL)
+  AND coalesce(t.as_of, CAST(p.as_of + INTERVAL 1 DAY AS DATE)) BETWEEN DATE '2024-06-02' AND DATE '2024-06-30'
+"""
