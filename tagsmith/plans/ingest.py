@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagsmith.operators.activity import split_by_day_quality
 from tagsmith.session import stable_run_dir
+from tagsmith.sinks.files import write_version
 from tagsmith.sources.tables import ACTIVITY_TABLES, read_table
 
 CLEAN_COLUMNS = ["behaviour", "account_id", "day", "ingest_ts"]
@@ -36,29 +37,22 @@ def clean_and_quarantine(logs: dict[str, DataFrame]) -> tuple[DataFrame, DataFra
     return clean_all, bad_all
 
 
-def write_clean_activity(clean: DataFrame, path: str) -> None:
-    """Write clean activity partitioned by (behaviour, day), replacing only the loaded partitions.
-
-    The ``rebalance`` hint clusters rows by partition value and lets adaptive
-    execution size the writers: small days are coalesced into few files and a
-    busy day (or a hot account's rows) is split over several tasks.
-    """
-    (clean.hint("rebalance", "behaviour", "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("behaviour", "day").parquet(path))
-
-
 def activity_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the three logs; return the clean activity table read back.
 
-    Tables: ``<out>/activity`` (clean, partitioned) and ``<out>/quarantine``.
+    Tables: ``<out>/activity`` (clean, partitioned by behaviour and day) and
+    ``<out>/quarantine`` (by source log).  Each load adds a new version of
+    both; the newest is current (``sinks.read_latest``), so a rerun over the
+    same input leaves the current tables unchanged and nothing is deleted.
+    Partitioned writes are clustered with the ``rebalance`` hint, so small
+    days share files and a busy day is split over several writers.
     """
     out = out_dir or stable_run_dir(spark, "activity_ingest", base_dir)
     logs = {t: read_table(spark, base_dir, t) for t in ACTIVITY_TABLES}
     clean, bad = clean_and_quarantine(logs)
-    write_clean_activity(clean, f"{out}/activity")
-    (bad.hint("rebalance", "source_log").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_log").parquet(f"{out}/quarantine"))
-    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/activity").select(*CLEAN_COLUMNS)
+    written = write_version(clean, f"{out}/activity", ("behaviour", "day"))
+    write_version(bad, f"{out}/quarantine", ("source_log",))
+    return written.select(F.col("behaviour").cast("string"), "account_id", F.col("day").cast("date"), "ingest_ts")
 
 
 ACTIVITY_INGEST_SQL = """

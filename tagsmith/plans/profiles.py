@@ -173,7 +173,7 @@ def generate_wide(spark: SparkSession, base_dir: str, start: int = 1, end: int =
     sources = [(read_table(spark, base_dir, t), c) for t, c in WIDE_FIELDS]
     lines = generate_wide_lines(spark, sources, start, end, groups, seed)
     path = f"{out_dir or new_run_dir(spark, 'generate_wide')}/wide"
-    lines.select("line").write.mode("overwrite").text(path)
+    lines.select("line").write.mode("errorifexists").text(path)
     text = spark.read.text(path)
     return text.select(F.split("value", ",", 2).getItem(0).cast("long").alias("id"), F.col("value").alias("line"))
 

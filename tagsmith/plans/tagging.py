@@ -41,7 +41,7 @@ from tagsmith.operators.selection import (
 )
 from tagsmith.operators.selection import select_percent_approx as approx_percent
 from tagsmith.session import materialize, stable_run_dir
-from tagsmith.sinks.files import write_snapshot
+from tagsmith.sinks.files import write_version
 from tagsmith.sources.tables import TableSet, read_table
 
 # Cohort used by the cohort tagging jobs: city, and age bounds.
@@ -263,9 +263,10 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """Run every valid rule with its own terms, window and selector; store tag membership.
 
     Invalid rules go, with their reason, to ``<out>/rejected``.  Membership is
-    written to ``<out>/membership`` partitioned by tag and replaces the whole
-    table, so every tag's earlier rows are replaced, including a tag that now
-    selects nobody, and a rerun leaves the same table.  All tags are scored in
+    written to ``<out>/membership`` partitioned by tag, as a new version of
+    that table (read the current one with ``sinks.read_latest``): every tag's
+    earlier rows are replaced, including a tag that now selects nobody, a
+    rerun leaves the same current table, and nothing is deleted.  All tags are scored in
     one pass over each log; fixed-size selections use an in-task group limit,
     percentages one distributed numbered sort.
     """
@@ -273,7 +274,7 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
     rules = tables["tag_rules"]
     out = out_dir or stable_run_dir(spark, "tag_all_rules", base_dir)
     checked = check_rules(rules)
-    write_snapshot(checked.where(~F.col("valid")).select("tag_id", "reason"), f"{out}/rejected")
+    write_version(checked.where(~F.col("valid")).select("tag_id", "reason"), f"{out}/rejected")
     terms = expand_rules(rules)
     # One row: the span of all windows, the logs the rules name and the size
     # of the per-(term, day) weight table.
@@ -290,8 +291,8 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
                                         term_day_rows=span["n"]))
     selectors = terms.select("tag_id", "kind", "arg").distinct()
     members = select_per_tag(scores, selectors)
-    write_snapshot(members, f"{out}/membership", partition_by=("tag_id",))
-    return spark.read.schema(schema).parquet(f"{out}/membership").select("tag_id", "account_id", "weight", "position")
+    stored = write_version(members, f"{out}/membership", partition_by=("tag_id",))
+    return stored.select(F.col("tag_id").cast("int"), "account_id", "weight", F.col("position").cast("int"))
 
 
 # Reference SQL (DuckDB, tables registered as views by name) for rule 1001.

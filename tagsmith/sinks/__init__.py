@@ -1,25 +1,29 @@
 """Writers: table snapshots, text tables, bulk-index files, sorted cell files, connectors.
 
-Every writer targets a path chosen by the caller (jobs use a fresh folder
-under the session's work root) and overwrites only that path, so a retried
-or repeated run leaves the same files.  A merge never writes over its own
-input.
+Every writer targets a new path (jobs use a fresh folder under the
+session's work root) and fails rather than replace an existing one; tables
+that each run replaces are kept as versions, the newest being current.
+Nothing is ever deleted, and a merge never writes over its own input.
 """
 
 from tagsmith.sinks.files import (
     append_to_text_table,
     read_bulk_records,
+    read_latest,
     write_bulk_records,
     write_snapshot,
     write_sorted_cell_files,
     write_to_store,
+    write_version,
 )
 
 __all__ = [
     "append_to_text_table",
     "read_bulk_records",
+    "read_latest",
     "write_bulk_records",
     "write_snapshot",
     "write_sorted_cell_files",
     "write_to_store",
+    "write_version",
 ]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,29 +15,50 @@ from tagsmith.operators.cells import CELL_KEY, sorted_cells
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                   dynamic_partitions: bool = False) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the table read back.
+def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as Parquet at a new ``path`` and return the table read back.
 
-    With ``dynamic_partitions`` only the partitions present in ``df`` are
-    replaced, so loading one day again leaves the other days alone.  A
+    The write never replaces anything: it fails if ``path`` exists.  A
     partitioned write is clustered by its partition columns with the
     ``rebalance`` hint, so adaptive execution sizes the writers: few files per
     partition value, and a large value split over several tasks.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if dynamic_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     if not partition_by:
         return df.sparkSession.read.schema(df.schema).parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def version_path(root: str) -> str:
+    """A new version folder under ``root``; names sort in creation order."""
+    return f"{root}/version=v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``df`` as the newest version of the table at ``root`` and return it read back.
+
+    A table that each run replaces is kept as versions: readers take the
+    newest (``read_latest``), earlier versions stay as history, and nothing
+    is ever overwritten or deleted.
+    """
+    return write_snapshot(df, version_path(root), partition_by)
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of the table at ``root``.
+
+    The newest version is found from the folder names alone (a metadata-only
+    aggregate over the partition column), then only that folder is read.
+    """
+    newest = spark.read.parquet(root).agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{root}/version={newest}")
+
+
 def write_to_store(df: DataFrame, fmt: str, options: Mapping[str, str] | None = None,
                    mode: str = "append", target: str | None = None) -> None:
     """Hand ``df`` to a data source connector (a search index, a wide-column store ...).
@@ -63,7 +86,7 @@ def append_to_text_table(spark: SparkSession, df: DataFrame, table: str, locatio
 
 def write_bulk_records(records: DataFrame, path: str, batch_size: int, partitions: int) -> None:
     """Write bulk-index records as text: ``partitions`` writers, at most ``batch_size`` records per file."""
-    (records.select("record").repartition(partitions).write.mode("overwrite")
+    (records.select("record").repartition(partitions).write.mode("errorifexists")
      .option("maxRecordsPerFile", batch_size).text(path))
 
 
@@ -95,7 +118,7 @@ def write_sorted_cell_files(cells: DataFrame, path: str, compression: Mapping[st
     families = [r["family"] for r in cells.select("family").distinct().collect()]
     for family in sorted(families):
         part = sorted_cells(cells.where(F.col("family") == family), num_partitions)
-        (part.select(*CELL_KEY, "value").write.mode("overwrite")
+        (part.select(*CELL_KEY, "value").write.mode("errorifexists")
          .option("compression", compression.get(family, default_compression))
          .parquet(f"{path}/family={family}"))
     if not families:

@@ -3,13 +3,16 @@
 The rule's per-(term, day) weights are a static table joined to the streams;
 a streaming aggregation keeps each account's running total in the state
 store (part of the checkpoint).  Each micro-batch writes the totals it
-changed to ``updates/batch_id=N``, replacing that folder, so a batch replayed
-after a failure rewrites the same rows.  The current scores are the latest
+changed to ``updates/batch_id=N/attempt=...``; a batch replayed after a
+failure writes identical totals under a new attempt, and nothing is
+overwritten.  The current scores are the latest
 total of every account.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +26,15 @@ from tagsmith.session import stable_run_dir
 from tagsmith.sources.tables import read_table
 from tagsmith.streaming.sources import default_sources, stream_tables
 
-UPDATES_SCHEMA = f"account_id string, total {EXACT_SUM_TYPE}, batch_id long"
+UPDATES_SCHEMA = f"account_id string, total {EXACT_SUM_TYPE}, batch_id long, attempt string"
 
 
 def _write_updates(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("account_id", "total").write.mode("overwrite")
-         .parquet(f"{out}/updates/batch_id={batch_id}"))
+        # A replayed batch writes the same totals again under a new attempt;
+        # copies of one batch are identical, so readers may take either.
+        (batch.select("account_id", "total").write.mode("errorifexists")
+         .parquet(f"{out}/updates/batch_id={batch_id}/attempt={uuid.uuid4().hex}"))
     return write
 
 
