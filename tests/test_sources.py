@@ -24,3 +24,20 @@ def test_rules_over_jdbc_drive_a_run(spark, sf_small):
     remote = remote.toDF(*[c.lower() for c in remote.columns])
     got = tagging.tag_accounts(spark, sf_small, 1001, rules=remote).collect()
     assert sorted(got) == sorted(tagging.tag_all_accounts(spark, sf_small).collect())
+
+
+def test_snapshots_never_replace_and_versions_keep_history(spark, scratch):
+    import pytest
+
+    from tagsmith.sinks.files import read_latest, write_snapshot, write_version
+
+    path = f"{scratch}/snap_once"
+    write_snapshot(spark.range(3), path)
+    with pytest.raises(Exception):
+        write_snapshot(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 3
+    root = f"{scratch}/versioned"
+    write_version(spark.range(2), root)
+    write_version(spark.range(7), root)
+    assert read_latest(spark, root).count() == 7
+    assert spark.read.parquet(root).select("version").distinct().count() == 2
