@@ -110,6 +110,8 @@ def _rule_columns() -> list[Column]:
 
 TERM_COLUMNS = ["tag_id", "position", "table_name", "label", "weight", "ratio", "period", "kind", "arg",
                 "begin_day", "end_day"]
+TERM_SCHEMA = ("tag_id int, position int, table_name string, label string, weight double, ratio double, "
+               "period int, kind string, arg bigint, begin_day date, end_day date")
 
 
 def rule_terms(rules: DataFrame, tables: Iterable[str] = tuple(ACTIVITY_TABLES)) -> DataFrame:

@@ -25,7 +25,7 @@ from tagsmith.operators.cohorts import city_age_predicate, cohort_ids
 from tagsmith.operators.documents import scan_profile_documents
 from tagsmith.operators.rules import rule_check as check_rules
 from tagsmith.operators.rules import rule_terms as expand_rules
-from tagsmith.operators.rules import terms_of_tag
+from tagsmith.operators.rules import TERM_COLUMNS, TERM_SCHEMA, terms_of_tag
 from tagsmith.operators.scoring import (
     restrict_to_cohort,
     score_accounts,
@@ -56,7 +56,9 @@ class TagInputs:
         self.tables = TableSet(spark, base_dir, {"tag_rules": rules} if rules is not None else None)
         rules = self.tables["tag_rules"]
         self.terms_rows = terms_of_tag(rules, tag_id)
-        self.terms = expand_rules(rules.where(F.col("tag_id") == tag_id))
+        # The validated terms themselves, so scoring uses exactly what was checked.
+        self.terms = spark.createDataFrame([tuple(r[c] for c in TERM_COLUMNS) for r in self.terms_rows],
+                                           TERM_SCHEMA)
         self.kind = self.terms_rows[0]["kind"]
         self.arg = self.terms_rows[0]["arg"]
         self.begin: _dt.date = min(r["begin_day"] for r in self.terms_rows)
