@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagsmith.operators.sizing import broadcast_if_small
-from tagsmith.session import materialize
+from tagsmith.session import materialize, shuffle_partitions
 
 # Largest selection merged in a single task.
 LOCAL_TOPK_MAX = 100_000
@@ -71,7 +71,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], num_partitions: int | No
 
 def local_topk_limit(spark) -> int:
     """Largest n merged in one task, given the session's shuffle partition count."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(spark)
     return min(LOCAL_TOPK_MAX, max(1, MERGE_ROWS_MAX // max(parts, 1)))
 
 
