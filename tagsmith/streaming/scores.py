@@ -5,22 +5,20 @@ a streaming aggregation keeps each account's running total in the state
 store (part of the checkpoint).  Each micro-batch writes the totals it
 changed to ``updates/batch_id=N/attempt=...``; a batch replayed after a
 failure writes identical totals under a new attempt, and nothing is
-overwritten.  The current scores are the latest
-total of every account.
+overwritten.  The current scores are the latest total of every account.
 """
 
 from __future__ import annotations
 
 import uuid
-
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagsmith.operators.activity import activity_in_window
-from tagsmith.operators.rules import rule_terms, terms_of_tag
-from tagsmith.operators.scoring import EXACT_SUM_TYPE, exact_sum, term_day_weights
+from tagsmith.operators.rules import TERM_COLUMNS, TERM_SCHEMA, terms_of_tag
+from tagsmith.operators.scoring import EXACT_SUM_TYPE, exact_sum, term_day_count, term_day_weights
 from tagsmith.operators.sizing import broadcast_if_small
 from tagsmith.session import stable_run_dir
 from tagsmith.sources.tables import read_table
@@ -50,7 +48,8 @@ def start_tag_scores(spark: SparkSession, rules: DataFrame, tag_id: int,
     for n in names:
         part = activity_in_window(streams[n], n, begin, end)
         activity = part if activity is None else activity.unionByName(part)
-    weights = broadcast_if_small(term_day_weights(rule_terms(rules.where(F.col("tag_id") == tag_id))))
+    terms = spark.createDataFrame([tuple(r[c] for c in TERM_COLUMNS) for r in rows], TERM_SCHEMA)
+    weights = broadcast_if_small(term_day_weights(terms), known_rows=term_day_count(rows))
     totals = (activity.join(weights, ["table_name", "day"])
               .groupBy("account_id").agg(exact_sum("contrib").alias("total")))
     writer = (totals.writeStream.outputMode("update").foreachBatch(_write_updates(out))
