@@ -52,7 +52,7 @@ COHORT_AGE_LOW, COHORT_AGE_HIGH = 30, 60
 class TagInputs:
     """The rule of one tag and the activity it reads, as lazy DataFrames."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, tag_id: int, rules: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str | None, tag_id: int, rules: DataFrame | None = None):
         self.tables = TableSet(spark, base_dir, {"tag_rules": rules} if rules is not None else None)
         rules = self.tables["tag_rules"]
         self.terms_rows = terms_of_tag(rules, tag_id)
@@ -77,14 +77,15 @@ def _document_cohort(tables: TableSet) -> DataFrame:
     return cohort_ids(typed, city_age_predicate(COHORT_CITY, COHORT_AGE_LOW, COHORT_AGE_HIGH, low_inclusive=True))
 
 
-def tag_scores(spark: SparkSession, base_dir: str, tag_id: int = 1001, distinct_days: bool = False,
+def tag_scores(spark: SparkSession, base_dir: str | None, tag_id: int = 1001, distinct_days: bool = False,
                add_base: bool = True, cohort: str | None = None,
                rules: DataFrame | None = None) -> tuple[DataFrame, TagInputs]:
     """(account_id, weight) of every account scoring under the tag's rule.
 
     ``cohort``: None, ``"table"`` (profile cohort) or ``"document"`` (document-index cohort).
     ``rules``: the rules table from elsewhere (a catalog table, a JDBC read);
-    by default ``tag_rules`` of ``base_dir``.
+    by default ``tag_rules`` of ``base_dir``.  With ``base_dir=None`` every
+    table is read from the session catalog by name.
     """
     inputs = TagInputs(spark, base_dir, tag_id, rules)
     scores = score_accounts(inputs.activity, term_day_weights(inputs.terms, add_base), keys=(),
@@ -96,7 +97,7 @@ def tag_scores(spark: SparkSession, base_dir: str, tag_id: int = 1001, distinct_
     return scores, inputs
 
 
-def tag_accounts(spark: SparkSession, base_dir: str, tag_id: int = 1001, distinct_days: bool = False,
+def tag_accounts(spark: SparkSession, base_dir: str | None, tag_id: int = 1001, distinct_days: bool = False,
                  add_base: bool = True, cohort: str | None = None, rules: DataFrame | None = None) -> DataFrame:
     """Score under the tag's rule and apply its selector: (account_id, weight, position)."""
     scores, inputs = tag_scores(spark, base_dir, tag_id, distinct_days, add_base, cohort, rules)

@@ -41,3 +41,10 @@ def test_snapshots_never_replace_and_versions_keep_history(spark, scratch):
     write_version(spark.range(7), root)
     assert read_latest(spark, root).count() == 7
     assert spark.read.parquet(root).select("version").distinct().count() == 2
+
+
+def test_jobs_read_catalog_tables_when_no_folder_is_given(spark, sf_small):
+    for name in ("tag_rules", "browse_log", "shop_log", "pay_log"):
+        read_table(spark, sf_small, name).createOrReplaceTempView(name)
+    from_catalog = tagging.tag_accounts(spark, None, 1001).collect()
+    assert sorted(from_catalog) == sorted(tagging.tag_all_accounts(spark, sf_small).collect())
