@@ -24,7 +24,15 @@ from tagsmith.operators.documents import (
 from tagsmith.operators.generate import generate_like, generate_wide_lines
 from tagsmith.operators.preview import preview
 from tagsmith.operators.profiles import profile_snapshot as latest_profiles
-from tagsmith.plans.tagging import COHORT_AGE_HIGH, COHORT_AGE_LOW, COHORT_CITY, DOCUMENT_COHORT_SQL
+from tagsmith.operators.sizing import broadcast_if_small
+from tagsmith.plans.tagging import (
+    COHORT_AGE_HIGH,
+    COHORT_AGE_LOW,
+    COHORT_CITY,
+    DOCUMENT_COHORT_SQL,
+    TAG_ALL_ACCOUNTS_SQL,
+    tag_accounts,
+)
 from tagsmith.session import new_run_dir
 from tagsmith.sinks.files import read_bulk_records, write_bulk_records, write_snapshot
 from tagsmith.sources.tables import PROFILE_ATTRIBUTES, read_table
@@ -76,6 +84,35 @@ def cohort_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort_difference(table, docs, "table", "document")
 
 
+def tag_member_mix(spark: SparkSession, base_dir: str, tag_id: int = 1001) -> DataFrame:
+    """How a tag's members spread over city, sex and age band, against all profiled accounts.
+
+    Current profiles are unpivoted to (attribute, value) and flagged by
+    membership (the selection, broadcast once its size is checked), then one
+    aggregation counts members and accounts per value.  Age bands are ten
+    years wide (``30-39``); ages below 0 or above 120 fall in no band (null).
+    Columns: attribute, value, members, accounts, member_share, account_share
+    (shares of the tag's members and of all profiled accounts).
+    """
+    members = broadcast_if_small(tag_accounts(spark, base_dir, tag_id).select("account_id", F.lit(1).alias("_m")))
+    snapshot = profile_snapshot(spark, base_dir)
+    low = (F.floor(F.col("age") / 10) * 10).cast("int")
+    band = F.when(F.col("age").between(0, 120), F.concat(low.cast("string"), F.lit("-"), (low + 9).cast("string")))
+    values = F.explode(F.array(
+        F.struct(F.lit("city").alias("attribute"), F.col("city").alias("value")),
+        F.struct(F.lit("sex").alias("attribute"), F.col("sex").alias("value")),
+        F.struct(F.lit("age_band").alias("attribute"), band.alias("value")))).alias("_a")
+    flagged = snapshot.select("account_id", values).join(members, "account_id", "left")
+    counts = flagged.groupBy("_a.attribute", "_a.value").agg(
+        F.coalesce(F.sum("_m"), F.lit(0)).cast("long").alias("members"), F.count(F.lit(1)).alias("accounts"))
+    totals = F.broadcast(counts.groupBy("attribute").agg(F.sum("members").alias("_tm"),
+                                                         F.sum("accounts").alias("_ta")))
+    return counts.join(totals, "attribute").select(
+        "attribute", "value", "members", "accounts",
+        F.when(F.col("_tm") > 0, F.col("members") / F.col("_tm")).alias("member_share"),
+        (F.col("accounts") / F.col("_ta")).alias("account_share"))
+
+
 def publish_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish current profiles as documents keyed by account id; returns the index read back.
 
@@ -190,3 +227,19 @@ WHERE t.account_id IS NULL OR d.account_id IS NULL
 DOC_JSON_APPEND_SQL = """
 SELECT doc_id, source FROM profile_docs WHERE json_valid(source) AND json_type(source) = 'OBJECT'
 """
+
+TAG_MEMBER_MIX_SQL = "WITH members AS (" + TAG_ALL_ACCOUNTS_SQL + "), snap AS (" + PROFILE_SNAPSHOT_SQL + """),
+long AS (
+  SELECT account_id, 'city' AS attribute, city AS value FROM snap
+  UNION ALL SELECT account_id, 'sex', sex FROM snap
+  UNION ALL SELECT account_id, 'age_band',
+    CASE WHEN age BETWEEN 0 AND 120 THEN CAST(CAST(floor(age / 10) * 10 AS INTEGER) AS VARCHAR) || '-' ||
+         CAST(CAST(floor(age / 10) * 10 + 9 AS INTEGER) AS VARCHAR) END FROM snap
+), counts AS (
+  SELECT attribute, value, CAST(count(m.account_id) AS BIGINT) AS members, CAST(count(*) AS BIGINT) AS accounts
+  FROM long LEFT JOIN members m USING (account_id) GROUP BY attribute, value
+), totals AS (SELECT attribute, sum(members) AS tm, sum(accounts) AS ta FROM counts GROUP BY attribute)
+SELECT attribute, value, members, accounts,
+       CASE WHEN tm > 0 THEN members / tm END AS member_share, accounts / ta AS account_share
+FROM counts JOIN totals USING (attribute)
+"""
