@@ -35,6 +35,11 @@ def exact_sum(col: str):
     return F.sum(F.col(col).cast(EXACT_SUM_TYPE))
 
 
+def exact_sum_where(condition):
+    """Exact sum of ``contrib`` over the rows meeting ``condition``; null when none do."""
+    return F.sum(F.when(condition, F.col("contrib").cast(EXACT_SUM_TYPE)))
+
+
 def _days(start, stop):
     """Array of the days from ``start`` to ``stop``; empty when start is after stop."""
     days = F.sequence(start, stop, F.expr("INTERVAL 1 DAY"))

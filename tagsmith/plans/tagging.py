@@ -27,6 +27,7 @@ from tagsmith.operators.rules import rule_check as check_rules
 from tagsmith.operators.rules import rule_terms as expand_rules
 from tagsmith.operators.rules import TERM_COLUMNS, TERM_SCHEMA, terms_of_tag
 from tagsmith.operators.scoring import (
+    exact_sum_where,
     restrict_to_cohort,
     score_accounts,
     sum_scores,
@@ -258,6 +259,36 @@ def tag_daily_changes(spark: SparkSession, base_dir: str, tag_id: int = 1001) ->
         F.coalesce("_now", "_prev").alias("weight"))
 
 
+def tag_score_drift(spark: SparkSession, base_dir: str, tag_id: int = 1001) -> DataFrame:
+    """Each account's score in the rule's window against the window of the same length just before it.
+
+    Both windows' per-(term, day) weights go into one table (the days do not
+    overlap, so an activity matches at most one window per term), the logs
+    are read once over both windows, and one aggregation sums each window
+    with exact decimals.  Every event counts, base weight added.  Columns:
+    account_id, weight (null when inactive in the window), previous_weight
+    (likewise), change (weight minus previous weight, missing as 0), all
+    rounded to 6 places.
+    """
+    inputs = TagInputs(spark, base_dir, tag_id)
+    length = _dt.timedelta(days=(inputs.end - inputs.begin).days + 1)
+    previous_rows = [{**r, "begin_day": r["begin_day"] - length, "end_day": r["end_day"] - length}
+                     for r in inputs.terms_rows]
+    previous = spark.createDataFrame([tuple(r[c] for c in TERM_COLUMNS) for r in previous_rows], TERM_SCHEMA)
+    weights = (term_day_weights(inputs.terms).withColumn("_current", F.lit(True))
+               .unionByName(term_day_weights(previous).withColumn("_current", F.lit(False))))
+    names = sorted({r["table_name"] for r in inputs.terms_rows})
+    activity = activity_union({n: inputs.tables[n] for n in names}, inputs.begin - length, inputs.end)
+    known = term_day_count(inputs.terms_rows) * 2
+    weighted = weighted_activity(activity, weights, term_day_rows=known)
+    current = F.round(exact_sum_where(F.col("_current")), 6)
+    before = F.round(exact_sum_where(~F.col("_current")), 6)
+    sums = weighted.groupBy("account_id").agg(current.alias("_w"), before.alias("_p"))
+    return sums.select(
+        "account_id", F.col("_w").cast("double").alias("weight"), F.col("_p").cast("double").alias("previous_weight"),
+        (F.coalesce("_w", F.lit(0)) - F.coalesce("_p", F.lit(0))).cast("double").alias("change"))
+
+
 def _window_days(begin: _dt.date, end: _dt.date) -> list[_dt.date]:
     return [begin + _dt.timedelta(days=i) for i in range((end - begin).days + 1)]
 
@@ -455,3 +486,27 @@ FROM h t FULL OUTER JOIN h p ON t.as_of = CAST(p.as_of + INTERVAL 1 DAY AS DATE)
 WHERE (t.account_id IS NULL OR p.account_id IS NULL)
   AND coalesce(t.as_of, CAST(p.as_of + INTERVAL 1 DAY AS DATE)) BETWEEN DATE '2024-06-02' AND DATE '2024-06-30'
 """
+
+TAG_SCORE_DRIFT_SQL = """
+WITH terms(table_name, w, r, p) AS (
+  VALUES ('browse_log', 1.0, 0.75, 2), ('shop_log', 2.0, 0.85, 1), ('pay_log', 4.0, 0.9, 3)
+), windows(cur, b, e) AS (
+  VALUES (TRUE, DATE '2024-06-01', DATE '2024-06-30'), (FALSE, DATE '2024-05-02', DATE '2024-05-31')
+), acts AS (
+  SELECT 'browse_log' AS table_name, account_id, dt FROM browse_log
+  UNION ALL SELECT 'shop_log', account_id, dt FROM shop_log
+  UNION ALL SELECT 'pay_log', account_id, dt FROM pay_log
+), days AS (
+  SELECT table_name, account_id, CAST(try_strptime(dt, '%Y%m%d') AS DATE) AS day
+  FROM acts WHERE regexp_full_match(dt, '[0-9]{8}')
+), weighted AS (
+  SELECT cur, account_id, date_diff('day', day, e) AS age, w, r, p
+  FROM days JOIN terms USING (table_name) JOIN windows ON day BETWEEN b AND e
+), c AS (
+  SELECT cur, account_id, CASE WHEN age > 1 THEN w + w * pow(r, ceil((age - 1) / p)) ELSE w END AS v FROM weighted
+), s AS (
+  SELECT account_id, round(sum(v) FILTER (WHERE cur), 6) AS weight, round(sum(v) FILTER (WHERE NOT cur), 6) AS previous_weight
+  FROM c GROUP BY account_id
+)
+SELECT account_id, weight, previous_weight, coalesce(weight, 0) - coalesce(previous_weight, 0) AS change FROM s
+"""
