@@ -13,6 +13,7 @@ Nothing here ever deletes a path.
 from __future__ import annotations
 
 import hashlib
+import pathlib
 import uuid
 
 from pyspark import StorageLevel
@@ -73,6 +74,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def code_fingerprint() -> str:
+    """Short hash of this package's source: changes whenever its code does."""
+    root = pathlib.Path(__file__).resolve().parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode("utf-8"))
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def stable_run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder that is the same for the same job and inputs.
 
