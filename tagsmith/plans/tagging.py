@@ -329,7 +329,7 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return stored.select(F.col("tag_id").cast("int"), "account_id", "weight", F.col("position").cast("int"))
 
 
-# Reference SQL (DuckDB, tables registered as views by name) for rule 1001.
+# Expected-result SQL (DuckDB, tables registered as views by name) for rule 1001.
 RULE_1001_SCORES_SQL = """
 WITH terms(position, table_name, w, r, p) AS (
   VALUES (1, 'browse_log', 1.0, 0.75, 2), (2, 'shop_log', 2.0, 0.85, 1), (3, 'pay_log', 4.0, 0.9, 3)
