@@ -108,14 +108,17 @@ def select_per_tag(scores: DataFrame, selectors: DataFrame, num_partitions: int
 
     ``scores``: tag_id, account_id, weight.  ``selectors``: tag_id, kind, arg
     (one row per tag; ``kind`` already normalised, ``parcent`` as
-    ``percent``).  Tags keeping a fixed N of at most ``GROUP_LIMIT_MAX`` use a
-    per-tag row number whose limit Spark applies inside each task before the
-    shuffle; percentage and larger selections go through one distributed
-    numbered sort (``select_per_tag_sorted``).
+    ``percent``).  Tags keeping a fixed N of at most ``GROUP_LIMIT_MAX`` (and
+    within the single-task merge bound) use a per-tag row number whose limit
+    Spark applies inside each task before the shuffle; percentage and larger
+    selections go through one distributed numbered sort
+    (``select_per_tag_sorted``).
     """
     # One row per tag: the selectors are control data.
     rows = selectors.select("tag_id", "kind", "arg").collect()
-    small = [r for r in rows if r["kind"] in ("top", "max", "min") and r["arg"] <= GROUP_LIMIT_MAX]
+    # The task finishing a tag receives up to N rows from every partition.
+    most = min(GROUP_LIMIT_MAX, local_topk_limit(scores.sparkSession))
+    small = [r for r in rows if r["kind"] in ("top", "max", "min") and r["arg"] <= most]
     large = [r for r in rows if r not in small]
     parts = []
     if small:
