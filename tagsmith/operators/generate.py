@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagsmith.operators.sizing import broadcast_if_small
@@ -99,6 +99,12 @@ def generate_like(spark: SparkSession, source: DataFrame, columns: Sequence[str]
     return rows.select(F.col(id_col).cast("long").alias(id_col), *columns)
 
 
+def csv_field(text: Column) -> Column:
+    """A value as one comma-separated field: quoted, with quotes doubled, when it holds a comma, quote or line break."""
+    needs = text.rlike('[,"\r\n]')
+    return F.when(needs, F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))).otherwise(text)
+
+
 def generate_wide_lines(spark: SparkSession, sources: Sequence[tuple[DataFrame, str]], start: int, end: int,
                         groups: int, seed: int, num_partitions: int | None = None) -> DataFrame:
     """Very wide repeatable rows as delimited text: ``(id, line)`` for ids ``start..end-1``.
@@ -122,7 +128,8 @@ def generate_wide_lines(spark: SparkSession, sources: Sequence[tuple[DataFrame,
     fields = [column for _, column in sources]
     for f in fields:
         cells = _draw(cells, table, totals, f, seed, ["grp", "id"], "string")
-    parts = cells.select("id", F.struct("grp", F.concat_ws(",", F.col("id").cast("string"), *fields).alias("text"))
+    texts = [csv_field(F.col(f)) for f in fields]
+    parts = cells.select("id", F.struct("grp", F.concat_ws(",", F.col("id").cast("string"), *texts).alias("text"))
                          .alias("part"))
     return parts.groupBy("id").agg(F.array_join(F.transform(F.array_sort(F.collect_list("part")),
                                                             lambda p: p["text"]), ",").alias("line"))

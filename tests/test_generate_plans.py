@@ -89,3 +89,16 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(big["spark.sql.shuffle.partitions"]) == 100_000
     assert big["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_csv_fields_are_quoted_when_needed(spark):
+    import csv
+    import io
+
+    from tagsmith.operators.generate import csv_field
+
+    # Made-up values for the test, chosen to need quoting.
+    values = ["plain", "a,b", 'say "hi"', "two\nlines", ""]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    line = ",".join(r[0] for r in df.select(csv_field(F.col("v"))).collect())
+    assert next(csv.reader(io.StringIO(line))) == values
