@@ -142,3 +142,12 @@ def test_tag_all_rules_matches_single_tag_runs_and_reruns(spark, sf_small, scrat
     assert before == sorted(again.collect())
     rejected = spark.read.parquet(f"{out}/rejected").collect()
     assert {r["tag_id"] for r in rejected} == {1007, 1008, 1009, 1010, 1012, 1015}
+
+
+@pytest.mark.parametrize("tag_id", [2, 4])
+def test_daily_history_with_percent_and_min_selectors(spark, fixture_dir, tag_id):
+    history = tagging.tag_daily_history(spark, fixture_dir, tag_id)
+    last = history.where(F.col("as_of") == F.lit("2022-06-13").cast("date")).select("account_id", "weight", "position")
+    assert sorted(last.collect()) == sorted(tagging.tag_accounts(spark, fixture_dir, tag_id).collect())
+    days = {r["as_of"] for r in history.select("as_of").distinct().collect()}
+    assert len(days) <= 32
