@@ -317,7 +317,9 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
                      F.sum(F.greatest(F.datediff("end_day", "begin_day") + 1, F.lit(0))).alias("n")).first()
     schema = "tag_id int, account_id string, weight double, position int"
     if span["b"] is None:
-        return spark.createDataFrame([], schema)
+        # No rule can run: the current membership becomes empty.
+        return write_version(spark.createDataFrame([], schema), f"{out}/membership", ("tag_id",)).select(
+            "tag_id", "account_id", "weight", "position")
     activity = activity_union({n: tables[n] for n in sorted(span["t"])}, span["b"], span["e"])
     # Scores feed several selection passes; materialise them once instead of
     # re-reading every log per pass.

@@ -21,7 +21,8 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     The write never replaces anything: it fails if ``path`` exists.  A
     partitioned write is clustered by its partition columns with the
     ``rebalance`` hint, so adaptive execution sizes the writers: few files per
-    partition value, and a large value split over several tasks.
+    partition value, and a large value split over several tasks.  The table
+    is read back with the written schema, so an empty result reads as empty.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
@@ -29,34 +30,36 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    if not partition_by:
-        return df.sparkSession.read.schema(df.schema).parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
-
-
-def version_path(root: str) -> str:
-    """A new version folder under ``root``; names sort in creation order."""
-    return f"{root}/version=v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Add ``df`` as the newest version of the table at ``root`` and return it read back.
 
-    A table that each run replaces is kept as versions: readers take the
-    newest (``read_latest``), earlier versions stay as history, and nothing
-    is ever overwritten or deleted.
+    A table that each run replaces is kept as versions under ``<root>/data``;
+    once a version's data is written, one row naming it is appended to the
+    manifest ``<root>/versions``.  Readers take the newest manifest entry
+    (``read_latest``), so a half-written version is never current, an empty
+    version is current like any other, earlier versions stay as history, and
+    nothing is ever overwritten or deleted.
     """
-    return write_snapshot(df, version_path(root), partition_by)
+    version = f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    path = f"{root}/data/version={version}"
+    written = write_snapshot(df, path, partition_by)
+    entry = df.sparkSession.createDataFrame([(version, path)], "version string, path string")
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/versions")
+    return written
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of the table at ``root``.
+def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """The newest version of the table at ``root`` (see ``write_version``).
 
-    The newest version is found from the folder names alone (a metadata-only
-    aggregate over the partition column), then only that folder is read.
+    The manifest holds one row per version, so finding the newest is a small
+    read; pass the table's ``schema`` to read an empty version.
     """
-    newest = spark.read.parquet(root).agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{root}/version={newest}")
+    newest = spark.read.parquet(f"{root}/versions").orderBy(F.col("version").desc()).first()
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(newest["path"])
 
 
 def write_to_store(df: DataFrame, fmt: str, options: Mapping[str, str] | None = None,

@@ -40,7 +40,9 @@ def test_snapshots_never_replace_and_versions_keep_history(spark, scratch):
     write_version(spark.range(2), root)
     write_version(spark.range(7), root)
     assert read_latest(spark, root).count() == 7
-    assert spark.read.parquet(root).select("version").distinct().count() == 2
+    write_version(spark.range(0), root)
+    assert read_latest(spark, root, "id long").count() == 0
+    assert spark.read.parquet(f"{root}/versions").count() == 3
 
 
 def test_jobs_read_catalog_tables_when_no_folder_is_given(spark, sf_small):

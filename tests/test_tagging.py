@@ -140,7 +140,9 @@ def test_tag_all_rules_matches_single_tag_runs_and_reruns(spark, sf_small, scrat
     before = sorted(first.collect())
     again = tagging.tag_all_rules(spark, sf_small, out_dir=out)
     assert before == sorted(again.collect())
-    rejected = spark.read.parquet(f"{out}/rejected").collect()
+    from tagsmith.sinks.files import read_latest
+
+    rejected = read_latest(spark, f"{out}/rejected").collect()
     assert {r["tag_id"] for r in rejected} == {1007, 1008, 1009, 1010, 1012, 1015}
 
 
@@ -151,3 +153,17 @@ def test_daily_history_with_percent_and_min_selectors(spark, fixture_dir, tag_id
     assert sorted(last.collect()) == sorted(tagging.tag_accounts(spark, fixture_dir, tag_id).collect())
     days = {r["as_of"] for r in history.select("as_of").distinct().collect()}
     assert len(days) <= 32
+
+
+def test_membership_of_a_tag_that_now_selects_nobody_is_replaced(spark, scratch):
+    from tagsmith.sinks.files import read_latest
+
+    out = f"{scratch}/membership_replace"
+    active = write_tables(spark, {"tag_rules": [rule(1, FIXTURE_RULE, "top,3", "20220513", "20220613")],
+                                  **fixture_activity()})
+    quiet = write_tables(spark, {"tag_rules": [rule(1, FIXTURE_RULE, "top,3", "20230513", "20230613")],
+                                 **fixture_activity()})
+    assert tagging.tag_all_rules(spark, active, out_dir=out).count() == 3
+    assert tagging.tag_all_rules(spark, quiet, out_dir=out).count() == 0
+    schema = "account_id string, weight double, position int, tag_id int"
+    assert read_latest(spark, f"{out}/membership", schema).count() == 0
