@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagsmith.llm.common import read_table, written
-from tagsmith.llm.tokenizing import TextEncoder, slices, tokenizer_json
+from tagsmith.llm.tokenizing import slices, text_encoder, tokenizer_json
 
 _RANGE = 1024
 
@@ -24,7 +24,7 @@ def token_lengths(docs: DataFrame, definition: str) -> DataFrame:
     """(n_tokens) of every row of ``docs``; a null or empty text has 0."""
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition)
+        encoder = text_encoder(definition)
         for batch in batches:
             for _, part in slices(batch.column("text").to_pylist()):
                 yield pa.RecordBatch.from_pydict({"n_tokens": pa.array([len(x) for x in encoder.encode(part)],

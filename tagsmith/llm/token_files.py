@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagsmith.llm.common import read_table
-from tagsmith.llm.tokenizing import TextEncoder, slices, tokenizer_json
+from tagsmith.llm.tokenizing import slices, text_encoder, tokenizer_json
 from tagsmith.session import new_run_dir
 
 BLOCK = 256
@@ -127,7 +127,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(definition), np.array([end_id], "<u4")
+        encoder, end = text_encoder(definition), np.array([end_id], "<u4")
         doc_ids: list[int | None] = []
         ids: list[np.ndarray] = []
         shard = first = held = 0

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -73,6 +75,14 @@ class TextEncoder:
                 for first, part in zip(self._ids([p[0] for p in parts]), parts)]
 
 
+def text_encoder(definition: str) -> TextEncoder:
+    """This process's encoder for a tokenizer, so that a worker's next task still knows the words of its last."""
+    held = sys.modules.setdefault("tagsmith_text_encoders", types.ModuleType("tagsmith_text_encoders")).__dict__
+    if held.get("definition") != definition:
+        held.update(definition=definition, encoder=TextEncoder(definition))
+    return held["encoder"]
+
+
 def slices(texts: Sequence[str | None], max_chars: int = 4_000_000) -> Iterable[tuple[int, list[str]]]:
     """Runs of ``texts`` of about ``max_chars`` characters, each with its first position; nulls become empty."""
     start, chunk, chars = 0, [], 0

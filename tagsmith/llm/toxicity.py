@@ -71,8 +71,8 @@ def text_features(stems: list[str]) -> Callable[[Column], Column]:
         for word in SECOND_PERSON:
             finder.add_word(f" {word} ", 0)
         finder.make_automaton()
-        odd = re.compile(r"[^\W\d_]+[0-9$@!*]+[^\W\d_]+|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
-        capital = re.compile(r"\b[^\W\d_a-zß-öø-ÿ]{2,}\b")
+        odd = re.compile(r"[^\W\d_][0-9$@!*]+[^\W\d_]|([^\W\d_])\1\1")
+        capital = re.compile(r"[A-ZÀ-ÖØ-Þ]{2,}")
 
         def describe(text: str | None) -> list[float]:
             text = text or ""
@@ -86,7 +86,8 @@ def text_features(stems: list[str]) -> Callable[[Column], Column]:
                 else:
                     near += at - last_hit < NEAR
                     last_you = at
-            strange = [m.group(0) for m in odd.finditer(text)]
+            strange = [re.split(r"\s", text[max(0, m.start() - NEAR):m.start()])[-1] + re.split(r"\s", text[m.start():m.end() + NEAR])[0]
+                       for m in odd.finditer(text)]
             plain = " " + " ".join(re.sub(r"(.)\1\1+", r"\1", w.lower().translate(leet)) for w in strange) + " "
             disguised = sum(toxic for _, toxic in finder.iter(plain)) if strange else 0
             return [min(hits, 20.0), hits / words, min(near, 20.0), near / words, min(disguised, 20.0), len(strange) / words,
