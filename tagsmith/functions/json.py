@@ -17,12 +17,17 @@ INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is a JSON object, else null.
+    """VARIANT of ``text`` when the whole of it is one JSON object, else null.
 
-    Valid JSON whose first non-blank character is ``{`` is an object, so a
-    prefix test replaces inspecting the parsed document's type.
+    The parser stops after the first value, whatever follows.  So the text is
+    parsed as the first item of an array whose second is a hash of the text;
+    only if the text is a single value does the hash come second.  An object
+    that repeats a field name is not valid.
     """
-    return F.when(text.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(text))
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
+    return F.when(text.rlike(r"^[ \t\n\r]*\{") & whole, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
 def _field(v: Column, name: str) -> Column:
@@ -50,9 +55,11 @@ def integer_field(v: Column, name: str, type_name: str = "int") -> Column:
 
 
 def number_text_field(v: Column, name: str) -> Column:
-    """A JSON integer or decimal number as its decimal text; strings as written."""
+    """A JSON integer or decimal number as its decimal text, also when written with an exponent; strings as written."""
     t = field_type(v, name)
-    return F.when(t.isNotNull() & (t != "NULL"), F.try_variant_get(v, f"$.{name}", "string"))
+    plain = F.regexp_replace(F.try_variant_get(v, f"$.{name}", "decimal(38,10)").cast("string"), r"\.?0+$", "")
+    return (F.when(t.isin("DOUBLE", "FLOAT"), plain)
+            .when(t.isNotNull() & (t != "NULL"), F.try_variant_get(v, f"$.{name}", "string")))
 
 
 def string_array_field(v: Column, name: str) -> Column:

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagsmith.functions.dates import day_text_in_range, parse_day
 
@@ -36,6 +37,30 @@ def activity_in_window(log: DataFrame, table_name: str, begin: _dt.date, end: _d
     )
 
 
+def log_in_window(log: DataFrame, table_name: str, begin: _dt.date, end: _dt.date, account_column: str = "account_id",
+                  day_column: str = "dt") -> DataFrame:
+    """As ``activity_in_window``, for a log whose days are text, integers, dates or timestamps.
+
+    Each type is compared in its own terms first, so the scan can skip row
+    groups and partitions.
+    """
+    stored, kind = F.col(day_column), log.schema[day_column].dataType
+    if isinstance(kind, T.StringType):
+        day, near = parse_day(stored), day_text_in_range(stored, _day_text(begin), _day_text(end))
+    elif isinstance(kind, T.IntegralType):
+        day, near = parse_day(stored.cast("string")), stored.between(int(_day_text(begin)), int(_day_text(end)))
+    elif isinstance(kind, T.DateType):
+        day, near = stored, stored.between(F.lit(begin), F.lit(end))
+    elif isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        after = F.lit(end + _dt.timedelta(days=1)).cast(kind)
+        day, near = F.to_date(stored), (stored >= F.lit(begin).cast(kind)) & (stored < after)
+    else:
+        raise ValueError(f"{table_name}.{day_column}: days cannot be read from {kind.simpleString()}")
+    return (log.where(near).select(F.lit(table_name).alias("table_name"), F.col(account_column).alias("account_id"),
+                                   day.alias("day"))
+            .where(F.col("day").between(F.lit(begin), F.lit(end))))
+
+
 def activity_union(logs: Mapping[str, DataFrame], begin: _dt.date, end: _dt.date,
                    extra: Iterable[str] = ()) -> DataFrame:
     """``UNION ALL`` of several logs restricted to one window, tagged by table name."""

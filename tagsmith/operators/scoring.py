@@ -91,8 +91,15 @@ def weighted_activity(activity: DataFrame, term_days: DataFrame, distinct_days:
 
 
 def sum_scores(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum contributions per ``keys`` + account_id, rounded to 6 decimals, as ``weight``."""
-    return weighted.groupBy(*keys, "account_id").agg(F.round(exact_sum("contrib"), 6).cast("double").alias("weight"))
+    """Sum contributions per ``keys`` + account_id, rounded to 6 decimals, as ``weight``.
+
+    Sums too large for the exact type (a rule whose ratio grows fast) are
+    taken in doubles, so such a rule does not end the run of all others.
+    """
+    exact = F.try_sum(F.col("contrib").try_cast(EXACT_SUM_TYPE))
+    fits = F.bool_and(F.col("contrib").try_cast(EXACT_SUM_TYPE).isNotNull()) & exact.isNotNull()
+    weight = F.when(fits, F.round(exact, 6).cast("double")).otherwise(F.round(F.sum("contrib"), 6))
+    return weighted.groupBy(*keys, "account_id").agg(weight.alias("weight"))
 
 
 def score_accounts(activity: DataFrame, term_days: DataFrame, keys: Sequence[str] = ("tag_id",),
@@ -101,12 +108,11 @@ def score_accounts(activity: DataFrame, term_days: DataFrame, keys: Sequence[str
     return sum_scores(weighted_activity(activity, term_days, distinct_days, term_day_rows), keys)
 
 
-def restrict_to_cohort(scores: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Keep scores of accounts in ``cohort`` (distinct ``account_id`` rows).
+def restrict_to_cohort(activity: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Activity of the accounts in ``cohort`` (distinct ``account_id`` rows).
 
-    Written as an inner join *after* aggregation on purpose: the scores are
-    already hash-partitioned by account, so the join shuffles only the cohort
-    (or broadcasts it when adaptive execution finds it small), and the
-    activity was reduced by partial aggregation before any shuffle.
+    Applied before days are deduplicated and scores summed, so that only the
+    cohort's activity is shuffled.  The cohort is broadcast once its size is
+    checked.
     """
-    return scores.join(cohort.select("account_id"), "account_id")
+    return activity.join(broadcast_if_small(cohort.select("account_id")), "account_id", "left_semi")

@@ -175,9 +175,10 @@ def generate_profiles(spark: SparkSession, base_dir: str, n: int = 1_000_000, se
     partitioning.
     """
     source = read_table(spark, base_dir, "account_profiles")
-    rows = generate_like(spark, source, GENERATED_ATTRIBUTES, n, seed)
+    out = out_dir or new_run_dir(spark, "generate_profiles")
+    rows = write_snapshot(generate_like(spark, source, GENERATED_ATTRIBUTES, n, seed), f"{out}/profiles")
     docs = rows_to_documents(rows, "account_id", ["account_id", *GENERATED_ATTRIBUTES])
-    write_snapshot(docs, f"{out_dir or new_run_dir(spark, 'generate_profiles')}/index")
+    write_snapshot(docs, f"{out}/index")
     return rows
 
 

@@ -8,19 +8,21 @@ limits the days that count, and its selector picks the accounts.
 The scoring plan (see ``tagsmith.operators.scoring``): the window reaches the
 Parquet scan as a text range on ``dt``; activity joins a broadcast table of
 per-(term, day) weights; partial aggregation per account runs before the one
-shuffle; cohort restriction joins the aggregated scores; selection is a
+shuffle; a cohort cuts the activity before that; selection is a
 per-partition top-k, or a distributed numbered sort for large selections.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagsmith.operators.activity import active_days as distinct_active_days
-from tagsmith.operators.activity import activity_in_window, activity_union
+from tagsmith.operators.activity import activity_in_window, activity_union, log_in_window
 from tagsmith.operators.cohorts import city_age_predicate, cohort_ids
 from tagsmith.operators.documents import scan_profile_documents
 from tagsmith.operators.rules import rule_check as check_rules
@@ -89,12 +91,13 @@ def tag_scores(spark: SparkSession, base_dir: str | None, tag_id: int = 1001, di
     table is read from the session catalog by name.
     """
     inputs = TagInputs(spark, base_dir, tag_id, rules)
-    scores = score_accounts(inputs.activity, term_day_weights(inputs.terms, add_base), keys=(),
-                            distinct_days=distinct_days, term_day_rows=term_day_count(inputs.terms_rows))
+    activity = inputs.activity
     if cohort == "table":
-        scores = restrict_to_cohort(scores, _table_cohort(inputs.tables))
+        activity = restrict_to_cohort(activity, _table_cohort(inputs.tables))
     elif cohort == "document":
-        scores = restrict_to_cohort(scores, _document_cohort(inputs.tables))
+        activity = restrict_to_cohort(activity, _document_cohort(inputs.tables))
+    scores = score_accounts(activity, term_day_weights(inputs.terms, add_base), keys=(),
+                            distinct_days=distinct_days, term_day_rows=term_day_count(inputs.terms_rows))
     return scores, inputs
 
 
@@ -331,6 +334,72 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return stored.select(F.col("tag_id").cast("int"), "account_id", "weight", F.col("position").cast("int"))
 
 
+def tag_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts shared by each pair of tags in the stored membership: (tag_a, tag_b, shared, members_a, members_b).
+
+    Accounts with the same set of tags are counted together first, so pairs
+    are formed once for each set that occurs, not for each account.
+    """
+    members = tag_all_rules(spark, base_dir).select("tag_id", "account_id").distinct()
+    sizes = members.groupBy("tag_id").agg(F.count(F.lit(1)).alias("members"))
+    sets = (members.groupBy("account_id").agg(F.sort_array(F.collect_list("tag_id")).alias("tags"))
+            .groupBy("tags").agg(F.count(F.lit(1)).alias("accounts")))
+    pairs = (sets.select("accounts", "tags", F.explode("tags").alias("tag_a"))
+             .select("accounts", "tag_a", F.explode(F.filter("tags", lambda t: t > F.col("tag_a"))).alias("tag_b"))
+             .groupBy("tag_a", "tag_b").agg(F.sum("accounts").alias("shared")))
+    return (pairs.join(sizes.select(F.col("tag_id").alias("tag_a"), F.col("members").alias("members_a")), "tag_a")
+            .join(sizes.select(F.col("tag_id").alias("tag_b"), F.col("members").alias("members_b")), "tag_b")
+            .select("tag_a", "tag_b", "shared", "members_a", "members_b"))
+
+
+@dataclass(frozen=True)
+class ActivityLog:
+    """An activity table with the names of its account and day columns; days may be text, integers, dates or timestamps."""
+
+    table: str
+    account_column: str = "account_id"
+    day_column: str = "dt"
+
+
+@dataclass(frozen=True)
+class Term:
+    """What one activity of a log counts: its weight, and how it decays every ``period`` days."""
+
+    log: str
+    weight: float
+    ratio: float
+    period: int
+
+
+TRADING_LOGS = (ActivityLog("trade_log", day_column="trade_day"), ActivityLog("browse_log"), ActivityLog("pay_log"))
+TRADING_TERMS = (Term("trade_log", 3.0, 0.8, 5), Term("browse_log", 1.0, 0.75, 2), Term("pay_log", 4.0, 0.9, 3))
+
+
+def tag_any_logs(spark: SparkSession, base_dir: str, terms: Sequence[Term] = TRADING_TERMS,
+                 logs: Sequence[ActivityLog] = TRADING_LOGS, begin: str = "20240601", end: str = "20240630",
+                 kind: str = "top", arg: int = 100) -> DataFrame:
+    """Select accounts under a rule over any logs: (account_id, weight, position).
+
+    Every row in the window counts, repeated ones too.  Fails if a term names a
+    log that is not among ``logs``.
+    """
+    known = {log.table: log for log in logs}
+    unknown = sorted({t.log for t in terms} - known.keys())
+    if unknown:
+        raise ValueError(f"unknown activity logs: {', '.join(unknown)}")
+    first, last = (_dt.datetime.strptime(x, "%Y%m%d").date() for x in (begin, end))
+    rows = [(0, i, t.log, t.log, float(t.weight), float(t.ratio), t.period, kind, arg, first, last)
+            for i, t in enumerate(terms, 1)]
+    activity = None
+    for name in sorted({t.log for t in terms}):
+        part = log_in_window(read_table(spark, base_dir, name), name, first, last, known[name].account_column,
+                             known[name].day_column)
+        activity = part if activity is None else activity.unionByName(part)
+    scores = score_accounts(activity, term_day_weights(spark.createDataFrame(rows, TERM_SCHEMA)), keys=(),
+                            term_day_rows=len(rows) * max(0, (last - first).days + 1))
+    return select_by_selector(scores, kind, arg).select("account_id", "weight", F.col("position").cast("int"))
+
+
 # Expected-result SQL (DuckDB, tables registered as views by name) for rule 1001.
 RULE_1001_SCORES_SQL = """
 WITH terms(position, table_name, w, r, p) AS (
@@ -512,3 +581,21 @@ WITH terms(table_name, w, r, p) AS (
 )
 SELECT account_id, weight, previous_weight, coalesce(weight, 0) - coalesce(previous_weight, 0) AS change FROM s
 """
+
+TAG_ANY_LOGS_SQL = """
+WITH activity AS (
+  SELECT account_id, trade_day AS day, 3.0::DOUBLE AS w, 0.8::DOUBLE AS r, 5 AS p FROM trade_log
+  UNION ALL
+  SELECT account_id, CASE WHEN regexp_full_match(dt, '[0-9]{8}') THEN try_strptime(dt, '%Y%m%d')::DATE END, 1.0, 0.75, 2 FROM browse_log
+  UNION ALL
+  SELECT account_id, CASE WHEN regexp_full_match(dt, '[0-9]{8}') THEN try_strptime(dt, '%Y%m%d')::DATE END, 4.0, 0.9, 3 FROM pay_log
+), aged AS (
+  SELECT *, date_diff('day', day, DATE '2024-06-30') AS age FROM activity
+  WHERE day BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'
+), scores AS (
+  SELECT account_id, round(sum(CASE WHEN age > 1 THEN w + w * pow(r, ceil((age - 1) / p)) ELSE w END), 6) AS weight
+  FROM aged GROUP BY account_id
+)
+SELECT account_id, weight, row_number() OVER (ORDER BY weight DESC, account_id) AS position
+FROM scores QUALIFY position <= 100
+"""

@@ -13,7 +13,6 @@ Nothing here ever deletes a path.
 from __future__ import annotations
 
 import hashlib
-import pathlib
 import uuid
 
 from pyspark import StorageLevel
@@ -23,11 +22,17 @@ WORK_SUBDIR = "tagsmith_work"
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder under which jobs write their outputs."""
+    """Shared folder under which jobs write their outputs.
+
+    On a cluster, a warehouse on the driver's own disk is refused: executors
+    would each write to their own.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/") + "/" + WORK_SUBDIR
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return warehouse.rstrip("/") + "/" + WORK_SUBDIR
 
 
@@ -74,16 +79,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def code_fingerprint() -> str:
-    """Short hash of this package's source: changes whenever its code does."""
-    root = pathlib.Path(__file__).resolve().parent
-    digest = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
-        digest.update(path.relative_to(root).as_posix().encode("utf-8"))
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
 def stable_run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder that is the same for the same job and inputs.
 

@@ -15,9 +15,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tagsmith.plans.ingest import CLEAN_COLUMNS, CLEAN_SCHEMA, clean_and_quarantine
-from tagsmith.session import code_fingerprint, stable_run_dir
+from tagsmith.session import stable_run_dir
 from tagsmith.sources.tables import ACTIVITY_TABLES
-from tagsmith.streaming.sources import default_sources, stream_tables
+from tagsmith.streaming.sources import STATE_VERSION, default_sources, stream_tables
 
 
 def start_activity_ingest(spark: SparkSession, sources: Mapping[str, tuple[str, str | None]], out: str,
@@ -44,11 +44,9 @@ def stream_activity_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
 
     Re-running over the same sources resumes from the checkpoint: files
     already ingested are not read again.  Without ``out_dir`` the checkpoint
-    folder is keyed by the inputs and the library's code, so a new version of
-    the code starts a fresh checkpoint; pass a fixed ``out_dir`` to keep one
-    across upgrades.
+    folder is keyed by the inputs and the version of the stream's state.
     """
-    out = out_dir or stable_run_dir(spark, "stream_activity_ingest", base_dir, code_fingerprint())
+    out = out_dir or stable_run_dir(spark, "stream_activity_ingest", base_dir, STATE_VERSION)
     srcs = sources or default_sources(base_dir, list(ACTIVITY_TABLES))
     for q in start_activity_ingest(spark, srcs, out):
         q.awaitTermination()

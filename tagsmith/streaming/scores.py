@@ -20,9 +20,9 @@ from tagsmith.operators.activity import activity_in_window
 from tagsmith.operators.rules import TERM_COLUMNS, TERM_SCHEMA, terms_of_tag
 from tagsmith.operators.scoring import EXACT_SUM_TYPE, exact_sum, term_day_count, term_day_weights
 from tagsmith.operators.sizing import broadcast_if_small
-from tagsmith.session import code_fingerprint, stable_run_dir
+from tagsmith.session import stable_run_dir
 from tagsmith.sources.tables import read_table
-from tagsmith.streaming.sources import default_sources, stream_tables
+from tagsmith.streaming.sources import STATE_VERSION, default_sources, stream_tables
 
 UPDATES_SCHEMA = f"account_id string, total {EXACT_SUM_TYPE}, batch_id long, attempt string"
 
@@ -68,7 +68,7 @@ def current_scores(spark: SparkSession, out: str) -> DataFrame:
 def stream_tag_scores(spark: SparkSession, base_dir: str, tag_id: int = 1001, out_dir: str | None = None,
                       sources: Mapping[str, tuple[str, str | None]] | None = None) -> DataFrame:
     """Bring the tag's running scores up to date with the streams and return them."""
-    out = out_dir or stable_run_dir(spark, "stream_tag_scores", base_dir, str(tag_id), code_fingerprint())
+    out = out_dir or stable_run_dir(spark, "stream_tag_scores", base_dir, str(tag_id), STATE_VERSION)
     rules = read_table(spark, base_dir, "tag_rules")
     srcs = sources or default_sources(base_dir, ["browse_log", "shop_log", "pay_log"])
     start_tag_scores(spark, rules, tag_id, srcs, out).awaitTermination()
