@@ -24,7 +24,7 @@ SHARE = 1.5
 MAX_REPEATS = 2
 OUTPUT_SHARDS = 16
 BLOCKS_PER_SHARD = 64
-_CELL_ROWS = 20_000
+_CELL_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
@@ -81,7 +81,7 @@ def mix_sources(docs: DataFrame, key: list[str], n_shards: int = OUTPUT_SHARDS,
     without words follow the others of their source.  Nulls are a source of
     their own; an empty table stays empty.
 
-    A source of any size is ordered in cells of about 20,000 rows, and sums
+    A source of any size is ordered in cells of about 2,000 rows, and sums
     are carried from cell to cell.
     """
     targets = written(source_targets(docs.groupBy("source").agg(
