@@ -21,6 +21,7 @@ from tagsmith.llm.mixing import mix_sources, word_count
 from tagsmith.llm.near_duplicates import group_near_duplicates
 from tagsmith.llm.token_files import encode_corpus
 from tagsmith.llm.toxicity import THRESHOLD, corpus_model
+from tagsmith.operators.sizing import broadcast_if_small
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, and one row of each repeated document."""
     groups = written(group_near_duplicates(docs).select("doc_id", "kept"), "near_duplicate_groups")
-    kept = docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = broadcast_if_small(groups.where("NOT kept").select("doc_id").distinct())
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.where("doc_id IS NULL").union(
         kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]))
@@ -41,7 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of ``benchmark``."""
     found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(written(found.select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    contaminated = broadcast_if_small(written(found.select("doc_id").distinct(), "contaminated"))
+    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tagsmith.llm.common import read_table, written
 from tagsmith.llm.components import connected_components
 from tagsmith.llm.shingles import Shingler, mix
+from tagsmith.operators.sizing import broadcast_if_small
 
 COORDINATES = 64
 POSTED = 12
@@ -226,7 +227,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
         sets.select("node", "doc_id", "n_shingles"), "node"), "candidates")
 
     groups = candidates.groupBy("candidate").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("parts"))
-    texts = docs.join(candidates.join(groups, "candidate"), "doc_id")
+    # Ids alone, once their number is checked, keep all other texts out of the shuffle.
+    near = docs.join(broadcast_if_small(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
+    texts = near.join(candidates.join(groups, "candidate"), "doc_id")
     confirmed = (_in_parts(texts, "candidate", "parts").select("candidate", "meeting", "node", "text")
                  .mapInArrow(_confirm_groups(words), "a long, b long"))
     components = written(connected_components(confirmed), "components")
