@@ -3,7 +3,8 @@
 The vocabulary's split pattern always starts a new piece at a space that is
 followed by a visible character, whatever stands before it.  A text can so be
 cut there, each part encoded by itself, and the ids joined.  Most parts of a
-text have occurred before; only new ones go through the tokenizer.
+text have occurred before; only new ones go through the tokenizer.  Cutting,
+finding repeated parts and joining their ids are array operations.
 """
 
 from __future__ import annotations
@@ -15,10 +16,30 @@ import types
 from collections.abc import Iterable, Sequence
 
 import numpy as np
+import pyarrow as pa
 
-_AT_WORDS = re.compile(r" (?=\S)").split
-_BLANK = re.compile(r"\s")
+_WORD = re.compile(r" \S+").fullmatch
 _JOINED = 500
+_BLANKS = [c for c in map(chr, range(0x3001)) if c.isspace()]
+_BLANK_BYTES = np.isin(np.arange(256), [ord(c) for c in _BLANKS if c < "\x80"])
+# Lead bytes of longer blanks, and all of these blanks as numbers of two or three bytes.
+_LEADS = np.isin(np.arange(256), [c.encode()[0] for c in _BLANKS if c >= "\x80"])
+_LONG_BLANKS = [int.from_bytes(c.encode(), "big") for c in _BLANKS if c >= "\x80"]
+
+
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Positions of the spaces that a visible character of the same text follows; ``bounds`` part the texts in ``data``."""
+    space = data[:-1] == 32
+    space[bounds[(bounds > 0) & (bounds < len(data))] - 1] = False
+    at = np.flatnonzero(space)
+    at = at[~_BLANK_BYTES[data[at + 1]]]
+    rare = np.flatnonzero(_LEADS[data[at + 1]])
+    if len(rare):
+        padded = np.append(data, [0, 0]).astype("i4")
+        one, two, three = (padded[at[rare] + i] for i in (1, 2, 3))
+        pair = one << 8 | two
+        at = np.delete(at, rare[np.isin(pair, _LONG_BLANKS) | np.isin(pair << 8 | three, _LONG_BLANKS)])
+    return at
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -52,27 +73,38 @@ class TextEncoder:
     def _learn(self, words: Iterable[str]) -> None:
         plain, other = [], []
         for word in words:
-            (other if _BLANK.search(word) else plain).append(word)
+            (plain if _WORD(word) else other).append(word)
         groups = [plain[i:i + _JOINED] for i in range(0, len(plain), _JOINED)]
-        for group, ids in zip(groups, self._ids([" " + " ".join(g) for g in groups])):
+        for group, ids in zip(groups, self._ids(["".join(g) for g in groups])):
             starts = np.flatnonzero(self._starts_word[ids])
             data, ends = ids.tobytes(), [*(4 * starts[1:]).tolist(), 4 * len(ids)]
             for word, start, end in zip(group, (4 * starts).tolist(), ends, strict=True):
                 self._known[word] = data[start:end]
-        for word, ids in zip(other, self._ids([" " + w for w in other])):
+        for word, ids in zip(other, self._ids(other)):
             self._known[word] = ids.tobytes()
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
-        parts = [_AT_WORDS(text) for text in texts]
-        words: set[str] = set()
-        for part in parts:
-            words.update(part[1:])
-        if len(self._known) + len(words) > self._max_words:
+        array = pa.array(texts, pa.large_string())
+        bounds = np.frombuffer(array.buffers()[1], "i8", len(texts) + 1) if len(texts) else np.zeros(1, "i8")
+        data = np.frombuffer(array.buffers()[2], "u1", bounds[-1]) if bounds[-1] else np.zeros(0, "u1")
+        starts = np.sort(np.concatenate([_word_starts(data, bounds), bounds[:-1]]), kind="stable")
+        parts = pa.LargeStringArray.from_buffers(
+            len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)).dictionary_encode()
+        words = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in words if w not in self._known]
+        if len(self._known) + len(new) > self._max_words:
             self._known.clear()
-        self._learn(words - self._known.keys())
-        known = self._known.__getitem__
-        return [np.frombuffer(first.tobytes() + b"".join(map(known, part[1:])), dtype="<u4")
-                for first, part in zip(self._ids([p[0] for p in parts]), parts)]
+            new = words
+        self._learn(new)
+        found = [self._known[w] for w in words]
+        sizes = np.fromiter(map(len, found), "i8", len(found)) // 4
+        # The ids of all parts in a row: each part's run is copied from where its word's ids stand.
+        at = parts.indices.to_numpy()
+        ends = np.append(0, np.cumsum(sizes[at]))
+        shift = np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], sizes[at])
+        ids = np.frombuffer(b"".join(found), "<u4")[shift + np.arange(ends[-1])]
+        cuts = ends[np.searchsorted(starts, bounds)].tolist()
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 def text_encoder(definition: str) -> TextEncoder:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagsmith.llm import (decontamination, mixing, near_duplicates, personal_data, quotations, sharding, token_counts,
                           token_files, topk_search, toxicity)
-from tagsmith.llm.tokenizing import tokenizer_json
+from tagsmith.llm.tokenizing import TextEncoder, tokenizer_json
 
 DOCS = "doc_id long, text string, source string, size string, score string"
 WORDS = [f"{a}{b}" for a in ("ba", "ko", "li", "mu", "né", "pa") for b in ("ra", "ti", "vo", "zu", "ße")]
@@ -88,6 +88,21 @@ def test_token_files_hold_what_the_tokenizer_gives(docs):
     assert token_files.encode_corpus(docs.limit(0)).count() == 0
 
 
+def test_remembered_words_give_what_whole_texts_give():
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_str(tokenizer_json())
+    plain.encode_special_tokens = True
+    rng = random.Random(5)
+    signs = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u2009", "\u3000", "a", "b", "é", "„", "¿", "«", "日", "9", "'s", ".",
+             "<|endoftext|>", "Ġ"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(5_000)]
+    for max_words in (50, 1_000_000):
+        encoder = TextEncoder(tokenizer_json(), max_words)
+        for part in ([], ["", ""], texts[:2_500], texts[2_500:]):
+            assert [x.tolist() for x in encoder.encode(part)] == [x.ids for x in plain.encode_batch(part, add_special_tokens=False)]
+
+
 def test_blocks_round_trip_and_open_in_part():
     rng = np.random.default_rng(5)
     ids = [rng.integers(0, top, n, dtype="u4") for top, n in ((3, 700), (50_000, 1), (2 ** 32 - 1, 999), (1, 256))]
