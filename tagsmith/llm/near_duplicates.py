@@ -12,8 +12,12 @@
 4. The groups that result are candidates.  Inside each one, links are confirmed
    on the full shingle sets, and confirmed links give the components.
 
-Very long lists and very large groups are cut into parts, and every two parts
-meet in a task of their own: no pair is lost, and no task holds a whole list.
+Long lists and large groups are cut into parts.  One member, the same in every
+part, is compared with all others; near copies hang together by it, so a group
+of copies costs no more than its length.  Only members that it does not hold
+meet all other parts.  Long lists are posted anew before that, under two
+coordinates together, which parts unrelated texts with a common passage.  No
+pair is lost, and no task holds a whole list.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagsmith.llm.common import read_table, written
@@ -34,11 +38,16 @@ COORDINATES = 64
 POSTED = 12
 MATCHES = 33
 SIMILAR_PERCENT = 80
-LIST_MEMBERS = 20_000
+#: Most members of a part of a posting list and of a candidate group, and shingles of the latter, on average.
+LIST_MEMBERS = 5_000
+GROUP_MEMBERS = 250
 GROUP_SHINGLES = 4_000_000
 
 _SLICE_BYTES = 4_000_000
 _SIGNED = "doc_id long, n_shingles long, node long, check long, posts array<long>, signature binary"
+# A member of a divided group that the group's first one does not hold is linked with itself.
+_LINKS = "key long, a long, b long"
+Compare = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -133,15 +142,37 @@ def spanning_links(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) ->
     return links
 
 
-def _link_table(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    a, b = (np.concatenate([p[i] for p in pairs]) if pairs else np.zeros(0, "i8") for i in (0, 1))
-    return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+def _loose(n: int, links: list[tuple[int, int]]) -> np.ndarray:
+    """Which of ``n`` members the first one does not hold by ``links``, given in the order of ``spanning_links``."""
+    held = np.zeros(n, bool)
+    held[0] = True
+    for member, other in links:
+        held[other] |= held[member]
+    return np.flatnonzero(~held)
+
+
+def _link_table(table: pa.Table, pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """``pairs`` of rows of ``table`` as links."""
+    a, b = (np.concatenate([np.zeros(0, "i8"), *(p[i] for p in pairs)]) for i in (0, 1))
+    keys, nodes = table.column("key").to_numpy(), table.column("node").to_numpy()
+    return pa.RecordBatch.from_pydict({"key": pa.array(keys[a]), "a": pa.array(nodes[a]), "b": pa.array(nodes[b])})
+
+
+def _link_rows(start: int, end: int, divided: bool, similar: Callable[[int, np.ndarray], np.ndarray]
+               ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows that link the group from ``start`` to ``end``, and the loose members if it is ``divided``."""
+    links = spanning_links(end - start, similar)
+    found = np.array(links, "i8").reshape(-1, 2) + start
+    yield found[:, 0], found[:, 1]
+    if divided:
+        loose = _loose(end - start, links) + start
+        yield loose, loose
 
 
 def _match_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between members of posting lists with enough signature collisions and similar set sizes."""
     for table, starts in _by_group(batches, 2):
-        nodes, sizes = table.column("node").to_numpy(), table.column("n_shingles").to_numpy()
+        sizes, divided = table.column("n_shingles").to_numpy(), table.column("parts").to_numpy() > 1
         signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), "u1").reshape(-1, COORDINATES)
         ends = np.append(starts[1:], len(table))
 
@@ -149,25 +180,22 @@ def _match_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             fit = np.minimum(sizes[a], sizes[b]) * 100 >= np.maximum(sizes[a], sizes[b]) * SIMILAR_PERCENT
             return fit & ((signatures[a] == signatures[b]).sum(axis=1) >= MATCHES)
 
-        two = starts[ends - starts == 2]
+        two = starts[(ends - starts == 2) & ~divided[starts]]
         two = two[match(two, two + 1)]
-        pairs = [(nodes[two], nodes[two + 1])]
+        pairs = [(two, two + 1)]
         for start, end in zip(starts.tolist(), ends.tolist()):
-            if end - start > 2:
-                links = spanning_links(end - start, lambda i, others: match(start + i, start + others))
-                if links:
-                    found = np.array(links) + start
-                    pairs.append((nodes[found[:, 0]], nodes[found[:, 1]]))
-        yield _link_table(pairs)
+            if end - start > 2 or divided[start]:
+                pairs += _link_rows(start, end, divided[start], lambda i, others: match(start + i, start + others))
+        yield _link_table(table, pairs)
 
 
-def _confirm_groups(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _confirm_groups(words: int) -> Compare:
     """Links between members of candidate groups whose full shingle sets are similar enough."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for table, starts in _by_group(batches, 2):
-            nodes, pairs = table.column("node").to_numpy(), []
+            divided, pairs = table.column("parts").to_numpy() > 1, []
             for start, end in zip(starts.tolist(), np.append(starts[1:], len(table)).tolist()):
                 shingles, sizes = shingler.sets(table.column("text").slice(start, end - start).combine_chunks())
                 _, shingles = np.unique(shingles, return_inverse=True)
@@ -185,21 +213,67 @@ def _confirm_groups(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                     marked[own] = 0
                     return 100 * shared >= SIMILAR_PERCENT * (sizes[i] + sizes[others] - shared)
 
-                links = spanning_links(len(sizes), similar)
-                if links:
-                    found = np.array(links) + start
-                    pairs.append((nodes[found[:, 0]], nodes[found[:, 1]]))
-            yield _link_table(pairs)
+                pairs += _link_rows(start, end, divided[start], similar)
+            yield _link_table(table, pairs)
 
     return confirm
 
 
-def _in_parts(members: DataFrame, key: str, parts: str) -> DataFrame:
-    """``members`` with ``meeting``: with several parts, a member goes to every meeting of its part with another."""
-    own = F.pmod(F.xxhash64("node", F.lit(1)), F.col(parts))
-    meetings = F.transform(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1),
-                           lambda other: F.least(own, other) * F.col(parts) + F.greatest(own, other))
-    return members.withColumn("meeting", F.explode(meetings)).repartition(key, "meeting").sortWithinPartitions(key, "meeting")
+def _part(seed: int, parts: str) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(seed)), F.col(parts))
+
+
+def _numbers(end: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(end) - 1)
+
+
+def _link_parts(members: DataFrame, groups: DataFrame, compare: Compare) -> tuple[DataFrame, DataFrame]:
+    """Links within the parts of each group, and the loose members (key, node) of divided groups.
+
+    ``members`` has key, node and what ``compare`` needs; ``groups`` has key,
+    members, parts and first, the node that goes to every part.
+    """
+    first = F.col("node") == F.col("first")
+    parts = F.explode(F.when(first, _numbers("parts")).otherwise(F.array(_part(1, "parts"))))
+    dealt = (members.join(groups.drop("members"), "key").withColumn("part", parts).repartition("key", "part")
+             .sortWithinPartitions("key", "part", ~first))
+    links = written(dealt.select("key", "part", "parts", *members.drop("key").columns).mapInArrow(compare, _LINKS), "links_in_parts")
+    loose = links.where("a = b").join(groups.where("parts > 1"), "key", "left_semi")
+    return links.select("a", "b"), written(loose.select("key", F.col("a").alias("node")).distinct(), "loose_members")
+
+
+def _link_loose(members: DataFrame, groups: DataFrame, loose: DataFrame, compare: Compare) -> DataFrame:
+    """Links of the ``loose`` members, each compared with all members of its group, in meetings of two parts."""
+    askers = loose.groupBy("key").agg(F.count(F.lit(1)).alias("loose")).join(groups, "key").select(
+        "key", "parts", F.ceil(F.col("parts") * F.col("loose") / F.col("members")).alias("asking"))
+    asked = F.transform(_numbers("asking"), lambda i: i * F.col("parts") + _part(1, "parts"))
+    asks = F.transform(_numbers("parts"), lambda j: _part(2, "asking") * F.col("parts") + j)
+    dealt = (members.join(askers, "key").join(loose.withColumn("is_loose", F.lit(True)), ["key", "node"], "left")
+             .withColumn("part", F.explode(F.when(F.col("is_loose"), F.array_union(asked, asks)).otherwise(asked)))
+             .withColumn("parts", F.lit(1).cast("long")).repartition("key", "part").sortWithinPartitions("key", "part"))
+    return dealt.select("key", "part", "parts", *members.drop("key").columns).mapInArrow(compare, _LINKS).select("a", "b")
+
+
+def _posting_lists(posted: DataFrame) -> DataFrame:
+    """The lists of ``posted`` (key, node) that have several members."""
+    return (posted.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("first")).where("members > 1")
+            .withColumn("parts", F.ceil(F.col("members") / LIST_MEMBERS)))
+
+
+def match_signatures(sets: DataFrame) -> DataFrame:
+    """Links (a, b) that hold together all nodes of ``sets`` whose signatures collide often enough."""
+    posted = sets.select(F.explode("posts").alias("key"), "node", "n_shingles", "signature")
+    links, loose = _link_parts(posted, _posting_lists(posted.select("key", "node")), _match_lists)
+    if loose.isEmpty():
+        return links
+    # Wanted pairs agree in two posted coordinates at least, but for a chance below 1e-6.
+    long = sets.withColumn("key", F.explode("posts")).join(loose.select("key").distinct(), "key", "left_semi")
+    two = F.transform(F.array_remove("posts", F.col("key")), lambda other: F.xxhash64(F.least("key", other), F.greatest("key", other)))
+    posted = written(long.select(F.explode(two).alias("key"), "node", "n_shingles", "signature")
+                     .dropDuplicates(["key", "node"]), "long_lists")
+    lists = written(_posting_lists(posted), "long_list_sizes")
+    more, loose = _link_parts(posted, lists, _match_lists)
+    return links.union(more).union(_link_loose(posted, lists, loose, _match_lists))
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
@@ -218,20 +292,18 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("posts").alias("posts"),
         F.first("signature").alias("signature")), "shingle_sets")
 
-    lists = (sets.select(F.explode("posts").alias("post")).groupBy("post").agg(F.count(F.lit(1)).alias("members"))
-             .where("members > 1").withColumn("parts", F.ceil(F.col("members") / LIST_MEMBERS)).drop("members"))
-    posted = sets.select(F.explode("posts").alias("post"), "node", "n_shingles", "signature").join(lists, "post")
-    matches = (_in_parts(posted, "post", "parts").select("post", "meeting", "node", "n_shingles", "signature")
-               .mapInArrow(_match_lists, "a long, b long"))
-    candidates = written(connected_components(matches).withColumnRenamed("component", "candidate").join(
+    candidates = written(connected_components(match_signatures(sets)).withColumnRenamed("component", "key").join(
         sets.select("node", "doc_id", "n_shingles"), "node"), "candidates")
 
-    groups = candidates.groupBy("candidate").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("parts"))
+    groups = candidates.groupBy("key").agg(
+        F.count(F.lit(1)).alias("members"), F.min("node").alias("first"),
+        F.greatest(F.ceil(F.count(F.lit(1)) / GROUP_MEMBERS), F.ceil(F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts"))
     # Ids alone, once their number is checked, keep all other texts out of the shuffle.
     near = docs.join(broadcast_if_small(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
-    texts = near.join(candidates.join(groups, "candidate"), "doc_id")
-    confirmed = (_in_parts(texts, "candidate", "parts").select("candidate", "meeting", "node", "text")
-                 .mapInArrow(_confirm_groups(words), "a long, b long"))
+    texts = near.join(candidates, "doc_id").select("key", "node", "text")
+    confirmed, loose = _link_parts(texts, groups, _confirm_groups(words))
+    if not loose.isEmpty():
+        confirmed = confirmed.union(_link_loose(texts, groups, loose, _confirm_groups(words)))
     components = written(connected_components(confirmed), "components")
     smallest = components.join(sets.select("node", "doc_id"), "node").groupBy("component").agg(F.min("doc_id").alias("linked_id"))
     linked = components.join(smallest, "component").select("node", "linked_id")

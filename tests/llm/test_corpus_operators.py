@@ -168,12 +168,16 @@ def edited(text: str, changes: int, seed: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("members,shingles", [(20_000, 4_000_000), (7, 900)], ids=["whole lists", "lists in parts"])
-def test_near_duplicates_match_brute_force(spark, docs, monkeypatch, members, shingles):
-    monkeypatch.setattr(near_duplicates, "LIST_MEMBERS", members)
-    monkeypatch.setattr(near_duplicates, "GROUP_SHINGLES", shingles)
+@pytest.mark.parametrize("sizes", [{}, {"LIST_MEMBERS": 7, "GROUP_MEMBERS": 5}, {"LIST_MEMBERS": 3, "GROUP_SHINGLES": 900}],
+                         ids=["whole groups", "parts by members", "parts by shingles"])
+def test_near_duplicates_match_brute_force(spark, docs, monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(near_duplicates, name, size)
     texts = [r.text for r in docs.orderBy("doc_id").collect()]
     texts += [edited(prose(150, 77), i % 9, i) for i in range(60)]
+    chain = prose(250, 78).split(" ")  # each text is close to the next one alone
+    texts += [" ".join(chain[6 * i:6 * i + 100]) for i in range(25)]
+    texts += [f"{prose(60, 79)} {prose(20, i)}" for i in range(300, 330)]  # a common passage, not close enough
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = near_duplicates.group_near_duplicates(rows, words=4).orderBy("doc_id").collect()
     assert [(r.n_shingles, r.component_id) for r in got] == brute_groups(texts, 4)
