@@ -24,17 +24,17 @@ def _day_text(d: _dt.date) -> str:
 
 
 def activity_in_window(log: DataFrame, table_name: str, begin: _dt.date, end: _dt.date,
-                       extra: Iterable[str] = ()) -> DataFrame:
+                       extra: Iterable[str] = (), parsed: bool = True) -> DataFrame:
     """Rows of one log whose day is a real date within ``[begin, end]``.
 
     Columns: table_name, account_id, day, then ``extra`` columns as stored.
+    Without ``parsed``, day stays text, and text within the range that is no
+    real date stays too: for callers that match it with known days.
     """
-    day = parse_day("dt")
-    return (
-        log.where(day_text_in_range(F.col("dt"), _day_text(begin), _day_text(end)))
-        .select(F.lit(table_name).alias("table_name"), "account_id", day.alias("day"), *extra)
-        .where(F.col("day").between(F.lit(begin), F.lit(end)))
-    )
+    near = log.where(day_text_in_range(F.col("dt"), _day_text(begin), _day_text(end)))
+    day = parse_day("dt") if parsed else F.col("dt")
+    rows = near.select(F.lit(table_name).alias("table_name"), "account_id", day.alias("day"), *extra)
+    return rows.where(F.col("day").between(F.lit(begin), F.lit(end))) if parsed else rows
 
 
 def log_in_window(log: DataFrame, table_name: str, begin: _dt.date, end: _dt.date, account_column: str = "account_id",
@@ -62,9 +62,9 @@ def log_in_window(log: DataFrame, table_name: str, begin: _dt.date, end: _dt.dat
 
 
 def activity_union(logs: Mapping[str, DataFrame], begin: _dt.date, end: _dt.date,
-                   extra: Iterable[str] = ()) -> DataFrame:
+                   extra: Iterable[str] = (), parsed: bool = True) -> DataFrame:
     """``UNION ALL`` of several logs restricted to one window, tagged by table name."""
-    frames = [activity_in_window(df, name, begin, end, extra) for name, df in logs.items()]
+    frames = [activity_in_window(df, name, begin, end, extra, parsed) for name, df in logs.items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

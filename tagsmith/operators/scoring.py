@@ -15,14 +15,16 @@ is deduplicated first, which also shrinks the data before the join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tagsmith.functions.dates import days_between
+from tagsmith.functions.dates import DAY_FORMAT, days_between
 from tagsmith.functions.decay import decay_weight
 from tagsmith.operators.activity import active_days
-from tagsmith.operators.sizing import broadcast_if_small
+from tagsmith.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 
 # Contributions are summed as exact decimals, so a total (and its rounding to
 # 6 places) does not depend on the order rows meet in: the same for any
@@ -83,11 +85,20 @@ def weighted_activity(activity: DataFrame, term_days: DataFrame, distinct_days:
                       term_day_rows: int | None = None) -> DataFrame:
     """Join activity (table_name, account_id, day) to the per-day term weights.
 
-    The weights are broadcast once their row count (``term_day_rows`` when
-    known, else counted) is within the broadcast bound.
+    ``day`` is a date or ``yyyyMMdd`` text; only real days have a weight, so
+    text needs no parsing.  The weights are always broadcast, in pieces of
+    about ``MAX_BROADCAST_ROWS`` at most: a longer table (``term_day_rows``
+    when known, else counted) costs more passes over the activity, but neither
+    larger copies nor a shuffle on days.
     """
     acts = active_days(activity) if distinct_days else activity.select("table_name", "account_id", "day")
-    return acts.join(broadcast_if_small(term_days, known_rows=term_day_rows), ["table_name", "day"])
+    if isinstance(acts.schema["day"].dataType, StringType):
+        term_days = term_days.withColumn("day", F.date_format("day", DAY_FORMAT))
+    rows = term_days.count() if term_day_rows is None else term_day_rows
+    pieces = max(1, -(-rows // MAX_BROADCAST_ROWS))
+    piece = F.pmod(F.xxhash64(*[c for c in term_days.columns if c != "contrib"]), F.lit(pieces))
+    weights = [term_days.where(piece == i) for i in range(pieces)] if pieces > 1 else [term_days]
+    return reduce(DataFrame.unionByName, [acts.join(F.broadcast(w), ["table_name", "day"]) for w in weights])
 
 
 def sum_scores(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:

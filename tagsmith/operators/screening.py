@@ -24,6 +24,7 @@ import operator
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,34 +158,45 @@ def parse_screen_rule(rule_id: int, text: str | None,
     return ScreenRule(rule_id, tuple(keys), formula, comparator, float(value)), None
 
 
-def operand_frames(tables: Mapping[str, DataFrame], rule: ScreenRule) -> list[DataFrame]:
-    """Per key table: its key and its operands as strict doubles, aliased by table name.
+def operand_frame(table: DataFrame, key: str, operands: Sequence[Sequence[str]]) -> DataFrame:
+    """Key and operands, as strict doubles, of one table; ``operands`` has the columns that each rule reads.
 
-    Rows with a null operand are dropped before the join: any null operand
-    makes the formula null, so such rows could never pass.
+    Rows that lack an operand for every rule are dropped before the join: any
+    null operand makes a formula null, so such rows could never pass.
     """
-    frames = []
-    for table, key in rule.keys:
-        used = [c for t, c in rule.operands if t == table]
-        df = tables[table].select(F.col(key).alias(_KEY_ALIAS), *[strict_double(c).alias(c) for c in used])
-        for c in used:
-            df = df.where(F.col(c).isNotNull())
-        frames.append(df.alias(table))
-    return frames
+    columns = dict.fromkeys(c for own in operands for c in own)
+    df = table.select(F.col(key).alias(_KEY_ALIAS), *[strict_double(c).alias(c) for c in columns])
+    if not all(operands):
+        return df
+    complete = [reduce(operator.and_, [F.col(c).isNotNull() for c in own]) for own in operands]
+    return df.where(reduce(operator.or_, complete))
+
+
+def screen_together(tables: Mapping[str, DataFrame], rules: Sequence[ScreenRule]) -> DataFrame:
+    """(rule_id, key, end) for every joined row that passes a rule.
+
+    ``rules`` name the same keys, so their tables are joined once, and every
+    joined row is tried under all of them.
+    """
+    keys = rules[0].keys
+    frames = [operand_frame(tables[t], key, [[c for o, c in rule.operands if o == t] for rule in rules]).alias(t)
+              for t, key in keys]
+    first, joined = F.col(f"{keys[0][0]}.{_KEY_ALIAS}"), frames[0]
+    for (table, _), frame in zip(keys[1:], frames[1:]):
+        joined = joined.join(frame, first == F.col(f"{table}.{_KEY_ALIAS}"), "inner")
+
+    def passing(rule: ScreenRule) -> Column:
+        value = formula_column(formula_tree(rule.formula), lambda t, c: F.col(f"{t}.{c}")).cast("double")
+        return F.when(COMPARATORS[rule.comparator](value, F.lit(rule.value)),
+                      F.struct(F.lit(rule.rule_id).alias("rule_id"), value.alias("end")))
+
+    passed = F.filter(F.array(*map(passing, rules)), lambda r: r.isNotNull())
+    return joined.select(first.alias("key"), F.explode(passed).alias("passed")).select("passed.rule_id", "key", "passed.end")
 
 
 def formula_screen(tables: Mapping[str, DataFrame], rule: ScreenRule) -> DataFrame:
     """Key of the first table and formula value ``end`` for every joined row that passes."""
-    frames = operand_frames(tables, rule)
-    first_table, first_key = rule.keys[0]
-    joined = frames[0]
-    first = F.col(f"{first_table}.{_KEY_ALIAS}")
-    for (table, _), frame in zip(rule.keys[1:], frames[1:]):
-        joined = joined.join(frame, first == F.col(f"{table}.{_KEY_ALIAS}"), "inner")
-    value = formula_column(formula_tree(rule.formula), lambda t, c: F.col(f"{t}.{c}"))
-    valued = joined.select(first.alias(first_key), value.cast("double").alias("end"))
-    compare = COMPARATORS[rule.comparator]
-    return valued.where(compare(F.col("end"), F.lit(rule.value)))
+    return screen_together(tables, [rule]).select(F.col("key").alias(rule.keys[0][1]), "end")
 
 
 def non_numeric_operands(tables: Mapping[str, DataFrame], operands: Sequence[tuple[str, str]],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tagsmith.operators.screening import (
     formula_screen as run_screen,
     non_numeric_operands,
     parse_screen_rule,
+    screen_together,
 )
 from tagsmith.session import new_run_dir
 from tagsmith.sinks.files import write_snapshot
@@ -65,25 +68,21 @@ def screen_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """Every valid stored screen: (rule_id, account_id, end) of passing joined rows.
 
     Invalid rules are skipped and reported with a reason in ``<out>/rejected``.
-    Identical per-table preparations are shared between rules by Spark's
-    exchange reuse.
+    Rules over the same keys share one join of their tables.
     """
     tables = _tables(spark, base_dir)
     write_snapshot(screen_rule_check(spark, base_dir).where(~F.col("valid")).select("rule_id", "reason"),
                    f"{out_dir or new_run_dir(spark, 'screen_all_rules')}/rejected")
     cols = _columns(tables)
-    out = None
+    together: dict[frozenset, list[ScreenRule]] = {}
     for r in _stored_rules(spark, base_dir):
         rule, _ = parse_screen_rule(r["rule_id"], r["rule"], cols)
-        if rule is None:
-            continue
-        passing = run_screen({t: tables[t] for t, _ in rule.keys}, rule)
-        passing = passing.select(F.lit(rule.rule_id).alias("rule_id"),
-                                 F.col(rule.keys[0][1]).alias("account_id"), "end")
-        out = passing if out is None else out.unionByName(passing)
-    if out is None:
+        if rule is not None:
+            together.setdefault(frozenset(rule.keys), []).append(rule)
+    if not together:
         return spark.createDataFrame([], "rule_id int, account_id string, end double")
-    return out
+    passing = [screen_together({t: tables[t] for t, _ in rules[0].keys}, rules) for rules in together.values()]
+    return reduce(DataFrame.unionByName, passing).withColumnRenamed("key", "account_id")
 
 
 def formula_operand_check(spark: SparkSession, base_dir: str) -> DataFrame:

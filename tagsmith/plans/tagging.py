@@ -66,8 +66,9 @@ class TagInputs:
         self.arg = self.terms_rows[0]["arg"]
         self.begin: _dt.date = min(r["begin_day"] for r in self.terms_rows)
         self.end: _dt.date = max(r["end_day"] for r in self.terms_rows)
-        names = sorted({r["table_name"] for r in self.terms_rows})
-        self.activity = activity_union({n: self.tables[n] for n in names}, self.begin, self.end)
+        self.logs = {n: self.tables[n] for n in sorted({r["table_name"] for r in self.terms_rows})}
+        # Days stay text here: they are matched with the days that have a weight.
+        self.activity = activity_union(self.logs, self.begin, self.end, parsed=False)
 
 
 def _table_cohort(tables: TableSet) -> DataFrame:
@@ -161,7 +162,7 @@ def decay_score(spark: SparkSession, base_dir: str, tag_id: int = 1001) -> DataF
 def active_days(spark: SparkSession, base_dir: str, tag_id: int = 1001) -> DataFrame:
     """Distinct (table_name, account_id, day) of the rule's logs within its window."""
     inputs = TagInputs(spark, base_dir, tag_id)
-    return distinct_active_days(inputs.activity)
+    return distinct_active_days(activity_union(inputs.logs, inputs.begin, inputs.end))
 
 
 def activity_window(spark: SparkSession, base_dir: str, begin: str = "20240601",
@@ -280,8 +281,7 @@ def tag_score_drift(spark: SparkSession, base_dir: str, tag_id: int = 1001) -> D
     previous = spark.createDataFrame([tuple(r[c] for c in TERM_COLUMNS) for r in previous_rows], TERM_SCHEMA)
     weights = (term_day_weights(inputs.terms).withColumn("_current", F.lit(True))
                .unionByName(term_day_weights(previous).withColumn("_current", F.lit(False))))
-    names = sorted({r["table_name"] for r in inputs.terms_rows})
-    activity = activity_union({n: inputs.tables[n] for n in names}, inputs.begin - length, inputs.end)
+    activity = activity_union(inputs.logs, inputs.begin - length, inputs.end, parsed=False)
     known = term_day_count(inputs.terms_rows) * 2
     weighted = weighted_activity(activity, weights, term_day_rows=known)
     current = F.round(exact_sum_where(F.col("_current")), 6)
@@ -323,7 +323,7 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
         # No rule can run: the current membership becomes empty.
         return write_version(spark.createDataFrame([], schema), f"{out}/membership", ("tag_id",)).select(
             "tag_id", "account_id", "weight", "position")
-    activity = activity_union({n: tables[n] for n in sorted(span["t"])}, span["b"], span["e"])
+    activity = activity_union({n: tables[n] for n in sorted(span["t"])}, span["b"], span["e"], parsed=False)
     # Scores feed several selection passes; materialise them once instead of
     # re-reading every log per pass.
     scores = materialize(score_accounts(activity, term_day_weights(terms), keys=("tag_id",),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tables import fixture_activity, rule, write_tables
 from tagsmith.functions.json import number_text_field, parse_object
+from tagsmith.operators import scoring
 from tagsmith.operators.activity import log_in_window
-from tagsmith.plans import ingest, stores, tagging
+from tagsmith.plans import cells, ingest, screening, stores, tagging
 from tagsmith.streaming.ingest import stream_activity_ingest
 
 
@@ -32,6 +33,33 @@ def test_one_growing_rule_leaves_the_others(spark):
     assert tags == {1, 2}
 
 
+def test_weights_in_several_broadcasts_give_the_same_scores(spark, sf_small, monkeypatch):
+    jobs = (tagging.tag_daily_history, tagging.tag_score_drift, tagging.tag_cohort)
+    want = [sorted(job(spark, sf_small).collect(), key=str) for job in jobs]
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_ROWS", 40)
+    monkeypatch.setattr(tagging, "term_day_count", lambda terms, history=False: 100)
+    assert [sorted(job(spark, sf_small).collect(), key=str) for job in jobs] == want
+
+
+def test_scoring_parses_no_days(spark, sf_small):
+    plan = tagging.tag_scores_all(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan and "RLIKE" not in plan
+
+
+def test_screens_over_the_same_keys_share_a_join(spark, sf_small):
+    plan = screening.screen_all_rules(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 5  # of seven rules over four sets of tables
+
+
+def test_published_files_are_sorted_by_key(spark, sf_small):
+    files = {}
+    for r in cells.publish_cells(spark, sf_small).select(F.input_file_name(), "row_key", "qualifier").collect():
+        files.setdefault(r[0], []).append((r.row_key, r.qualifier))
+    spans = sorted(files.values())
+    assert all(rows == sorted(rows) for rows in spans)
+    assert all(a[-1] < b[0] for a, b in itertools.pairwise(spans))
+
+
 def test_streams_read_tables_stored_as_folders(spark, sf_small, scratch):
     base = f"{scratch}/folders"
     for table in ("browse_log", "shop_log", "pay_log"):
