@@ -1,9 +1,10 @@
-"""Benchmark passages in documents, found even when their numbers or names were changed.
+"""Benchmark passages in documents, found in any letter case, even when their numbers or names were changed.
 
 Texts are turned into templates: numbers, names (capitalised words) and units
 become typed placeholders, all other words are lower-cased.  Windows of eight
-template words are hashed and joined with those of the benchmark.  Windows
-that match along one alignment make up an occurrence.  It counts when it spans
+template words are hashed and joined with those of the benchmark, and so are
+windows of the words themselves without regard to case.  Windows that match
+either way along one alignment make up an occurrence.  It counts when it spans
 enough of the item and its slots are consistent: each value of the benchmark
 stands for one value in the document, and the other way round.
 
@@ -45,10 +46,15 @@ def template_of(words: Column) -> Column:
     return F.transform(words, slot)
 
 
-def _windows(template: Column) -> Column:
-    """Hashes of all windows, in order; empty for a shorter template."""
-    n = F.size(template) - WINDOW + 1
-    hashes = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.xxhash64(F.slice(template, i, F.lit(WINDOW))))
+def _caseless(word: Column) -> Column:
+    """A word without its letter case; ß has no capital of its own and is written SS."""
+    return F.replace(F.lower(word), F.lit("ß"), F.lit("ss"))
+
+
+def _windows(words: Column) -> Column:
+    """Hashes of all windows, in order; empty for fewer words."""
+    n = F.size(words) - WINDOW + 1
+    hashes = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, F.lit(WINDOW))))
     return F.when(n > 0, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -57,21 +63,26 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document and item: doc_id, item_id, matched_words (the longest
     occurrence), item_words and changed_slots (placeholders whose value
-    differs).  Documents without an occurrence have no row.  Null and empty
-    texts match nothing, nor do items of fewer than eight words.  Rows without
-    a doc_id are left out; rows that share one count as one document.
+    differs in more than case).  Documents without an occurrence have no row.
+    Null and empty texts match nothing, nor do items of fewer than eight words.
+    Rows without a doc_id are left out; rows that share one count as one document.
     """
     items = written(benchmark.where("item_id IS NOT NULL").dropDuplicates(["item_id", "text"])
-                    .select("item_id", words_of(F.col("text")).alias("item")).withColumn("item_template", template_of(F.col("item"))),
+                    .select("item_id", words_of(F.col("text")).alias("item")).withColumn("item_template", template_of(F.col("item")))
+                    .withColumn("item_plain", F.transform("item", _caseless)),
                     "benchmark_templates")
     literal = F.size(F.filter(F.slice("item_template", F.col("at") + 1, F.lit(WINDOW)), lambda w: ~w.startswith("<")))
-    known = (items.select("item_id", "item_template", F.posexplode(_windows(F.col("item_template"))).alias("at", "window"))
-             .where(literal >= LEAST_LITERAL)
-             .select("item_id", "at", "window", F.size("item_template").alias("item_words")))
+    templates = (items.select("item_id", "item_template", F.posexplode(_windows(F.col("item_template"))).alias("at", "window"))
+                 .where(literal >= LEAST_LITERAL))
+    verbatim = items.select("item_id", "item_template", F.posexplode(_windows(F.col("item_plain"))).alias("at", "window"))
+    known = templates.union(verbatim).distinct().select("item_id", "at", "window", F.size("item_template").alias("item_words"))
 
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    templates = texts.select("doc_id", template_of(words_of(F.col("text"))).alias("template"))
-    windows = templates.select("doc_id", F.posexplode(_windows(F.col("template"))).alias("place", "window"))
+    hashed = (texts.select("doc_id", words_of(F.col("text")).alias("words"))
+              .select("doc_id", template_of(F.col("words")).alias("template"), F.transform("words", _caseless).alias("plain"))
+              .select("doc_id", _windows(F.col("template")).alias("templates"), _windows(F.col("plain")).alias("verbatim")))
+    windows = (hashed.select("doc_id", F.posexplode(F.arrays_zip("templates", "verbatim")).alias("place", "both"))
+               .select("doc_id", "place", F.explode(F.array("both.templates", "both.verbatim")).alias("window")))
     # Rows of the benchmark side are four numbers, so their count bounds its size.
     matches = windows.join(broadcast_if_small(written(known, "benchmark_windows")), "window")
     runs = written(
@@ -88,13 +99,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                      F.slice("words", F.col("first") + F.col("shift") + 1, length).alias("given"),
                      F.slice("item_template", F.col("first") + 1, length).alias("kind"), F.col("template").alias("same")),
         lambda x: (x["kind"] == x["same"]) & x["kind"].startswith("<"))
-    pairs = F.array_distinct(F.transform("slots", lambda x: F.struct(x["asked"].alias("asked"), x["given"].alias("given"))))
+    pairs = F.array_distinct(F.transform("slots", lambda x: F.struct(
+        _caseless(x["asked"]).alias("asked"), _caseless(x["given"]).alias("given"))))
     consistent = ((F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"]))))
                   & (F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["given"])))))
     return (found.withColumn("slots", slots).withColumn("pairs", pairs).where(consistent)
             .groupBy("doc_id", "item_id").agg(
                 F.max(length).cast("int").alias("matched_words"), F.max("item_words").alias("item_words"),
-                F.min(F.size(F.filter("slots", lambda x: x["asked"] != x["given"]))).alias("changed_slots")))
+                F.min(F.size(F.filter("slots", lambda x: _caseless(x["asked"]) != _caseless(x["given"])))).alias("changed_slots")))
 
 
 def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:

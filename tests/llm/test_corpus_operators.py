@@ -147,6 +147,14 @@ def test_benchmark_passages_with_changed_slots(spark):
     assert got == {0: 0, 1: 3, 6: 0}
 
 
+def test_benchmark_passages_in_any_letter_case(spark):
+    item = "The old Straße to Bergen has 12 bends. Each bend has a name. Most names in Bergen are older than the road itself"
+    rows = spark.createDataFrame([(0, f"X {item.upper()} Y"), (1, item.lower()), (2, item.title()), (3, item[:40].upper())],
+                                 "doc_id long, text string")
+    found = decontamination.find_benchmark_passages(rows, spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.matched_words, r.changed_slots) for r in found.collect()} == {(i, 23, 0) for i in range(3)}
+
+
 def brute_groups(texts: list[str | None], size: int) -> list[tuple[int, int]]:
     sets = []
     for text in texts:
