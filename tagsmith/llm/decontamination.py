@@ -6,7 +6,8 @@ template words are hashed and joined with those of the benchmark, and so are
 windows of the words themselves without regard to case.  Windows that match
 either way along one alignment make up an occurrence.  It counts when it spans
 enough of the item and its slots are consistent: each value of the benchmark
-stands for one value in the document, and the other way round.
+stands for one value in the document, and the other way round.  Items shorter
+than a window are one window of their own length.
 
 Only Spark functions are used.
 """
@@ -22,7 +23,7 @@ from tagsmith.operators.sizing import broadcast_if_small
 WINDOW = 8
 #: Words that an occurrence must span; shorter items must match as a whole.
 LEAST_WORDS = 13
-#: Words of a window that are no placeholders.
+#: Words of a template window that are no placeholders; windows with fewer match by their words alone.
 LEAST_LITERAL = 4
 
 # Common units of measure and money.
@@ -51,10 +52,10 @@ def _caseless(word: Column) -> Column:
     return F.replace(F.lower(word), F.lit("ß"), F.lit("ss"))
 
 
-def _windows(words: Column) -> Column:
-    """Hashes of all windows, in order; empty for fewer words."""
-    n = F.size(words) - WINDOW + 1
-    hashes = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, F.lit(WINDOW))))
+def _windows(words: Column, size: Column) -> Column:
+    """Hashes of all windows of ``size`` words, in order; empty for fewer words."""
+    n = F.size(words) - size + 1
+    hashes = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.xxhash64(size, F.slice(words, i, size)))
     return F.when(n > 0, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -64,31 +65,37 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     One row per document and item: doc_id, item_id, matched_words (the longest
     occurrence), item_words and changed_slots (placeholders whose value
     differs in more than case).  Documents without an occurrence have no row.
-    Null and empty texts match nothing, nor do items of fewer than eight words.
-    Rows without a doc_id are left out; rows that share one count as one document.
+    Null and empty texts match nothing.  Rows without a doc_id are left out;
+    rows that share one count as one document.
     """
     items = written(benchmark.where("item_id IS NOT NULL").dropDuplicates(["item_id", "text"])
                     .select("item_id", words_of(F.col("text")).alias("item")).withColumn("item_template", template_of(F.col("item")))
-                    .withColumn("item_plain", F.transform("item", _caseless)),
+                    .withColumn("item_plain", F.transform("item", _caseless))
+                    .withColumn("size", F.least(F.size("item"), F.lit(WINDOW))).where("size > 0"),
                     "benchmark_templates")
-    literal = F.size(F.filter(F.slice("item_template", F.col("at") + 1, F.lit(WINDOW)), lambda w: ~w.startswith("<")))
-    templates = (items.select("item_id", "item_template", F.posexplode(_windows(F.col("item_template"))).alias("at", "window"))
-                 .where(literal >= LEAST_LITERAL))
-    verbatim = items.select("item_id", "item_template", F.posexplode(_windows(F.col("item_plain"))).alias("at", "window"))
-    known = templates.union(verbatim).distinct().select("item_id", "at", "window", F.size("item_template").alias("item_words"))
+    literal = F.size(F.filter(F.slice("item_template", F.col("at") + 1, F.col("size")), lambda w: ~w.startswith("<")))
+
+    def item_windows(words: str) -> DataFrame:
+        return items.select("item_id", "item_template", "size", F.posexplode(_windows(F.col(words), F.col("size"))).alias("at", "window"))
+
+    known = (item_windows("item_template").where(literal >= LEAST_LITERAL).union(item_windows("item_plain")).distinct()
+             .select("item_id", "at", "window", "size", F.size("item_template").alias("item_words")))
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())  # at most WINDOW numbers
 
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     hashed = (texts.select("doc_id", words_of(F.col("text")).alias("words"))
               .select("doc_id", template_of(F.col("words")).alias("template"), F.transform("words", _caseless).alias("plain"))
-              .select("doc_id", _windows(F.col("template")).alias("templates"), _windows(F.col("plain")).alias("verbatim")))
-    windows = (hashed.select("doc_id", F.posexplode(F.arrays_zip("templates", "verbatim")).alias("place", "both"))
-               .select("doc_id", "place", F.explode(F.array("both.templates", "both.verbatim")).alias("window")))
-    # Rows of the benchmark side are four numbers, so their count bounds its size.
+              .select("doc_id", F.explode(F.array(*(
+                  F.arrays_zip(_windows(F.col("template"), F.lit(n)).alias("template"), _windows(F.col("plain"), F.lit(n)).alias("plain"))
+                  for n in sizes or [WINDOW]))).alias("hashes")))
+    windows = (hashed.select("doc_id", F.posexplode("hashes").alias("place", "both"))
+               .select("doc_id", "place", F.explode(F.array("both.template", "both.plain")).alias("window")))
+    # Rows of the benchmark side are five numbers, so their count bounds its size.
     matches = windows.join(broadcast_if_small(written(known, "benchmark_windows")), "window")
     runs = written(
-        matches.groupBy("doc_id", "item_id", "item_words", (F.col("place") - F.col("at")).alias("shift"))
-        .agg(F.min("at").alias("first"), (F.max("at") + WINDOW).alias("last"), F.count_distinct("at").alias("windows"))
-        .where(F.col("windows") + WINDOW - 1 >= F.least(F.lit(LEAST_WORDS), "item_words")), "benchmark_matches")
+        matches.groupBy("doc_id", "item_id", "item_words", "size", (F.col("place") - F.col("at")).alias("shift"))
+        .agg(F.min("at").alias("first"), (F.max("at") + F.col("size")).alias("last"), F.count_distinct("at").alias("windows"))
+        .where(F.col("windows") + F.col("size") - 1 >= F.least(F.lit(LEAST_WORDS), "item_words")), "benchmark_matches")
 
     found = (texts.join(runs, "doc_id").join(items.select("item_id", "item", "item_template"), "item_id")
              .withColumn("words", words_of(F.col("text"))).drop("text")

@@ -155,6 +155,15 @@ def test_benchmark_passages_in_any_letter_case(spark):
     assert {(r.doc_id, r.matched_words, r.changed_slots) for r in found.collect()} == {(i, 23, 0) for i in range(3)}
 
 
+def test_benchmark_items_of_numbers_and_names_or_few_words(spark):
+    items = ["Anna 12, Ben 15, Carl 18, Dora 21, Emil 24, Fay 27, Gus 30, Hal 33", "What is 17 times 23?", "Ann 3 Ben 4 Cy 5 Di 6 Ed"]
+    changed = [items[0].replace("15", "16").replace("24", "25"), "What is 17 times 24?", "Ann 3 Ben 4 Cy 5 Di 7 Ed"]
+    texts = [*(f"{prose(20, i)} {t} {prose(20, -i)}" for i, t in enumerate(items + changed)), items[1].upper(), "What is 17"]
+    found = decontamination.find_benchmark_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                                    spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.matched_words) for r in found.collect()} == {(0, 0, 16), (1, 1, 5), (2, 2, 9), (6, 1, 5)}
+
+
 def brute_groups(texts: list[str | None], size: int) -> list[tuple[int, int]]:
     sets = []
     for text in texts:
