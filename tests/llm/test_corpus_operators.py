@@ -69,6 +69,14 @@ def test_personal_data_spans(spark):
         ("phone", "+1 (555) 010-9999"), ("iban", "DE89 3704 0044 0532 0130 00"), ("ssn", "078-05-1120")]}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers, not real accounts.
+    known = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "SE4550000000058398257466", "NO93 8601 1117 947"]
+    text = f"{known[0]} BIC {known[1]} 2024 {known[2]} {known[0]} {known[3]} AB ES91 2100 0418 4502 0005 1333 OK"
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [text[s.start:s.end] for s in row.found if s.kind == "iban"] == [*known[:3], known[0], known[3]]
+
+
 def library_ids(texts: list[str | None]) -> list[list[int]]:
     from tokenizers import Tokenizer
 
