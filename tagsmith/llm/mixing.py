@@ -124,15 +124,35 @@ def mix_sources(docs: DataFrame, key: list[str], n_shards: int = OUTPUT_SHARDS,
     return drawn.select("source", *names, "source_size", "target", F.coalesce(draws, none).alias("draws"))
 
 
+def rank_draws(mixed: DataFrame, n_shards: int = OUTPUT_SHARDS) -> DataFrame:
+    """``mixed`` with ``ranks``: where each of a row's ``draws`` stands in its output shard once that is shuffled, from 0.
+
+    A shard is ordered by place in cells of about 2,000 draws, and counts are
+    carried from cell to cell.
+    """
+    rows = written(mixed.withColumn("__row", F.monotonically_increasing_id()), "mix_draws")
+    cells = 1 + rows.count() // (n_shards * _CELL_ROWS)
+    drawn = (rows.select("__row", F.posexplode("draws").alias("no", "draw")).select("__row", "no", "draw.*")
+             .withColumn("cell", F.floor((F.col("place") / F.lit(2.0 ** 64) + 0.5) * cells)))
+    earlier = Window.partitionBy("output_shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    bases = (drawn.groupBy("output_shard", "cell").count()
+             .select("output_shard", "cell", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base")))
+    within = F.row_number().over(Window.partitionBy("output_shard", "cell").orderBy("place", "__row", "no"))
+    ranks = (drawn.withColumn("within", within).join(bases, ["output_shard", "cell"])
+             .groupBy("__row").agg(F.array_sort(F.collect_list(F.struct("no", (F.col("base") + F.col("within") - 1).alias("rank")))).alias("ranks")))
+    return (rows.join(ranks, "__row", "left").drop("__row")
+            .withColumn("ranks", F.coalesce(F.col("ranks.rank"), F.array().cast("array<bigint>"))))
+
+
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All ``documents`` mixed by source: doc_id, size, source_size, target, taken and the output shards.
+    """All ``documents`` mixed by source: doc_id, size, source_size, target, taken, output_shards and ranks.
 
     ``taken`` counts the words that the mix draws from the document, repeats
-    included.
+    included.  ``ranks`` has the document's position in each output shard.
     """
     docs = written(read_table(spark, base_dir, "documents").select(
         "doc_id", "source", word_count(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("crc")),
         "document_words")
-    return mix_sources(docs, ["doc_id", "crc"]).select(
+    return rank_draws(mix_sources(docs, ["doc_id", "crc"])).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"),
-        F.transform("draws", lambda d: d["output_shard"]).alias("output_shards"))
+        F.transform("draws", lambda d: d["output_shard"]).alias("output_shards"), "ranks")

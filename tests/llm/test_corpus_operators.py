@@ -256,3 +256,13 @@ def test_mix_reaches_targets(spark):
     again = mixing.mix_sources(frame.repartition(7), ["doc_id"], n_shards=5).collect()
     assert {(r.doc_id, str(r.draws)) for r in again} == {(r.doc_id, str(r.draws)) for r in got}
     assert mixing.mix_sources(frame.limit(0), ["doc_id"]).count() == 0
+
+
+def test_mix_shuffles_every_shard(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_CELL_ROWS", 20)
+    frame = spark.range(2_000).select(F.col("id").alias("doc_id"), (F.col("id") % 3).cast("string").alias("source"), F.lit(9).alias("size"))
+    got = mixing.rank_draws(mixing.mix_sources(frame, ["doc_id"], n_shards=4), 4).collect()
+    assert len(got) == 2_000 and all(len(r.ranks) == len(r.draws) for r in got)
+    for shard in range(4):
+        dealt = sorted((d.place, rank) for r in got for d, rank in zip(r.draws, r.ranks) if d.output_shard == shard)
+        assert dealt and [rank for _, rank in dealt] == list(range(len(dealt)))
