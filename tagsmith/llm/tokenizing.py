@@ -4,7 +4,9 @@ The vocabulary's split pattern always starts a new piece at a space that is
 followed by a visible character, whatever stands before it.  A text can so be
 cut there, each part encoded by itself, and the ids joined.  Most parts of a
 text have occurred before; only new ones go through the tokenizer.  Cutting,
-finding repeated parts and joining their ids are array operations.
+finding repeated parts and joining their ids are array operations.  Texts that
+hold a special token are encoded whole, as it changes how the blanks before it
+are split.
 """
 
 from __future__ import annotations
@@ -60,7 +62,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
         self._max_words = max_words
         size = self._tokenizer.get_vocab_size()
@@ -84,6 +86,18 @@ class TextEncoder:
             self._known[word] = ids.tobytes()
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        whole = [i for i, text in enumerate(texts) if any(s in text for s in self._special)]
+        if not whole:
+            return self._encode_by_word(texts)
+        rest = list(texts)
+        for i in whole:
+            rest[i] = ""
+        out = self._encode_by_word(rest)
+        for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
+            out[i] = ids
+        return out
+
+    def _encode_by_word(self, texts: Sequence[str]) -> list[np.ndarray]:
         array = pa.array(texts, pa.large_string())
         bounds = np.frombuffer(array.buffers()[1], "i8", len(texts) + 1) if len(texts) else np.zeros(1, "i8")
         data = np.frombuffer(array.buffers()[2], "u1", bounds[-1]) if bounds[-1] else np.zeros(0, "u1")

@@ -81,7 +81,6 @@ def library_ids(texts: list[str | None]) -> list[list[int]]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
@@ -100,7 +99,6 @@ def test_remembered_words_give_what_whole_texts_give():
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_str(tokenizer_json())
-    plain.encode_special_tokens = True
     rng = random.Random(5)
     signs = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u2009", "\u3000", "a", "b", "é", "„", "¿", "«", "日", "9", "'s", ".",
              "<|endoftext|>", "Ġ"]
