@@ -43,7 +43,7 @@ LIST_MEMBERS = 5_000
 GROUP_MEMBERS = 250
 GROUP_SHINGLES = 4_000_000
 
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 1_000_000
 _SIGNED = "doc_id long, n_shingles long, node long, check long, posts array<long>, signature binary"
 # A member of a divided group that the group's first one does not hold is linked with itself.
 _LINKS = "key long, a long, b long"

@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-_CHUNK = 2_000_000
+_CHUNK = 250_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _U = np.uint64
 
@@ -52,7 +52,7 @@ class Shingler:
         if n > len(self._up):
             self._up, self._down = _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
 
-    def _words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(hashes, byte positions) of all words; ``bounds`` are the first bytes of the texts."""
         hashes, places, start = [], [], 0
         while start < len(data):
@@ -88,7 +88,7 @@ class Shingler:
         offsets = np.frombuffer(offsets, "i8", len(texts) + 1, texts.offset * 8)
         data = np.frombuffer(data, "u1")[offsets[0]:offsets[-1]] if data else np.zeros(0, "u1")
         offsets = offsets - offsets[0]
-        words, places = self._words(data, offsets[:-1])
+        words, places = self.words(data, offsets[:-1])
         ends = np.searchsorted(places, offsets)
         k, n = self._size, len(words)
         rolling = np.zeros(max(0, n - k + 1), _U)
