@@ -2,50 +2,58 @@
 
 1. Every task cuts its texts into shards of one language each: a sequence of
    word ids with breaks at punctuation, and the words behind the ids.
-2. Words too rare for any wanted phrase become breaks.  An FM-index of each
-   shard extends every word by the one on its left, which gives all pairs with
-   their counts; sums across shards tell the frequent ones.
-3. Shards are broken again wherever a pair is not frequent.  What is left is
-   indexed four words deep, and interval extension counts the phrases of three
-   to five words.
-4. Sums across shards are exact, so the scores are too.  A phrase is left out
-   when one of its left or right extensions is as frequent as itself.
-
-Languages are never gathered in one task: a frequent one has more shards.
+2. An FM-index of each shard extends every word by the one on its left, which
+   gives all pairs with their counts.  Sums across shards, by a hash of word or
+   pair, are never too low, so they show what cannot be frequent.  The rest is
+   marked in a bitmap of fixed size that goes to all tasks.
+3. Shards are broken again wherever a pair is not marked.  What is left is
+   indexed four words deep, and interval extension counts the phrases of two to
+   five words.  Sums across shards by the phrases themselves are exact.
+4. A phrase is left out when one of its left or right extensions is as frequent
+   as itself; the others are scored.
+
+Languages are never gathered in one task: a frequent one has more shards.  Where
+the bitmap is crowded, more phrases are counted that turn out to be rare, but
+the results stay the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagsmith.llm.common import read_table, written
-from tagsmith.llm.shingles import Shingler
-from tagsmith.operators.sizing import broadcast_if_small
+from tagsmith.llm.shingles import Shingler, mix
 
 LONGEST = 5
 LEAST_COUNT = 100
 BEST = 2_000
 #: Bytes of text that a task holds before it turns those of the largest language into a shard.
 HELD_BYTES = 24_000_000
+#: Bits of the map of what may be frequent: 32 MB for every task.
+MAP_BITS = 28
 
 _SLICE_BYTES = 2_000_000
-_SHARDS = "lang string, shard long, id int, word string, n long, length long, ids binary"
-_PAIRS = "lang string, shard long, a int, b int, first string, second string, n long"
+_SHARDS = "lang string, n long, length long, ids binary, hashes binary, words binary"
 _PHRASES = "lang string, phrase string, n long"
+_U = np.uint64
 _BYTES = np.arange(256, dtype="u1")
 _BYTES[65:91] += 32
 _BYTES[[ord(c) for c in ".,;:!?\x0b\x0c\r"]] = 10
 
 
-def _shard_rows(texts: list[pa.Array], lang: str, shard: int) -> Iterator[pa.RecordBatch]:
-    """The words of ``texts`` with ids from 1 and counts, and the sequence of ids with 0 for breaks."""
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(values), codec="zstd", asbytes=True)
+
+
+def _make_shard(texts: list[pa.Array], lang: str) -> Iterator[pa.RecordBatch]:
+    """The words of ``texts``, with ids from 1, and their sequence with 0 for breaks."""
     joined = pc.binary_join_element_wise(pa.chunked_array(texts).combine_chunks(), *(pa.scalar(s, pa.large_string()) for s in ("", "\n")))
     _, offsets, data = joined.buffers()
     ends = np.frombuffer(offsets, "i8", len(joined) + 1, joined.offset * 8)
@@ -53,32 +61,27 @@ def _shard_rows(texts: list[pa.Array], lang: str, shard: int) -> Iterator[pa.Rec
     hashes, starts = Shingler(1).words(data, np.zeros(1, "i8"))
     if not len(hashes):
         return
-    _, first, ids, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    hashes, first, ids = np.unique(hashes, return_index=True, return_inverse=True)
     pieces = np.searchsorted(np.flatnonzero(data == 10), starts)
     places = np.arange(1, len(ids) + 1) + np.cumsum(np.diff(pieces, prepend=pieces[0]) > 0)
     sequence = np.zeros(places[-1] + 2, "u4")
     sequence[places] = ids + 1
 
-    blanks = np.flatnonzero((data == 32) | (data == 9) | (data == 10))
-    start = starts[first]
-    lengths = blanks[np.searchsorted(blanks, start)] - start
-    bounds = np.concatenate([[0], np.cumsum(lengths)])
-    letters = data[np.repeat(start - bounds[:-1], lengths) + np.arange(bounds[-1])]
-    words = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(letters)).cast(pa.string())
-    rows = len(first) + 1
-    packed = pa.compress(sequence, codec="zstd", asbytes=True)
+    # Each word with the blank after it, which becomes a line end.
+    blanks, start = np.flatnonzero((data == 32) | (data == 9) | (data == 10)), starts[first]
+    lengths = blanks[np.searchsorted(blanks, start)] + 1 - start
+    bounds = np.cumsum(lengths)
+    letters = data[np.repeat(start - bounds + lengths, lengths) + np.arange(bounds[-1])]
+    letters[bounds - 1] = 10
     yield pa.RecordBatch.from_pydict({
-        "lang": pa.array([lang], pa.string()).take(pa.array(np.zeros(rows, "i4"))), "shard": pa.array(np.full(rows, shard)),
-        "id": pa.array(np.arange(rows, dtype="i4")), "word": pa.concat_arrays([pa.nulls(1, pa.string()), words]),
-        "n": pa.array(np.concatenate([[0], counts])), "length": pa.array([len(sequence), *[None] * (rows - 1)], pa.int64()),
-        "ids": pa.array([packed, *[None] * (rows - 1)], pa.binary())})
+        "lang": [lang], "n": [len(ids)], "length": [len(sequence)], "ids": [_packed(sequence)],
+        "hashes": [(hashes >> _U(32)).astype("u4").tobytes()], "words": [letters.tobytes()]})
 
 
 def _cut_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards of the texts of one task; the row with id 0 holds the sequence, the others the words."""
+    """Shards of the texts of one task."""
     held: dict[str, list[pa.Array]] = {}
     sizes: dict[str, int] = {}
-    shard = TaskContext.get().partitionId() << 32
     for batch in batches:
         step = max(1, int(len(batch) * _SLICE_BYTES / max(1, batch.column("text").nbytes)))
         for part in (batch.slice(i, step) for i in range(0, len(batch), step)):
@@ -89,11 +92,9 @@ def _cut_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while sum(sizes.values()) > HELD_BYTES:
                 largest = max(sizes, key=sizes.__getitem__)
                 sizes.pop(largest)
-                yield from _shard_rows(held.pop(largest), largest, shard)
-                shard += 1
+                yield from _make_shard(held.pop(largest), largest)
     for lang in held:
-        yield from _shard_rows(held[lang], lang, shard)
-        shard += 1
+        yield from _make_shard(held[lang], lang)
 
 
 def _sorted_by(keys: np.ndarray) -> np.ndarray:
@@ -145,62 +146,66 @@ class WordIndex:
             interval = np.repeat(np.arange(len(starts)), counts)
 
 
-def _unpack(shard: pa.Table) -> np.ndarray:
-    size = shard.column("length")[0].as_py() * 4
-    return np.frombuffer(pa.decompress(shard.column("ids")[0].as_buffer(), size, codec="zstd"), "u4").astype("i8")
-
-
-def _without_lone_breaks(ids: np.ndarray) -> np.ndarray:
-    """``ids`` with one break in place of several in a row."""
-    return ids[(ids > 0) | (np.concatenate([[1], ids[:-1]]) > 0)]
-
-
-def _count_pairs(shard: pa.Table, frequent: pa.Table) -> pa.Table:
-    """Pairs of frequent words (id, word) in a shard, with their counts."""
-    if not len(shard) or not len(frequent):
-        return pa.table({n: pa.array([], t) for n, t in (
-            ("lang", pa.string()), ("shard", pa.int64()), ("a", pa.int32()), ("b", pa.int32()), ("first", pa.string()),
-            ("second", pa.string()), ("n", pa.int64()))})
-    ids = _unpack(shard)
-    place = np.zeros(ids.max() + 1, "i8")
-    place[frequent.column("id").to_numpy()] = np.arange(1, len(frequent) + 1)
-    pairs, counts = next(WordIndex(_without_lone_breaks(place[ids]), 1).phrases(2))
-    a, b = (pa.array(pairs[:, i] - 1) for i in (0, 1))
-    same = pa.array(np.zeros(len(pairs), "i4"))
-    return pa.table({"lang": shard.column("lang").take(same), "shard": shard.column("shard").take(same),
-                     "a": frequent.column("id").take(a), "b": frequent.column("id").take(b),
-                     "first": frequent.column("word").take(a), "second": frequent.column("word").take(b), "n": pa.array(counts)})
-
-
-def _count_phrases(shard: pa.Table, pairs: pa.Table) -> pa.Table:
-    """Phrases of three words and more in a shard, made of frequent ``pairs`` (a, b, first, second), with their counts."""
-    found = []
-    if len(shard) and len(pairs):
-        ids = _unpack(shard)
-        known = np.sort((pairs.column("a").to_numpy().astype("i8") << 32) | pairs.column("b").to_numpy())
-        met = (ids[:-1] << 32) | ids[1:]
-        linked = known[np.minimum(np.searchsorted(known, met), len(known) - 1)] == met
-        # A break goes after each word that no frequent pair links with the next one.
-        parted = np.zeros(2 * len(ids), "i8")
-        parted[::2] = ids
-        alone = ~(np.concatenate([linked, [False]]) | np.concatenate([[False], linked]))
-        parted[::2][alone] = 0
-        keep = np.ones(len(parted), bool)
-        keep[1:-1:2] = ~linked
-        parted = _without_lone_breaks(parted[keep])
-        both = pa.table({"id": pa.chunked_array([*pairs.column("a").chunks, *pairs.column("b").chunks]),
-                         "word": pa.chunked_array([*pairs.column("first").chunks, *pairs.column("second").chunks])})
-        at, firsts = np.unique(both.column("id").to_numpy(), return_index=True)
-        words = both.column("word").take(pa.array(firsts)).combine_chunks()
-        place = np.zeros(max(ids.max(), at[-1]) + 1, "i8")
-        place[at] = np.arange(1, len(at) + 1)
-        for phrases, counts in WordIndex(place[parted], 4).phrases(LONGEST):
-            if phrases.shape[1] > 2 and len(phrases):
-                text = pc.binary_join_element_wise(*(words.take(pa.array(column - 1)) for column in phrases.T), " ")
-                found.append(pa.table({"lang": shard.column("lang").take(pa.array(np.zeros(len(text), "i4"))), "phrase": text,
-                                       "n": pa.array(counts)}))
-    return pa.concat_tables(found) if found else pa.table(
-        {"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
+class _Shard:
+    """A row of the shards, unpacked."""
+
+    def __init__(self, row: dict):
+        self.lang = row["lang"]
+        self.ids = np.frombuffer(pa.decompress(row["ids"], row["length"] * 4, codec="zstd"), "u4").astype("i8")
+        self.packed_words = row["words"]
+        self._hashes = np.concatenate([[0], np.frombuffer(row["hashes"], "u4")]).astype(_U)
+        self._salt = _U(zlib.crc32(self.lang.encode()))
+
+    def keys(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Hashes of pairs of ids, the same in all shards of a language; the second id of a single word is 0."""
+        return mix((self._hashes[first] << _U(32) | self._hashes[second]) ^ self._salt)
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
+    return (_Shard(batch.slice(i, 1).to_pylist()[0]) for batch in batches for i in range(len(batch)))
+
+
+def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of all words and pairs of each shard, with their counts."""
+    for shard in _shards(batches):
+        singles = np.bincount(shard.ids)[1:]
+        pairs, counts = next(WordIndex(shard.ids, 1).phrases(2))
+        ids = np.arange(1, len(singles) + 1)
+        keys = np.concatenate([shard.keys(ids, np.zeros(len(ids), "i8")), shard.keys(*pairs.T)])
+        yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view("i8")), "n": pa.array(np.concatenate([singles, counts]))})
+
+
+def _count_phrases(marked: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of the words of each shard that are ``marked`` and of the phrases whose pairs all are."""
+    def may_be_frequent(keys: np.ndarray) -> np.ndarray:
+        at = keys & _U((1 << MAP_BITS) - 1)
+        return (marked[at >> _U(6)] >> (at & _U(63))) & _U(1) > 0
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches):
+            ids, words = shard.ids, pa.array(shard.packed_words.decode().split("\n")[:-1], pa.string())
+            singles = np.bincount(ids)
+            kept = np.flatnonzero(may_be_frequent(shard.keys(np.arange(len(singles)), np.zeros(len(singles), "i8"))) & (np.arange(len(singles)) > 0))
+            found = [(words.take(pa.array(kept - 1)), singles[kept])]
+
+            linked = may_be_frequent(shard.keys(ids[:-1], ids[1:])) & (ids[:-1] > 0) & (ids[1:] > 0)
+            # Words in no marked pair go; a break follows those whose pair with the next word is not marked.
+            parted = np.zeros((len(ids), 2), "i8")
+            parted[:, 0] = np.where(np.concatenate([linked, [False]]) | np.concatenate([[False], linked]), ids, 0)
+            keep = np.ones(parted.shape, bool)
+            keep[:-1, 1] = ~linked
+            parted = parted[keep]
+            parted = parted[(parted > 0) | (np.concatenate([[1], parted[:-1]]) > 0)]
+            if len(parted) > 1:
+                used, dense = np.unique(parted, return_inverse=True)
+                for phrases, counts in WordIndex(dense, 4).phrases(LONGEST):
+                    columns = [words.take(pa.array(used[column] - 1)) for column in phrases.T]
+                    found.append((pc.binary_join_element_wise(*columns, " "), counts))
+            for text, counts in found:
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([shard.lang]).take(pa.array(np.zeros(len(text), "i4"))),
+                                                  "phrase": text, "n": pa.array(counts)})
+
+    return count
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -214,22 +219,15 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame,
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     shards = written(texts.mapInArrow(_cut_shards, _SHARDS), "phrase_shards")
-    sequences, words = shards.where("id = 0").select("lang", "shard", "length", "ids"), shards.where("id > 0")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    singles = written(words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent_words")
-
-    known = words.select("lang", "shard", "id", "word").join(broadcast_if_small(singles.select("lang", "word")), ["lang", "word"], "left_semi")
-    met = written(sequences.groupBy("shard").cogroup(known.select(F.col("shard").alias("place"), "id", "word").groupBy("place"))
-                  .applyInArrow(_count_pairs, _PAIRS), "word_pairs")
-    pairs = written(met.groupBy("lang", "first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent_pairs")
-
-    frequent = met.join(broadcast_if_small(pairs.drop("n")), ["lang", "first", "second"], "left_semi")
-    longer = (sequences.groupBy("shard").cogroup(frequent.select(F.col("shard").alias("place"), "a", "b", "first", "second").groupBy("place"))
-              .applyInArrow(_count_phrases, _PHRASES)
-              .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    phrases = (singles.select("lang", F.col("word").alias("phrase"), "n")
-               .union(pairs.select("lang", F.concat_ws(" ", "first", "second"), "n")).union(longer))
-    return written(phrases.withColumn("words", F.size(F.split("phrase", " "))), "frequent_phrases"), totals
+    place = F.col("key").bitwiseAND((1 << MAP_BITS) - 1)
+    bits = (shards.mapInArrow(_count_hashes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .groupBy(F.shiftright(place, 6).alias("part")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits")).toArrow())  # at most 2 ** 22 rows
+    marked = np.zeros(1 << MAP_BITS - 6, _U)
+    marked[bits.column("part").to_numpy()] = bits.column("bits").to_numpy().view("u8")
+
+    phrases = (shards.mapInArrow(_count_phrases(marked), _PHRASES).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+               .where(F.col("n") >= least).withColumn("words", F.size(F.split("phrase", " "))))
+    return written(phrases, "frequent_phrases"), shards.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def find_collocations(docs: DataFrame, least: int = LEAST_COUNT, best: int = BEST) -> DataFrame:
