@@ -8,9 +8,8 @@ good texts than in poor ones, and a linear hinge-loss model is fitted to the
 scaled indicators by dual coordinate descent.  A logistic curve fitted on other
 labelled rows turns its margins into probabilities.
 
-The frequencies come from all labelled rows that do not calibrate.  The linear
-model and the curve are fitted on at most about ``max_rows`` of them, chosen by
-a hash of the text.  Every document is scored over its whole text.
+The model learns from at most about ``max_rows`` labelled rows, chosen by a hash
+of their ids.  Every document is scored over its whole text.
 """
 
 from __future__ import annotations
@@ -27,7 +26,8 @@ from tagsmith.llm.common import read_table, written
 from tagsmith.llm.shingles import Shingler, mix
 from tagsmith.llm.toxicity import held_out
 
-MAX_ROWS = 10_000
+#: Labelled rows that a model learns from.
+MAX_ROWS = 20_000
 THRESHOLD = 0.7
 #: N-grams are told apart by hashes of so many values; value 0 is the constant that every text has.
 FEATURES = 1 << 18
@@ -91,23 +91,23 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             yield part, *ngrams_of(part.column("text"), shingler)
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each label one task met every n-gram."""
-    met = np.zeros((2, FEATURES), "i8")
-    for part, grams, counts in _described(batches):
-        labels = np.repeat(part.column("label").to_numpy(), counts)
-        for label in (0, 1):
-            met[label] += np.bincount(grams[labels == label], minlength=FEATURES)
-    seen = np.flatnonzero(met.any(axis=0))
-    yield pa.RecordBatch.from_pydict({"ngram": pa.array(seen), "poor": pa.array(met[0, seen]), "good": pa.array(met[1, seen])})
-
-
 def _keep_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, grams, counts in _described(batches):
         lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype("i4"), grams)
         yield pa.RecordBatch.from_arrays([part.column("label"), part.column("calibrates"), lists], names=["label", "calibrates", "ngrams"])
 
 
+def log_count_ratios(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
+    """For each n-gram, the logarithm of its share among those of good rows over that of poor ones, both counted from 1."""
+    counts = np.ones((2, FEATURES))
+    for row, label in zip(rows, good.astype("i8")):
+        counts[label, row] += 1
+    poor, good = counts / counts.sum(axis=1, keepdims=True)
+    ratios = np.log(good / poor)
+    ratios[0] = 1.0
+    return ratios
+
+
 def descend(rows: list[np.ndarray], signs: np.ndarray, scale: np.ndarray, cost: float = 1.0, rounds: int = 10) -> np.ndarray:
     """Weights of the hinge-loss model of ``rows``, each the indicators that are set, times ``scale``, at unit length.
 
@@ -145,65 +145,64 @@ class QualityModel:
     slope: float
     offset: float
 
-    def probabilities(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def margins(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         starts = np.cumsum(counts) - counts
-        margins = np.add.reduceat(self.weights[grams], starts) / np.sqrt(np.add.reduceat(self.squares[grams], starts))
-        return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.offset, -30, 30)))
+        return np.add.reduceat(self.weights[grams], starts) / np.sqrt(np.add.reduceat(self.squares[grams], starts))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` (doc_id, text) as doc_id and ``score`` (0 to 1, higher: good is likelier); null texts count as empty."""
         def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part, grams, counts in _described(batches):
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(self.probabilities(grams, counts))], names=["doc_id", "score"])
+                power = np.clip(self.slope * self.margins(grams, counts) + self.offset, -30, 30)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(1 / (1 + np.exp(-power)))], names=["doc_id", "score"])
 
         return docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
 
 
-def fit_quality(labelled: DataFrame, max_rows: int = MAX_ROWS) -> QualityModel:
-    """Fit on ``labelled`` (text string, label 0 or 1); rows with a null label are left out.
+def fit_quality(labelled: DataFrame) -> QualityModel:
+    """Fit on ``labelled`` (text string, label 0 or 1), a bounded sample; rows with a null label are left out.
 
     A third of the rows only serves to calibrate.  Without rows of both kinds
     in both parts, every text gets the share of good rows.
     """
-    place = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1_000_003))
-    known = labelled.where("label IS NOT NULL").select("text", F.col("label").cast("int").alias("label"), place.alias("place"), (place % 3 == 0).alias("calibrates"))
-    sizes = {(r.calibrates, r.label): r["count"] for r in known.groupBy("calibrates", "label").count().collect()}
-    rows, good = sum(sizes.values()), sum(n for (_, label), n in sizes.items() if label)
+    place = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(3))
+    known = labelled.where("label IS NOT NULL").select("text", F.col("label").cast("int").alias("label"), (place == 0).alias("calibrates"))
+    sample = written(known.mapInArrow(_keep_ngrams, "label int, calibrates boolean, ngrams array<int>"), "quality_sample")
+    sizes = {(r.calibrates, r.label): r["count"] for r in sample.groupBy("calibrates", "label").count().collect()}
     if len(sizes) < 4:
-        share = (good + 0.5) / (rows + 1)
+        share = (sum(n for (_, label), n in sizes.items() if label) + 0.5) / (sum(sizes.values()) + 1)
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), 0.0, float(np.log(share / (1 - share))))
 
-    met = known.where("NOT calibrates").select("text", "label").mapInArrow(_count_ngrams, "ngram long, poor long, good long")
-    table = met.groupBy("ngram").agg(F.sum("poor").alias("poor"), F.sum("good").alias("good")).toArrow()  # at most FEATURES rows
-    counts = np.ones((2, FEATURES))
-    for i, kind in enumerate(("poor", "good")):
-        counts[i, table.column("ngram").to_numpy()] += table.column(kind).to_numpy()
-    poor, good = counts / counts.sum(axis=1, keepdims=True)
-    scale = np.log(good / poor)
-    scale[0] = 1.0
-
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = pa.Table.from_batches(batches)
-        grams, labels = [row.values.to_numpy() for row in sample.column("ngrams")], sample.column("label").to_numpy()
-        other = sample.column("calibrates").to_numpy()
-        weights = descend([g for g, o in zip(grams, other) if not o], 2.0 * labels[~other] - 1, scale) * scale
-        kept = [g for g, o in zip(grams, other) if o]
-        raw = QualityModel(weights, scale ** 2, 1.0, 0.0).probabilities(np.concatenate(kept), np.array([len(g) for g in kept]))
-        slope, offset = _logistic(np.log(raw / (1 - raw)), labels[other])
-        yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "slope": [slope], "offset": [offset]})
+        table = pa.Table.from_batches(batches)
+        grams, labels = [row.values.to_numpy() for row in table.column("ngrams")], table.column("label").to_numpy()
+        other = table.column("calibrates").to_numpy()
+        learned, kept = ([g for g, o in zip(grams, other) if o == part] for part in (False, True))
+        scale = log_count_ratios(learned, labels[~other])
+        model = QualityModel(descend(learned, 2.0 * labels[~other] - 1, scale) * scale, scale ** 2, 1.0, 0.0)
+        slope, offset = _logistic(model.margins(np.concatenate(kept), np.array([len(g) for g in kept])), labels[other])
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "squares": [model.squares.tobytes()], "slope": [slope], "offset": [offset]})
+
+    fitted = sample.coalesce(1).mapInArrow(fit, "weights binary, squares binary, slope double, offset double").first()
+    return QualityModel(np.frombuffer(fitted["weights"]), np.frombuffer(fitted["squares"]), fitted["slope"], fitted["offset"])
 
-    sample = written(known.where(F.col("place") <= 1_000_003 * min(1.0, max_rows / rows)).select("text", "label", "calibrates")
-                     .mapInArrow(_keep_ngrams, "label int, calibrates boolean, ngrams array<int>"), "quality_sample")
-    fitted = sample.coalesce(1).mapInArrow(fit, "weights binary, slope double, offset double").first()
-    return QualityModel(np.frombuffer(fitted["weights"]), scale ** 2, fitted["slope"], fitted["offset"])
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """Texts of ``docs`` (doc_id, text) with the label of ``labels`` (doc_id, label), for at most about ``max_rows`` ids.
+
+    The sample is drawn from the labels, so only their ids are copied to the
+    tasks that read texts, and no text is shuffled.
+    """
+    share = min(1.0, max_rows / max(1, labels.count()))
+    return docs.join(F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) <= 1_000_003 * share)), "doc_id").select("text", "label")
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """(doc_id, held_out, score, predicted) of all ``documents``; predicted is 1 from a score of 0.7.
 
-    The model is fitted on the labelled documents that are not held out.
+    The model is fitted on labelled documents that are not held out.
     """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("quality").alias("label")).where(~held_out(F.col("doc_id")))
-    return fit_quality(docs.join(labels, "doc_id")).score(docs).select(
+    return fit_quality(labelled_sample(docs, labels)).score(docs).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
