@@ -35,9 +35,9 @@ LONGEST = 5
 LEAST_COUNT = 100
 BEST = 2_000
 #: Bytes of text that a task holds before it turns those of the largest language into a shard.
-HELD_BYTES = 24_000_000
-#: Bits of the map of what may be frequent: 32 MB for every task.
-MAP_BITS = 28
+HELD_BYTES = 8_000_000
+#: Bits of the map of what may be frequent: 16 MB for every task.
+MAP_BITS = 27
 
 _SLICE_BYTES = 2_000_000
 _SHARDS = "lang string, n long, length long, ids binary, hashes binary, words binary"
@@ -221,7 +221,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame,
     shards = written(texts.mapInArrow(_cut_shards, _SHARDS), "phrase_shards")
     place = F.col("key").bitwiseAND((1 << MAP_BITS) - 1)
     bits = (shards.mapInArrow(_count_hashes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .groupBy(F.shiftright(place, 6).alias("part")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits")).toArrow())  # at most 2 ** 22 rows
+            .groupBy(F.shiftright(place, 6).alias("part")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits")).toArrow())  # at most 2 ** 21 rows
     marked = np.zeros(1 << MAP_BITS - 6, _U)
     marked[bits.column("part").to_numpy()] = bits.column("bits").to_numpy().view("u8")
 
