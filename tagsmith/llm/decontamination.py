@@ -4,10 +4,11 @@ Texts are turned into templates: numbers, names (capitalised words) and units
 become typed placeholders, all other words are lower-cased.  Windows of eight
 template words are hashed and joined with those of the benchmark, and so are
 windows of the words themselves without regard to case.  Windows that match
-either way along one alignment make up an occurrence.  It counts when it spans
-enough of the item and its slots are consistent: each value of the benchmark
-stands for one value in the document, and the other way round.  Items shorter
-than a window are one window of their own length.
+either way along one alignment make up an occurrence.  It counts when enough of
+the item stands there word for word, or when it spans enough of the item and its
+slots are consistent: each value of the benchmark stands for one value in the
+document, and the other way round.  Items shorter than a window are one window
+of their own length.
 
 Only Spark functions are used.
 """
@@ -101,16 +102,17 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .withColumn("words", words_of(F.col("text"))).drop("text")
              .withColumn("template", template_of(F.slice("words", F.col("first") + F.col("shift") + 1, F.col("last") - F.col("first")))))
     length = F.col("last") - F.col("first")
-    slots = F.filter(
-        F.arrays_zip(F.slice("item", F.col("first") + 1, length).alias("asked"),
-                     F.slice("words", F.col("first") + F.col("shift") + 1, length).alias("given"),
-                     F.slice("item_template", F.col("first") + 1, length).alias("kind"), F.col("template").alias("same")),
-        lambda x: (x["kind"] == x["same"]) & x["kind"].startswith("<"))
+    aligned = F.arrays_zip(F.slice("item", F.col("first") + 1, length).alias("asked"),
+                           F.slice("words", F.col("first") + F.col("shift") + 1, length).alias("given"),
+                           F.slice("item_template", F.col("first") + 1, length).alias("kind"), F.col("template").alias("same"))
+    slots = F.filter("aligned", lambda x: (x["kind"] == x["same"]) & x["kind"].startswith("<"))
+    equal = F.array_join(F.transform("aligned", lambda x: F.when(_caseless(x["asked"]) == _caseless(x["given"]), "=").otherwise(".")), "")
+    verbatim = F.contains(equal, F.repeat(F.lit("="), F.least(F.lit(LEAST_WORDS), "item_words")))
     pairs = F.array_distinct(F.transform("slots", lambda x: F.struct(
         _caseless(x["asked"]).alias("asked"), _caseless(x["given"]).alias("given"))))
     consistent = ((F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"]))))
                   & (F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["given"])))))
-    return (found.withColumn("slots", slots).withColumn("pairs", pairs).where(consistent)
+    return (found.withColumn("aligned", aligned).withColumn("slots", slots).withColumn("pairs", pairs).where(verbatim | consistent)
             .groupBy("doc_id", "item_id").agg(
                 F.max(length).cast("int").alias("matched_words"), F.max("item_words").alias("item_words"),
                 F.min(F.size(F.filter("slots", lambda x: _caseless(x["asked"]) != _caseless(x["given"])))).alias("changed_slots")))

@@ -150,7 +150,35 @@ def test_benchmark_passages_with_changed_slots(spark):
     rows = spark.createDataFrame([*enumerate(texts), (0, same)], "doc_id long, text string")
     items = spark.createDataFrame([(5, item), (6, "too short"), (7, None), (5, item)], "item_id long, text string")
     got = {r.doc_id: r.changed_slots for r in decontamination.find_benchmark_passages(rows, items).collect()}
-    assert got == {0: 0, 1: 3, 6: 0}
+    assert got == {0: 0, 1: 3, 2: 1, 6: 0}
+
+
+def test_verbatim_runs_count_whatever_the_slots_say(spark):
+    """Against a plain search: 13 words in a row of an item are always found, in any letter case."""
+    rng = random.Random(9)
+    words = ["Bergen", "Turin", "12", "7", "the", "Old", *WORDS[:12]]
+    items = [[rng.choice(words) for _ in range(rng.randrange(14, 45))] for _ in range(12)]
+    texts = []
+    for i in range(150):
+        item = rng.choice(items)
+        start = rng.randrange(len(item))
+        part = item[start:start + rng.randrange(8, 40)]
+        part[rng.randrange(len(part))] = rng.choice(words)
+        texts.append([*prose(5, i).split(), *(w.upper() if i % 3 == 0 else w for w in part), *prose(5, -i).split()])
+
+    def caseless(sequence):
+        return [re.sub("ß", "ss", w.lower()) for w in sequence]
+
+    def shared(text, item):
+        text, item = caseless(re.findall(r"[0-9]+|[^\W\d_]+", " ".join(text))), caseless(item)
+        runs = {tuple(item[i:i + 13]) for i in range(len(item) - 12)}
+        return any(tuple(text[i:i + 13]) in runs for i in range(len(text) - 12))
+
+    found = decontamination.find_benchmark_passages(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    want = {(i, j) for i, text in enumerate(texts) for j, item in enumerate(items) if shared(text, item)}
+    assert len(want) > 40 and want <= {(r.doc_id, r.item_id) for r in found.collect()}
 
 
 def test_benchmark_passages_in_any_letter_case(spark):
