@@ -25,9 +25,14 @@ from tagsmith.operators.sizing import broadcast_if_small
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below the threshold."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return corpus_model(spark, sf_dir).score(rows).where(F.col("score") < THRESHOLD).select("row.*")
+    """Documents whose toxicity score stays below the threshold.
+
+    Only a hash of each row goes through scoring with its text.
+    """
+    row = F.xxhash64("doc_id", "text")
+    scores = corpus_model(spark, sf_dir).score(docs.select(row.alias("row"), "text"))
+    toxic = written(scores.where(F.col("score") >= THRESHOLD).select("row"), "toxic_documents")
+    return docs.join(broadcast_if_small(toxic), row == F.col("row"), "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
