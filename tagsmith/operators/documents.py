@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagsmith.functions.json import (
     integer_field,
@@ -20,6 +21,7 @@ from tagsmith.functions.json import (
     string_array_field,
     string_field,
 )
+from tagsmith.sources.tables import I, S, table_schema
 
 
 def rows_to_documents(rows: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame:
@@ -75,23 +77,22 @@ def bulk_index_records(docs: DataFrame) -> DataFrame:
 
 
 # Typed columns read from profile documents, in output order.
-PROFILE_DOC_COLUMNS = ["doc_id", "account_id", "age", "sex", "account_type", "city", "occu",
-                       "province", "updated", "tags"]
+PROFILE_DOC_FIELDS = table_schema(
+    ("valid", T.BooleanType()), ("account_id", S), ("age", I), ("sex", S), ("account_type", I), ("city", S), ("occu", S),
+    ("province", S), ("updated", S), ("tags", T.ArrayType(S)))
+PROFILE_DOC_COLUMNS = ["doc_id", *PROFILE_DOC_FIELDS.names[1:]]
 
 
-def scan_profile_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Read profile documents into typed columns; ``(typed, invalid)``.
+def with_profile_fields(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``valid`` (whether ``source`` is a JSON object) and the fields of profile documents as typed columns.
 
-    Each ``source`` is parsed once into a VARIANT.  ``account_id`` is the
-    number as decimal text; ``age`` and ``account_type`` accept JSON integers
-    or integer text; the string attributes are taken only when they are JSON
-    strings, as written.  Documents that are not JSON objects go to
-    ``invalid`` with their doc_id.
+    Each ``source`` is parsed once: the parsed value comes out of a generator,
+    so that no later filter repeats the parser.  ``account_id`` is the number as
+    decimal text; ``age`` and ``account_type`` accept JSON integers or integer
+    text; the string attributes are taken only when they are JSON strings, as written.
     """
-    parsed = docs.select("doc_id", "source", parse_object(F.col("source")).alias("_v"))
     v = F.col("_v")
-    typed = parsed.where(v.isNotNull()).select(
-        "doc_id",
+    fields = [
         number_text_field(v, "account_id").alias("account_id"),
         integer_field(v, "age").alias("age"),
         string_field(v, "sex").alias("sex"),
@@ -101,6 +102,17 @@ def scan_profile_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         string_field(v, "province").alias("province"),
         string_field(v, "updated").alias("updated"),
         string_array_field(v, "tags").alias("tags"),
-    )
-    invalid = parsed.where(v.isNull()).select("doc_id", "source")
-    return typed, invalid
+    ]
+    parsed = docs.select("*", F.explode(F.array(parse_object(F.col("source")))).alias("_v"))
+    return parsed.select(*docs.columns, F.explode(F.array(F.struct(v.isNotNull().alias("valid"), *fields))).alias("_f")).select(*docs.columns, "_f.*")
+
+
+def scan_profile_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Read profile documents into typed columns; ``(typed, invalid)``.
+
+    ``docs`` has doc_id and source, and may have the columns of
+    ``with_profile_fields`` already.  Documents that are not JSON objects go to
+    ``invalid`` with their doc_id.
+    """
+    fields = docs if "valid" in docs.columns else with_profile_fields(docs.select("doc_id", "source"))
+    return fields.where("valid").select(*PROFILE_DOC_COLUMNS), fields.where("NOT valid").select("doc_id", "source")

@@ -19,12 +19,12 @@ from tagsmith.operators.documents import (
     rows_to_documents,
     scan_profile_documents,
     split_valid_json,
-    upsert_documents,
 )
 from tagsmith.operators.generate import generate_like, generate_wide_lines
 from tagsmith.operators.preview import preview
 from tagsmith.operators.profiles import profile_snapshot as latest_profiles
 from tagsmith.operators.sizing import broadcast_if_small
+from tagsmith.plans.documents import merged_documents, typed_documents
 from tagsmith.plans.tagging import (
     COHORT_AGE_HIGH,
     COHORT_AGE_LOW,
@@ -33,9 +33,9 @@ from tagsmith.plans.tagging import (
     TAG_ALL_ACCOUNTS_SQL,
     tag_accounts,
 )
-from tagsmith.session import new_run_dir
+from tagsmith.session import new_load_name, new_run_dir, stable_run_dir
 from tagsmith.sinks.files import read_bulk_records, write_bulk_records, write_snapshot
-from tagsmith.sources.tables import PROFILE_ATTRIBUTES, read_table
+from tagsmith.sources.tables import PROFILE_ATTRIBUTES, TableSet, read_table
 
 # Fields of each group of a wide trade row, with the log each is drawn from.
 WIDE_FIELDS = [("browse_log", "market"), ("browse_log", "type"), ("browse_log", "cp"), ("browse_log", "even"),
@@ -64,14 +64,14 @@ def cohort_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def doc_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile documents as typed columns; unreadable documents go to ``<out>/quarantine``."""
-    typed, invalid = scan_profile_documents(read_table(spark, base_dir, "profile_docs"))
+    typed, invalid = scan_profile_documents(typed_documents(spark, TableSet(spark, base_dir)))
     write_snapshot(invalid, f"{out_dir or new_run_dir(spark, 'doc_scan')}/quarantine")
     return typed
 
 
 def doc_cohort_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts of the document-index cohort: city equal and 30 <= age <= 60."""
-    typed, _ = scan_profile_documents(read_table(spark, base_dir, "profile_docs"))
+    typed, _ = scan_profile_documents(typed_documents(spark, TableSet(spark, base_dir)))
     return cohort_ids(typed, city_age_predicate(COHORT_CITY, COHORT_AGE_LOW, COHORT_AGE_HIGH, low_inclusive=True))
 
 
@@ -79,7 +79,7 @@ def cohort_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts in only one of the profile-table and document-index cohorts, with the side holding it."""
     table = cohort_rows(read_table(spark, base_dir, "account_profiles"),
                         city_age_predicate(COHORT_CITY, COHORT_AGE_LOW, COHORT_AGE_HIGH))
-    typed, _ = scan_profile_documents(read_table(spark, base_dir, "profile_docs"))
+    typed, _ = scan_profile_documents(typed_documents(spark, TableSet(spark, base_dir)))
     docs = cohort_rows(typed, city_age_predicate(COHORT_CITY, COHORT_AGE_LOW, COHORT_AGE_HIGH, low_inclusive=True))
     return cohort_difference(table, docs, "table", "document")
 
@@ -125,18 +125,20 @@ def publish_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 
 def doc_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge current profiles into the exported index; the snapshot goes to a new location."""
-    index = read_table(spark, base_dir, "profile_docs")
-    merged = upsert_documents(index, profile_documents(spark, base_dir))
-    return write_snapshot(merged, f"{out_dir or new_run_dir(spark, 'doc_upsert')}/index")
+    """Merge current profiles into the exported index, kept at ``<out>/index``; returns the index.
+
+    Only buckets of documents that changed are written, each to a new location.
+    """
+    out = out_dir or stable_run_dir(spark, "doc_upsert", base_dir)
+    return merged_documents(spark, TableSet(spark, base_dir), profile_documents(spark, base_dir), f"{out}/index")
 
 
 def doc_map_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish current profiles as map-shaped records keyed by their ``account_id`` entry,
-    merged into the exported index; the snapshot goes to a new location."""
+    merged into the exported index as ``doc_upsert`` does."""
     records = rows_to_maps(profile_snapshot(spark, base_dir), PROFILE_ATTRIBUTES)
-    merged = upsert_documents(read_table(spark, base_dir, "profile_docs"), maps_to_documents(records, "account_id"))
-    return write_snapshot(merged, f"{out_dir or new_run_dir(spark, 'doc_map_upsert')}/index")
+    out = out_dir or stable_run_dir(spark, "doc_map_upsert", base_dir)
+    return merged_documents(spark, TableSet(spark, base_dir), maps_to_documents(records, "account_id"), f"{out}/index")
 
 
 def doc_bulk_export(spark: SparkSession, base_dir: str, batch_size: int = 5000, partitions: int = 8,
@@ -149,16 +151,17 @@ def doc_bulk_export(spark: SparkSession, base_dir: str, batch_size: int = 5000,
 
 
 def doc_json_append(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append ready-made JSON documents to an index after validation.
+    """Append ready-made JSON documents to the index at ``<out>/index`` after validation.
 
-    Sources that are not JSON objects go to ``<out>/quarantine``; valid ones
-    are appended byte for byte to ``<out>/index`` and returned.
+    Each run appends one load: valid documents, byte for byte, to
+    ``<out>/index/load=...`` and sources that are not JSON objects to
+    ``<out>/quarantine/load=...``.  Returns the load as the index holds it; read
+    ``<out>/index`` for all loads.
     """
-    out = out_dir or new_run_dir(spark, "doc_json_append")
+    out, load = out_dir or stable_run_dir(spark, "doc_json_append", base_dir), new_load_name()
     valid, invalid = split_valid_json(read_table(spark, base_dir, "profile_docs"))
-    write_snapshot(invalid, f"{out}/quarantine")
-    valid.write.mode("append").parquet(f"{out}/index")
-    return valid
+    write_snapshot(invalid, f"{out}/quarantine/load={load}")
+    return write_snapshot(valid, f"{out}/index/load={load}")
 
 
 def table_preview(spark: SparkSession, base_dir: str, table: str = "account_profiles", n: int = 10) -> DataFrame:

@@ -43,6 +43,7 @@ from tagsmith.operators.selection import (
     select_per_tag,
 )
 from tagsmith.operators.selection import select_percent_approx as approx_percent
+from tagsmith.plans.documents import typed_documents
 from tagsmith.session import materialize, stable_run_dir
 from tagsmith.sinks.files import write_version
 from tagsmith.sources.tables import TableSet, read_table
@@ -77,7 +78,7 @@ def _table_cohort(tables: TableSet) -> DataFrame:
 
 
 def _document_cohort(tables: TableSet) -> DataFrame:
-    typed, _ = scan_profile_documents(tables["profile_docs"])
+    typed, _ = scan_profile_documents(typed_documents(tables.spark, tables))
     return cohort_ids(typed, city_age_predicate(COHORT_CITY, COHORT_AGE_LOW, COHORT_AGE_HIGH, low_inclusive=True))
 
 

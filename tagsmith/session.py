@@ -13,6 +13,7 @@ Nothing here ever deletes a path.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark import StorageLevel
@@ -79,6 +80,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def new_load_name() -> str:
+    """A name for one load of a table that grows; names sort by time."""
+    return f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
 def stable_run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder that is the same for the same job and inputs.
 

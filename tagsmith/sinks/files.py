@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import re
-import time
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagsmith.operators.cells import CELL_KEY, sorted_cells
+from tagsmith.session import new_load_name
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -43,7 +42,7 @@ def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) ->
     version is current like any other, earlier versions stay as history, and
     nothing is ever overwritten or deleted.
     """
-    version = f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    version = f"v{new_load_name()}"
     path = f"{root}/data/version={version}"
     written = write_snapshot(df, path, partition_by)
     entry = df.sparkSession.createDataFrame([(version, path)], "version string, path string")

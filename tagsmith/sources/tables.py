@@ -8,36 +8,39 @@ session catalog, or over JDBC.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, L, D, TS, B = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.TimestampNTZType(), T.BinaryType()
 
 
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+def table_schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """Nullable columns from (name, type) pairs."""
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
-    "tag_rules": _schema(("tag_id", I), ("tag_name", S), ("rule", S), ("result", S),
+    "tag_rules": table_schema(("tag_id", I), ("tag_name", S), ("rule", S), ("result", S),
                          ("begin_time", S), ("end_time", S), ("remark", S)),
-    "screen_rules": _schema(("rule_id", I), ("rule", S), ("remark", S)),
-    "browse_log": _schema(("account_id", S), ("dt", S), ("bro", S), ("market", S), ("even", S),
+    "screen_rules": table_schema(("rule_id", I), ("rule", S), ("remark", S)),
+    "browse_log": table_schema(("account_id", S), ("dt", S), ("bro", S), ("market", S), ("even", S),
                           ("type", S), ("cp", S), ("rate", I), ("page_url", S), ("ingest_ts", TS)),
-    "shop_log": _schema(("account_id", S), ("dt", S), ("order_no", S), ("prod_id", S), ("qty", I),
+    "shop_log": table_schema(("account_id", S), ("dt", S), ("order_no", S), ("prod_id", S), ("qty", I),
                         ("amount", D), ("status", S), ("ingest_ts", TS)),
-    "pay_log": _schema(("account_id", S), ("dt", S), ("pay_no", S), ("amount", D), ("channel", S),
+    "pay_log": table_schema(("account_id", S), ("dt", S), ("pay_no", S), ("amount", D), ("channel", S),
                        ("ingest_ts", TS)),
-    "account_profiles": _schema(("account_id", S), ("age", I), ("sex", S), ("account_type", I),
+    "account_profiles": table_schema(("account_id", S), ("age", I), ("sex", S), ("account_type", I),
                                 ("city", S), ("occu", S), ("jiguan", S), ("province", S),
                                 ("nation", S), ("load_ts", TS)),
-    "profile_docs": _schema(("doc_id", S), ("source", S)),
-    "cell_snapshot": _schema(("row_key", S), ("family", S), ("qualifier", S), ("value", B),
+    "profile_docs": table_schema(("doc_id", S), ("source", S)),
+    "cell_snapshot": table_schema(("row_key", S), ("family", S), ("qualifier", S), ("value", B),
                              ("cell_ts", TS)),
-    "holdings": _schema(("account_id", S), ("share", S), ("rate", S)),
-    "quotes": _schema(("account_id", S), ("hq", S)),
-    "asset_balances": _schema(("account_id", S), ("assets", S)),
-    "score_sheet": _schema(("student_no", L), ("grade", I), ("clas", I), ("math", I), ("exam_dt", S)),
+    "holdings": table_schema(("account_id", S), ("share", S), ("rate", S)),
+    "quotes": table_schema(("account_id", S), ("hq", S)),
+    "asset_balances": table_schema(("account_id", S), ("assets", S)),
+    "score_sheet": table_schema(("student_no", L), ("grade", I), ("clas", I), ("math", I), ("exam_dt", S)),
 }
 
 # The activity logs a tag rule may name, with the behaviour each one records.
@@ -60,6 +63,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def file_signature(df: DataFrame) -> str | None:
+    """A text that changes when the files behind ``df`` do; null when it does not read files.
+
+    Only file names, sizes and times are read.
+    """
+    try:
+        files = df.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
+    except AnalysisException:
+        return None
+    row = files.distinct().agg(F.count(F.lit(1)).alias("n"), F.bit_xor("file").alias("x")).first()
+    return f"{row['n']}:{row['x']}"
+
+
 def table_scan(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Read a catalog table by qualified name, or by name in ``database``."""
     return spark.table(f"{database}.{name}" if database else name)
