@@ -35,7 +35,7 @@ LONGEST = 5
 LEAST_COUNT = 100
 BEST = 2_000
 #: Bytes of text that a task holds before it turns those of the largest language into a shard.
-HELD_BYTES = 8_000_000
+HELD_BYTES = 6_000_000
 #: Bits of the map of what may be frequent: 16 MB for every task.
 MAP_BITS = 27
 
@@ -162,7 +162,10 @@ class _Shard:
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
-    return (_Shard(batch.slice(i, 1).to_pylist()[0]) for batch in batches for i in range(len(batch)))
+    for batch in batches:
+        for i in range(len(batch)):
+            yield _Shard(batch.slice(i, 1).to_pylist()[0])
+            pa.default_memory_pool().release_unused()
 
 
 def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

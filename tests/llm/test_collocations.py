@@ -51,7 +51,7 @@ def rows():
     return rows + [(None, "en"), ("", "fr"), (" \n.", None), ("a " * 30_000, "en"), ("w" * 70_000, "en"), *[rows[0]] * 20]
 
 
-@pytest.mark.parametrize("held", [8_000_000, 3_000])
+@pytest.mark.parametrize("held", [6_000_000, 3_000])
 def test_collocations_match_a_plain_count(spark, rows, held, monkeypatch):
     monkeypatch.setattr(collocations, "HELD_BYTES", held)
     docs = spark.createDataFrame([(i, t, lang, "x", 1) for i, (t, lang) in enumerate(rows)], SCHEMA).repartition(3)
