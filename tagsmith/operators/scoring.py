@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -32,14 +32,23 @@ from tagsmith.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 EXACT_SUM_TYPE = "decimal(38,18)"
 
 
-def exact_sum(col: str):
-    """Order-independent sum of a double column, as a decimal."""
-    return F.sum(F.col(col).cast(EXACT_SUM_TYPE))
+def exact_total(contrib: Column, events: Column | None = None) -> Column:
+    """Sum of doubles, each taken ``events`` times, as an exact decimal; null if it does not fit one or nothing is summed."""
+    if events is None:
+        exact = contrib.try_cast(EXACT_SUM_TYPE)
+    else:  # the product of these two types is the exact type
+        exact = contrib.try_cast("decimal(28,18)") * events.try_cast("decimal(9,0)")
+    return F.when(F.bool_and(exact.isNotNull() | contrib.isNull()), F.try_sum(exact))
 
 
-def exact_sum_where(condition):
-    """Exact sum of ``contrib`` over the rows meeting ``condition``; null when none do."""
-    return F.sum(F.when(condition, F.col("contrib").cast(EXACT_SUM_TYPE)))
+def score_sum(contrib: Column, events: Column | None = None) -> Column:
+    """``exact_total`` rounded to 6 decimals, as a double.
+
+    Sums too large for the exact type (a rule whose ratio grows fast) are taken
+    in doubles, so such a rule does not end the run.
+    """
+    rough = F.sum(contrib if events is None else contrib * events)
+    return F.coalesce(F.round(exact_total(contrib, events), 6).cast("double"), F.round(rough, 6))
 
 
 def _days(start, stop):
@@ -85,13 +94,16 @@ def weighted_activity(activity: DataFrame, term_days: DataFrame, distinct_days:
                       term_day_rows: int | None = None) -> DataFrame:
     """Join activity (table_name, account_id, day) to the per-day term weights.
 
+    Activity may be counted: with a column ``events``, a row stands for as many.
+
     ``day`` is a date or ``yyyyMMdd`` text; only real days have a weight, so
     text needs no parsing.  The weights are always broadcast, in pieces of
     about ``MAX_BROADCAST_ROWS`` at most: a longer table (``term_day_rows``
     when known, else counted) costs more passes over the activity, but neither
     larger copies nor a shuffle on days.
     """
-    acts = active_days(activity) if distinct_days else activity.select("table_name", "account_id", "day")
+    counts = [c for c in activity.columns if c == "events"]
+    acts = active_days(activity) if distinct_days else activity.select("table_name", "account_id", "day", *counts)
     if isinstance(acts.schema["day"].dataType, StringType):
         term_days = term_days.withColumn("day", F.date_format("day", DAY_FORMAT))
     rows = term_days.count() if term_day_rows is None else term_day_rows
@@ -102,15 +114,9 @@ def weighted_activity(activity: DataFrame, term_days: DataFrame, distinct_days:
 
 
 def sum_scores(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum contributions per ``keys`` + account_id, rounded to 6 decimals, as ``weight``.
-
-    Sums too large for the exact type (a rule whose ratio grows fast) are
-    taken in doubles, so such a rule does not end the run of all others.
-    """
-    exact = F.try_sum(F.col("contrib").try_cast(EXACT_SUM_TYPE))
-    fits = F.bool_and(F.col("contrib").try_cast(EXACT_SUM_TYPE).isNotNull()) & exact.isNotNull()
-    weight = F.when(fits, F.round(exact, 6).cast("double")).otherwise(F.round(F.sum("contrib"), 6))
-    return weighted.groupBy(*keys, "account_id").agg(weight.alias("weight"))
+    """Sum contributions per ``keys`` + account_id, rounded to 6 decimals, as ``weight``."""
+    events = F.col("events") if "events" in weighted.columns else None
+    return weighted.groupBy(*keys, "account_id").agg(score_sum(F.col("contrib"), events).alias("weight"))
 
 
 def score_accounts(activity: DataFrame, term_days: DataFrame, keys: Sequence[str] = ("tag_id",),

@@ -29,9 +29,9 @@ from tagsmith.operators.rules import rule_check as check_rules
 from tagsmith.operators.rules import rule_terms as expand_rules
 from tagsmith.operators.rules import TERM_COLUMNS, TERM_SCHEMA, terms_of_tag
 from tagsmith.operators.scoring import (
-    exact_sum_where,
     restrict_to_cohort,
     score_accounts,
+    score_sum,
     sum_scores,
     term_day_count,
     term_day_weights,
@@ -43,6 +43,7 @@ from tagsmith.operators.selection import (
     select_per_tag,
 )
 from tagsmith.operators.selection import select_percent_approx as approx_percent
+from tagsmith.plans.counts import counted_activity
 from tagsmith.plans.documents import typed_documents
 from tagsmith.session import materialize, stable_run_dir
 from tagsmith.sinks.files import write_version
@@ -217,7 +218,8 @@ def score_quantiles_approx(spark: SparkSession, base_dir: str, tag_id: int = 100
 def _daily_history(spark: SparkSession, base_dir: str, tag_id: int) -> tuple[DataFrame, TagInputs]:
     """Daily history of one tag and the tag's inputs."""
     inputs = TagInputs(spark, base_dir, tag_id)
-    weighted = weighted_activity(inputs.activity, term_day_weights(inputs.terms, history=True),
+    activity = counted_activity(spark, inputs.tables, inputs.logs, inputs.begin, inputs.end)
+    weighted = weighted_activity(activity, term_day_weights(inputs.terms, history=True),
                                  term_day_rows=term_day_count(inputs.terms_rows, history=True))
     scores = sum_scores(weighted, ("as_of",)).withColumnRenamed("as_of", "tag_id")
     # One selector row per as_of day (the window's length).
@@ -285,12 +287,12 @@ def tag_score_drift(spark: SparkSession, base_dir: str, tag_id: int = 1001) -> D
     activity = activity_union(inputs.logs, inputs.begin - length, inputs.end, parsed=False)
     known = term_day_count(inputs.terms_rows) * 2
     weighted = weighted_activity(activity, weights, term_day_rows=known)
-    current = F.round(exact_sum_where(F.col("_current")), 6)
-    before = F.round(exact_sum_where(~F.col("_current")), 6)
+    current = score_sum(F.when(F.col("_current"), F.col("contrib")))
+    before = score_sum(F.when(~F.col("_current"), F.col("contrib")))
     sums = weighted.groupBy("account_id").agg(current.alias("_w"), before.alias("_p"))
     return sums.select(
-        "account_id", F.col("_w").cast("double").alias("weight"), F.col("_p").cast("double").alias("previous_weight"),
-        (F.coalesce("_w", F.lit(0)) - F.coalesce("_p", F.lit(0))).cast("double").alias("change"))
+        "account_id", F.col("_w").alias("weight"), F.col("_p").alias("previous_weight"),
+        F.round(F.coalesce("_w", F.lit(0.0)) - F.coalesce("_p", F.lit(0.0)), 6).alias("change"))
 
 
 def _window_days(begin: _dt.date, end: _dt.date) -> list[_dt.date]:
@@ -305,7 +307,8 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
     that table (read the current one with ``sinks.read_latest``): every tag's
     earlier rows are replaced, including a tag that now selects nobody, a
     rerun leaves the same current table, and nothing is deleted.  All tags are scored in
-    one pass over each log; fixed-size selections use an in-task group limit,
+    one pass over the stored daily activity counts, which log files that arrived
+    since the last run are merged into first; fixed-size selections use an in-task group limit,
     percentages one distributed numbered sort.
     """
     tables = TableSet(spark, base_dir)
@@ -324,7 +327,7 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
         # No rule can run: the current membership becomes empty.
         return write_version(spark.createDataFrame([], schema), f"{out}/membership", ("tag_id",)).select(
             "tag_id", "account_id", "weight", "position")
-    activity = activity_union({n: tables[n] for n in sorted(span["t"])}, span["b"], span["e"], parsed=False)
+    activity = counted_activity(spark, tables, span["t"], span["b"], span["e"])
     # Scores feed several selection passes; materialise them once instead of
     # re-reading every log per pass.
     scores = materialize(score_accounts(activity, term_day_weights(terms), keys=("tag_id",),

@@ -18,20 +18,20 @@ from pyspark.sql import functions as F
 
 from tagsmith.operators.activity import activity_in_window
 from tagsmith.operators.rules import TERM_COLUMNS, TERM_SCHEMA, terms_of_tag
-from tagsmith.operators.scoring import EXACT_SUM_TYPE, exact_sum, term_day_count, term_day_weights
+from tagsmith.operators.scoring import EXACT_SUM_TYPE, exact_total, term_day_count, term_day_weights
 from tagsmith.operators.sizing import broadcast_if_small
 from tagsmith.session import stable_run_dir
 from tagsmith.sources.tables import read_table
 from tagsmith.streaming.sources import STATE_VERSION, default_sources, stream_tables
 
-UPDATES_SCHEMA = f"account_id string, total {EXACT_SUM_TYPE}, batch_id long, attempt string"
+UPDATES_SCHEMA = f"account_id string, total {EXACT_SUM_TYPE}, rough double, batch_id long, attempt string"
 
 
 def _write_updates(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch writes the same totals again under a new attempt;
         # copies of one batch are identical, so readers may take either.
-        (batch.select("account_id", "total").write.mode("errorifexists")
+        (batch.select("account_id", "total", "rough").write.mode("errorifexists")
          .parquet(f"{out}/updates/batch_id={batch_id}/attempt={uuid.uuid4().hex}"))
     return write
 
@@ -51,7 +51,7 @@ def start_tag_scores(spark: SparkSession, rules: DataFrame, tag_id: int,
     terms = spark.createDataFrame([tuple(r[c] for c in TERM_COLUMNS) for r in rows], TERM_SCHEMA)
     weights = broadcast_if_small(term_day_weights(terms), known_rows=term_day_count(rows))
     totals = (activity.join(weights, ["table_name", "day"])
-              .groupBy("account_id").agg(exact_sum("contrib").alias("total")))
+              .groupBy("account_id").agg(exact_total(F.col("contrib")).alias("total"), F.sum("contrib").alias("rough")))
     writer = (totals.writeStream.outputMode("update").foreachBatch(_write_updates(out))
               .option("checkpointLocation", f"{out}/_checkpoints/scores"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -59,10 +59,14 @@ def start_tag_scores(spark: SparkSession, rules: DataFrame, tag_id: int,
 
 
 def current_scores(spark: SparkSession, out: str) -> DataFrame:
-    """Latest running total of every account, rounded to 6 decimals: (account_id, weight)."""
+    """Latest running total of every account, rounded to 6 decimals: (account_id, weight).
+
+    Totals too large to be exact are taken in doubles.
+    """
     updates = spark.read.schema(UPDATES_SCHEMA).parquet(f"{out}/updates")
-    latest = updates.groupBy("account_id").agg(F.max_by("total", "batch_id").alias("total"))
-    return latest.select("account_id", F.round("total", 6).cast("double").alias("weight"))
+    latest = updates.groupBy("account_id").agg(F.max_by(F.struct("total", "rough"), "batch_id").alias("last"))
+    weight = F.coalesce(F.round("last.total", 6).cast("double"), F.round("last.rough", 6))
+    return latest.select("account_id", weight.alias("weight"))
 
 
 def stream_tag_scores(spark: SparkSession, base_dir: str, tag_id: int = 1001, out_dir: str | None = None,
