@@ -57,7 +57,7 @@ class TextEncoder:
     forgotten and gathered anew.
     """
 
-    def __init__(self, definition: str, max_words: int = 1_000_000):
+    def __init__(self, definition: str, max_words: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

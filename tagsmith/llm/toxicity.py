@@ -17,7 +17,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -61,8 +61,8 @@ def text_features(stems: list[str]) -> Callable[[Column], Column]:
     leet = str.maketrans("01345$@!7", "oieassait")
     blank = {ord(c): " " for c in "\t\n\r\x0b\x0c.,;:!?\"'()[]{}<>«»„“”‚‘’¿¡-–—/\\|*_#~`=+&%"}
 
-    @F.pandas_udf("array<double>")
-    def features(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
         import ahocorasick
 
         finder = ahocorasick.Automaton()
@@ -93,7 +93,7 @@ def text_features(stems: list[str]) -> Callable[[Column], Column]:
             return [min(hits, 20.0), hits / words, min(near, 20.0), near / words, min(disguised, 20.0), len(strange) / words,
                     sum(len(w) for w in capital.findall(text)) / (len(text) + 1), text.count("!") / words, text.count("?") / words]
 
-        return pd.Series([describe(t) for t in texts])
+        return pa.array([describe(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
     return features
 
