@@ -11,6 +11,7 @@ from tagsmith.sinks.files import (
     read_bulk_records,
     read_latest,
     write_bulk_records,
+    write_region_files,
     write_snapshot,
     write_sorted_cell_files,
     write_to_store,
@@ -22,6 +23,7 @@ __all__ = [
     "read_bulk_records",
     "read_latest",
     "write_bulk_records",
+    "write_region_files",
     "write_snapshot",
     "write_sorted_cell_files",
     "write_to_store",

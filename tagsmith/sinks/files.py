@@ -7,8 +7,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagsmith.operators.cells import CELL_KEY, sorted_cells
+from tagsmith.operators.regions import cell_size, region_of, region_starts
 from tagsmith.session import new_load_name
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
@@ -126,3 +128,34 @@ def write_sorted_cell_files(cells: DataFrame, path: str, compression: Mapping[st
     if not families:
         return cells.limit(0).select(*CELL_KEY, "value")
     return spark.read.parquet(*[f"{path}/family={f}" for f in sorted(families)]).select(*CELL_KEY, "value")
+
+
+#: Most files that a bulk load takes for one region and family.
+MOST_REGION_FILES = 32
+
+
+def write_region_files(cells: DataFrame, path: str, starts: Sequence[str], file_bytes: int = 1 << 30) -> DataFrame:
+    """Stage cells for a bulk load into the regions that begin at ``starts`` (and at the lowest key).
+
+    Files go to ``<path>/region=<n>/family=<name>``, sorted by row key, family and
+    qualifier.  A region is written by as many tasks as it has ``file_bytes`` of
+    cells, 32 at most, each holding a key range of its own; so no file crosses a
+    region's bounds.  Returns the staged cells, with ``region``, read back.
+    """
+    sized = cells.select(*CELL_KEY, "value", region_of(F.col("row_key"), starts).alias("region"))
+    total = sized.groupBy("region").agg(F.sum(cell_size()).alias("bytes")).agg(F.max("bytes")).first()[0] or 0
+    files = min(MOST_REGION_FILES, max(1, -(-total // file_bytes)))
+    every = list(starts)
+    if files > 1:
+        # Cuts within each region; rows of very different size can bring more than a region may have.
+        within: dict[int, list[str]] = {}
+        for key in region_starts(cells, (len(starts) + 1) * files):
+            if key not in starts:
+                within.setdefault(sum(s.encode() < key.encode() for s in starts), []).append(key)
+        every += [key for cuts in within.values() for key in cuts[::-(-len(cuts) // (files - 1))]]
+        every.sort(key=str.encode)
+    placed = sized.withColumn("_file", region_of(F.col("row_key"), every, 0)).repartitionById(len(every) + 1, F.col("_file"))
+    (placed.drop("_file").sortWithinPartitions("region", "family", "row_key", "qualifier")
+     .write.mode("errorifexists").partitionBy("region", "family").parquet(path))
+    schema = T.StructType([*cells.select(*CELL_KEY, "value").schema.fields, T.StructField("region", T.IntegerType())])
+    return cells.sparkSession.read.schema(schema).parquet(path).select(*CELL_KEY, "value", "region")
