@@ -2,8 +2,8 @@
 
 Clean rows (a real ``yyyyMMdd`` day) go to a table partitioned by behaviour
 and day; rows with an unusable day go, whole and labelled with their log, to
-a quarantine table.  Both writes replace only the partitions they load, so a
-rerun over the same input leaves both tables unchanged.
+a quarantine table.  Each load replaces both tables, so a rerun over the same
+input leaves them unchanged.
 """
 
 from __future__ import annotations
@@ -40,18 +40,18 @@ def clean_and_quarantine(logs: dict[str, DataFrame]) -> tuple[DataFrame, DataFra
 def activity_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the three logs; return the clean activity table read back.
 
-    Tables: ``<out>/activity`` (clean, partitioned by behaviour and day) and
-    ``<out>/quarantine`` (by source log).  Each load adds a new version of
-    both; the newest is current (``sinks.read_latest``), so a rerun over the
-    same input leaves the current tables unchanged and nothing is deleted.
+    Tables: ``ingested_activity`` (clean, partitioned by behaviour and day) and
+    ``ingested_quarantine`` (by source log), catalog views of the newest version
+    below ``<out>``.  Each load adds a version of both, so a rerun over the same
+    input leaves the tables unchanged and nothing is deleted.
     Partitioned writes are clustered with the ``rebalance`` hint, so small
     days share files and a busy day is split over several writers.
     """
     out = out_dir or stable_run_dir(spark, "activity_ingest", base_dir)
     logs = {t: read_table(spark, base_dir, t) for t in ACTIVITY_TABLES}
     clean, bad = clean_and_quarantine(logs)
-    written = write_version(clean, f"{out}/activity", ("behaviour", "day"))
-    write_version(bad, f"{out}/quarantine", ("source_log",))
+    written = write_version(clean, f"{out}/activity", ("behaviour", "day"), "ingested_activity")
+    write_version(bad, f"{out}/quarantine", ("source_log",), "ingested_quarantine")
     return written.select(F.col("behaviour").cast("string"), "account_id", F.col("day").cast("date"), "ingest_ts")
 
 

@@ -299,9 +299,12 @@ def _window_days(begin: _dt.date, end: _dt.date) -> list[_dt.date]:
     return [begin + _dt.timedelta(days=i) for i in range((end - begin).days + 1)]
 
 
-def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                  table: str = "tag_membership") -> DataFrame:
     """Run every valid rule with its own terms, window and selector; store tag membership.
 
+    The current membership can be read by name, as ``table``.
+
     Invalid rules go, with their reason, to ``<out>/rejected``.  Membership is
     written to ``<out>/membership`` partitioned by tag, as a new version of
     that table (read the current one with ``sinks.read_latest``): every tag's
@@ -325,7 +328,7 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
     schema = "tag_id int, account_id string, weight double, position int"
     if span["b"] is None:
         # No rule can run: the current membership becomes empty.
-        return write_version(spark.createDataFrame([], schema), f"{out}/membership", ("tag_id",)).select(
+        return write_version(spark.createDataFrame([], schema), f"{out}/membership", ("tag_id",), table).select(
             "tag_id", "account_id", "weight", "position")
     activity = counted_activity(spark, tables, span["t"], span["b"], span["e"])
     # Scores feed several selection passes; materialise them once instead of
@@ -334,7 +337,7 @@ def tag_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None
                                         term_day_rows=span["n"]))
     selectors = terms.select("tag_id", "kind", "arg").distinct()
     members = select_per_tag(scores, selectors)
-    stored = write_version(members, f"{out}/membership", partition_by=("tag_id",))
+    stored = write_version(members, f"{out}/membership", ("tag_id",), table)
     return stored.select(F.col("tag_id").cast("int"), "account_id", "weight", F.col("position").cast("int"))
 
 

@@ -8,6 +8,8 @@ Nothing is ever deleted, and a merge never writes over its own input.
 
 from tagsmith.sinks.files import (
     append_to_text_table,
+    deliver,
+    publish_view,
     read_bulk_records,
     read_latest,
     write_bulk_records,
@@ -20,6 +22,8 @@ from tagsmith.sinks.files import (
 
 __all__ = [
     "append_to_text_table",
+    "deliver",
+    "publish_view",
     "read_bulk_records",
     "read_latest",
     "write_bulk_records",

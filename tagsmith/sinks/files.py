@@ -34,7 +34,26 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish_view(written: DataFrame, name: str, path: str) -> None:
+    """Make the catalog view ``name`` show ``written``, which was read back from Parquet at ``path``.
+
+    The view is replaced as a whole, so readers by name see one copy, the old or
+    the new one.  Column types are those of ``written``.  Text that the table is
+    partitioned by must not look like a number, as the catalog reads it as one.
+    """
+    if not _IDENTIFIER.match(name):
+        raise ValueError(f"not a table name: {name!r}")
+    files = bool(written.inputFiles())  # a partitioned write without rows leaves none
+    columns = ", ".join(f"CAST({_quoted(f.name) if files else 'NULL'} AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in written.schema.fields)
+    source = f" FROM parquet.{_quoted(path)}" if files else " WHERE false"
+    written.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns}{source}")
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = (), view: str | None = None) -> DataFrame:
     """Add ``df`` as the newest version of the table at ``root`` and return it read back.
 
     A table that each run replaces is kept as versions under ``<root>/data``;
@@ -42,13 +61,16 @@ def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) ->
     manifest ``<root>/versions``.  Readers take the newest manifest entry
     (``read_latest``), so a half-written version is never current, an empty
     version is current like any other, earlier versions stay as history, and
-    nothing is ever overwritten or deleted.
+    nothing is ever overwritten or deleted.  With ``view``, the catalog view of
+    that name then shows the new version.
     """
     version = f"v{new_load_name()}"
     path = f"{root}/data/version={version}"
     written = write_snapshot(df, path, partition_by)
     entry = df.sparkSession.createDataFrame([(version, path)], "version string, path string")
     entry.coalesce(1).write.mode("append").parquet(f"{root}/versions")
+    if view:
+        publish_view(written, view, path)
     return written
 
 
@@ -76,6 +98,38 @@ def write_to_store(df: DataFrame, fmt: str, options: Mapping[str, str] | None =
     writer.save(target) if target else writer.save()
 
 
+# Formats that write files below a path, with what they need to give values back unchanged.
+FILE_FORMATS: dict[str, dict[str, str]] = {
+    "parquet": {}, "orc": {}, "json": {},
+    "csv": {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true",
+            "nullValue": "\\N"},
+}
+
+
+def deliver(df: DataFrame, fmt: str, target: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace what ``target`` holds by ``df`` through any data source format; returns the target read back.
+
+    For file formats every delivery goes to a new folder below ``target``, and the
+    newest one counts (``<target>/versions`` lists them), so no file of the
+    target is ever removed.  Other formats get the rows in the mode
+    ``overwrite``, which their connector carries out.  Columns that are no plain
+    values travel as JSON text in ``csv``.
+    """
+    options, spark = dict(options or {}), df.sparkSession
+    if fmt not in FILE_FORMATS:
+        write_to_store(df, fmt, options, "overwrite", target)
+        return spark.read.format(fmt).options(**options).load(target).select(*df.columns)
+    options = FILE_FORMATS[fmt] | options
+    nested = [f for f in df.schema.fields if fmt == "csv" and isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
+    flat = df.withColumns({f.name: F.to_json(f.name) for f in nested})
+    version = new_load_name()
+    write_to_store(flat, fmt, options, "errorifexists", f"{target}/data/version={version}")
+    entry = spark.createDataFrame([(version, f"{target}/data/version={version}")], "version string, path string")
+    entry.coalesce(1).write.mode("append").parquet(f"{target}/versions")
+    stored = spark.read.format(fmt).options(**options).schema(flat.schema).load(f"{target}/data/version={version}")
+    return stored.withColumns({f.name: F.from_json(f.name, f.dataType) for f in nested}).select(*df.columns)
+
+
 def append_to_text_table(spark: SparkSession, df: DataFrame, table: str, location: str, ddl: str) -> None:
     """Create a comma-delimited text table if missing and append ``df`` by column position.
 
