@@ -79,11 +79,13 @@ def mix_sources(docs: DataFrame, key: list[str], n_shards: int = OUTPUT_SHARDS,
     local shuffle.  ``key`` names columns that tell rows apart.  A source's
     words differ from its target by at most half of one document.  Rows
     without words follow the others of their source.  Nulls are a source of
-    their own; an empty table stays empty.
+    their own; an empty table stays empty.  Columns that are added replace those
+    of the same name.
 
     A source of any size is ordered in cells of about 2,000 rows, and sums
     are carried from cell to cell.
     """
+    docs = docs.drop("source_no", "source_size", "documents", "target", "draws")
     targets = written(source_targets(docs.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))), "mix_targets")
     total = targets.agg(F.sum("target")).first()[0] or 0.0

@@ -117,8 +117,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Spans stand in the order of ``KINDS``, then by start; ``end`` is exclusive
     and both count characters.  Matches of one kind never overlap.  A null or
-    empty text has no spans.  Other columns stay.
+    empty text has no spans.  Other columns stay; one called ``found`` is replaced.
     """
+    docs = docs.drop("found") if text != "found" else docs
     names = [k.name for k in KINDS]
     rest = [c for c in docs.columns if c != text]
     whole = F.coalesce(F.col(text), F.lit(""))

@@ -66,9 +66,10 @@ def shard_by_ring(rows: DataFrame, key: list[str], n_shards: int, virtual_nodes:
 
     ``key`` names the columns that are hashed.  Rows that are equal in all of
     them lie on one arc and fill shards like any others; nulls hash like a
-    value.  An empty table stays empty.  ``rows`` is read twice, so pass a
-    stored table.
+    value.  An empty table stays empty.  Columns called shard or slot are
+    replaced.  ``rows`` is read twice, so pass a stored table.
     """
+    rows = rows.drop("shard", "slot")
     spark = rows.sparkSession
     positions, owners = ring(n_shards, virtual_nodes)
 

@@ -108,8 +108,8 @@ class ToxicityModel:
     scale: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """``docs`` with ``text`` replaced by ``score`` (0 to 1, higher: toxic is likelier)."""
-        rest = [c for c in docs.columns if c != text]
+        """``docs`` with ``text`` replaced by ``score`` (0 to 1, higher: toxic is likelier), also where there was one."""
+        rest = [c for c in docs.columns if c not in (text, "score")]
         if self.trees is None or self.scale is None:
             return docs.select(*rest, F.lit(self.rate).alias("score"))
         described = docs.select(*rest, array_to_vector(text_features(self.stems)(F.col(text))).alias("__features"))
