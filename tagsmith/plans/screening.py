@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,10 @@ from tagsmith.session import new_run_dir
 from tagsmith.sinks.files import write_snapshot
 from tagsmith.sources.tables import TableSet, read_table
 
+# The rule parser travels to the tasks, so executors need no copy of this package.
+for _module in (__name__, ScreenRule.__module__):
+    cloudpickle.register_pickle_by_value(sys.modules[_module])
+
 # Tables a screen rule may name.
 SCREEN_TABLES = ("holdings", "quotes", "asset_balances")
 # Text columns read as formula operands.
@@ -57,11 +65,16 @@ def formula_screen(spark: SparkSession, base_dir: str, rule_id: int = 1) -> Data
 
 
 def screen_rule_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(rule_id, valid, reason) for every stored screen rule."""
-    cols = _columns(_tables(spark, base_dir))
-    checked = [(r["rule_id"], *parse_screen_rule(r["rule_id"], r["rule"], cols)) for r in _stored_rules(spark, base_dir)]
-    return spark.createDataFrame([(i, rule is not None, reason) for i, rule, reason in checked],
-                                 "rule_id int, valid boolean, reason string")
+    """(rule_id, valid, reason) for every stored screen rule, checked where the rules are read."""
+    columns = _columns(_tables(spark, base_dir))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reasons = [parse_screen_rule(*rule, columns)[1] for rule in zip(*(batch.column(c).to_pylist() for c in ("rule_id", "rule")))]
+            yield pa.RecordBatch.from_arrays([batch.column("rule_id"), pa.array([r is None for r in reasons], pa.bool_()), pa.array(reasons, pa.string())],
+                                             names=["rule_id", "valid", "reason"])
+
+    return read_table(spark, base_dir, "screen_rules").select("rule_id", "rule").mapInArrow(check, "rule_id int, valid boolean, reason string")
 
 
 def screen_all_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
