@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagsmith.llm.common import read_table, written
+from tagsmith.llm.common import read_table, release_memory, written
 from tagsmith.llm.shingles import Shingler, mix
 
 LONGEST = 5
@@ -165,7 +165,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
     for batch in batches:
         for i in range(len(batch)):
             yield _Shard(batch.slice(i, 1).to_pylist()[0])
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
 
 def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsmith.llm.common import read_table, written
+from tagsmith.llm.common import read_table, release_memory, written
 from tagsmith.llm.components import connected_components
 from tagsmith.llm.shingles import Shingler, mix
 from tagsmith.operators.sizing import broadcast_if_small
@@ -91,6 +91,7 @@ def sign_texts(docs: DataFrame, words: int) -> DataFrame:
                 [part.column("doc_id"), pa.array(counts), *(pa.array(s.view("i8")).take(take) for s in sums),
                  lists.take(take), raw.take(take)],
                 names=["doc_id", "n_shingles", "node", "check", "posts", "signature"])
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, _SIGNED)
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagsmith.llm.common import read_table, written
+from tagsmith.llm.common import read_table, release_memory, written
 from tagsmith.llm.tokenizing import slices, text_encoder, tokenizer_json
 
 _RANGE = 1024
@@ -29,6 +29,7 @@ def token_lengths(docs: DataFrame, definition: str) -> DataFrame:
             for _, part in slices(batch.column("text").to_pylist()):
                 yield pa.RecordBatch.from_pydict({"n_tokens": pa.array([len(x) for x in encoder.encode(part)],
                                                                        pa.int64())})
+        release_memory()
 
     return docs.select("text").mapInArrow(lengths, "n_tokens long")
 

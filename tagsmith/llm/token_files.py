@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagsmith.llm.common import read_table
+from tagsmith.llm.common import read_table, release_memory
 from tagsmith.llm.tokenizing import slices, text_encoder, tokenizer_json
 from tagsmith.session import new_run_dir
 
@@ -152,6 +152,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
                         first, held, doc_ids, ids = first + held, 0, [], []
         if ids:
             yield frame()
+        release_memory()
 
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                .repartitionByRange("doc_id")

@@ -24,7 +24,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsmith.llm.common import read_table, written
+from tagsmith.llm.common import read_table, release_memory, written
 
 MAX_ROWS = 20_000
 MAX_LEXICON = 2_000
@@ -93,7 +93,9 @@ def text_features(stems: list[str]) -> Callable[[Column], Column]:
             return [min(hits, 20.0), hits / words, min(near, 20.0), near / words, min(disguised, 20.0), len(strange) / words,
                     sum(len(w) for w in capital.findall(text)) / (len(text) + 1), text.count("!") / words, text.count("?") / words]
 
-        return pa.array([describe(t.as_py()) for t in texts], pa.list_(pa.float64()))
+        found = pa.array([describe(t.as_py()) for t in texts], pa.list_(pa.float64()))
+        release_memory()
+        return found
 
     return features
 
