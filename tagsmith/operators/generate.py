@@ -1,32 +1,27 @@
 """Large repeatable synthetic tables whose columns follow a real table's values.
 
 Each generated cell is drawn independently from the non-null values of the
-matching source column, repeats acting as weights.  The draw for row ``id``
-and column ``c`` is ``u = xxhash64(seed, c, id) mod total_c``; ``u`` is looked
-up in the column's cumulative value counts.  The draw depends only on seed,
-column and id, so the output is the same for any partitioning.
-
-The lookup is an equi-join: the count range ``[0, total)`` is cut into
-``BUCKETS`` equal buckets and each distinct value is listed under every bucket
-its count interval touches (distinct values + buckets rows per column).  A
-generated row joins on its bucket and keeps the one interval holding ``u``.
-The listing is materialised once (checkpoint); when it is small (checked)
-it is broadcast and generation needs no shuffle at all.
+matching source column, repeats acting as weights.  The draw depends only on
+seed, column and row id, so the output is the same for any partitioning.
+
+The lookup is an alias table: each column has as many slots as distinct values,
+all equally likely, and a slot holds one value or is shared by two.  A row hashes
+to a slot and, by a second hash, to one of its values, so it meets one row of
+the table however many values there are.  The table is computed once; when it
+is small (checked) it is broadcast and generation needs no shuffle at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagsmith.operators.running import running_totals
 from tagsmith.operators.sizing import broadcast_if_small
 from tagsmith.session import materialize
 
-BUCKETS = 4096
-_ROW_BITS = 33
-
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, value as text, cnt) over the non-null values of ``columns``."""
@@ -36,51 +31,65 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def cumulative_counts(counts: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Add ``start``: the sum of ``cnt`` over earlier values of the same column.
+def alias_slots(counts: DataFrame) -> DataFrame:
+    """Slots of each column of ``counts`` (column_name, value, cnt).
+
+    Columns: column_name, slot (from 0), value, own (how many of ``total`` equal
+    parts of the slot are the value's), other (whose the rest is), n (slots of
+    the column) and total (the sum of its counts).
 
-    Distributed prefix sum: range-partition by (column_name, value),
-    checkpoint, sum each partition (one row per partition, broadcast back as
-    offsets) and run a window inside each range partition only.
+    A value's parts are its count times n.  Values with fewer parts than a slot
+    lack some; the others have some to give.  In a fixed order, the first giver
+    with parts left fills up a slot, even beyond what it can spare; the next
+    giver then makes up for that in the first one's own slot.  Who fills whom
+    follows from running totals of what is lacking and given.
     """
-    order = [F.col("column_name").asc(), F.col("value").asc()]
-    ranged = (counts.repartitionByRange(num_partitions, *order) if num_partitions
-              else counts.repartitionByRange(*order))
-    tagged = materialize(ranged.sortWithinPartitions(*order)
-                         .withColumn("_rid", F.monotonically_increasing_id())
-                         .withColumn("_pid", F.shiftright("_rid", _ROW_BITS)))
-    part_sums = tagged.groupBy("_pid").agg(F.sum("cnt").alias("_psum"))
-    offsets = part_sums.select("_pid", F.coalesce(F.sum("_psum").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    within = F.coalesce(F.sum("cnt").over(Window.partitionBy("_pid").orderBy("_rid").rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0))
-    global_start = tagged.join(F.broadcast(offsets), "_pid").withColumn("_g", F.col("_off") + within)
-    column_base = global_start.groupBy("column_name").agg(F.min("_g").alias("_base"), F.sum("cnt").alias("total"))
-    return (global_start.join(F.broadcast(column_base), "column_name")
-            .select("column_name", "value", "cnt", (F.col("_g") - F.col("_base")).alias("start"), "total"))
-
-
-def bucket_lookup(cumulative: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Each value listed under every bucket its interval ``[start, start + cnt)`` touches."""
-    lo = F.expr(f"start * {buckets} div total")
-    hi = F.expr(f"(start + cnt - 1) * {buckets} div total")
-    return cumulative.select("column_name", "value", "start", (F.col("start") + F.col("cnt")).alias("stop"),
-                             F.explode(F.sequence(lo, hi)).alias("bucket"))
-
-
-def _draw(rows: DataFrame, table: DataFrame, totals: dict, field: str, seed: int, keys: Sequence[str],
+    sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"), F.sum("cnt").alias("total"))  # one row per column
+    parts = (F.col("cnt").cast("decimal(18,0)") * F.col("n").cast("decimal(18,0)") - F.col("total")).cast("decimal(37,0)")
+    items = (counts.join(F.broadcast(sizes), "column_name").withColumn("spare", parts)
+             .withColumn("gives", (F.col("spare") > 0).cast("long")).withColumn("takes", (F.col("spare") <= 0).cast("long"))
+             .withColumn("given", F.greatest("spare", F.lit(0))).withColumn("lacking", F.greatest(-F.col("spare"), F.lit(0))))
+    run = running_totals(items, [F.col("column_name").asc(), F.col("value").asc()], ["gives", "takes", "given", "lacking"])
+    giver = F.col("gives") == 1
+    # Takers stand where their lack begins, givers where what they can spare ends.
+    at = F.when(giver, F.col("before_given") + F.col("given")).otherwise(F.col("before_lacking"))
+    marks = running_totals(run.select(F.col("place").alias("item"), "gives", "takes", at.alias("at")),
+                           [F.col("at").asc(), F.col("gives").desc(), F.col("item").asc()], ["gives", "takes"]).select(
+        "item", F.col("before_gives").alias("filler"), (F.col("before_takes") - 1).alias("last_taker"))
+    givers = run.where(giver).select(F.col("before_gives").alias("giver_no"), F.col("value").alias("other"))
+    takers = run.where(~giver).select(F.col("before_takes").alias("taker_no"), (F.col("before_lacking") + F.col("lacking")).alias("taken"))
+    firsts = run.groupBy("column_name").agg(F.min("place").alias("first"))  # one row per column
+    over = F.greatest(F.coalesce(F.col("taken") - F.col("before_given") - F.col("given"), F.lit(0)), F.lit(0))
+    own = F.when(giver, F.col("total") - over).otherwise(F.col("total") + F.col("spare"))
+    return (run.join(marks, F.col("place") == F.col("item"))
+            .join(givers, F.col("giver_no") == F.when(giver, F.col("before_gives") + 1).otherwise(F.col("filler")), "left")
+            .join(takers, giver & (F.col("taker_no") == F.col("last_taker")), "left")
+            .join(F.broadcast(firsts), "column_name")
+            .select("column_name", (F.col("place") - F.col("first")).alias("slot"), "value", own.cast("long").alias("own"), "other", "n", "total"))
+
+
+def _lookup(counts: DataFrame) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+    """The alias table of ``counts``, and each column's number of slots and total count."""
+    slots = materialize(alias_slots(counts))
+    sizes = {r["column_name"]: (r["n"], r["total"]) for r in slots.where("slot = 0").collect()}  # one row per column
+    return broadcast_if_small(slots.select("column_name", "slot", "value", "own", "other")), sizes
+
+
+def _draw(rows: DataFrame, table: DataFrame, sizes: dict[str, tuple[int, int]], field: str, seed: int, keys: Sequence[str],
           out_type) -> DataFrame:
-    """Add column ``field`` drawn for each row from the lookup ``table`` (see module docstring)."""
-    total = totals.get(field)
-    if not total:
+    """Add column ``field`` drawn for each row from the alias ``table`` (see module docstring)."""
+    if field not in sizes:
         return rows.withColumn(field, F.lit(None).cast(out_type))
-    u = F.pmod(F.xxhash64(F.lit(seed), F.lit(field), *[F.col(k) for k in keys]), F.lit(total))
-    rows = rows.withColumn("_u", u).withColumn("_b", F.expr(f"_u * {BUCKETS} div {total}"))
+    n, total = sizes[field]
+
+    def pick(purpose: str, size: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), F.lit(field), *[F.col(k) for k in keys]), F.lit(size))
+
     side = table.where(F.col("column_name") == field).select(
-        F.col("bucket").alias("_b"), F.col("start").alias("_lo"), F.col("stop").alias("_hi"),
-        F.col("value").alias("_val"))
-    return (rows.join(side, "_b").where((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
-            .withColumn(field, F.col("_val").cast(out_type)).drop("_u", "_b", "_lo", "_hi", "_val"))
+        F.col("slot").alias("_slot"), F.col("own").alias("_own"), F.col("value").alias("_val"), F.col("other").alias("_other"))
+    value = F.when(pick("part", total) < F.col("_own"), F.col("_val")).otherwise(F.col("_other"))
+    return (rows.withColumn("_slot", pick("slot", n)).join(side, "_slot")
+            .withColumn(field, value.cast(out_type)).drop("_slot", "_own", "_val", "_other"))
 
 
 def generate_like(spark: SparkSession, source: DataFrame, columns: Sequence[str], n: int, seed: int,
@@ -89,13 +98,10 @@ def generate_like(spark: SparkSession, source: DataFrame, columns: Sequence[str]
 
     Columns keep the source's types.  A column with no non-null value is all null.
     """
-    lookup = cumulative_counts(value_counts(source, columns))
-    # One row per generated column: the number of non-null values drawn from.
-    totals = {r["column_name"]: r["total"] for r in lookup.select("column_name", "total").distinct().collect()}
-    table = broadcast_if_small(materialize(bucket_lookup(lookup)))
+    table, sizes = _lookup(value_counts(source, columns))
     rows = spark.range(1, n + 1, numPartitions=num_partitions).withColumnRenamed("id", id_col)
     for c in columns:
-        rows = _draw(rows, table, totals, c, seed, [id_col], source.schema[c].dataType)
+        rows = _draw(rows, table, sizes, c, seed, [id_col], source.schema[c].dataType)
     return rows.select(F.col(id_col).cast("long").alias(id_col), *columns)
 
 
@@ -119,15 +125,12 @@ def generate_wide_lines(spark: SparkSession, sources: Sequence[tuple[DataFrame,
     for df, column in sources:
         part = value_counts(df, [column])
         counts = part if counts is None else counts.unionByName(part)
-    lookup = cumulative_counts(counts)
-    # One row per source field.
-    totals = {r["column_name"]: r["total"] for r in lookup.select("column_name", "total").distinct().collect()}
-    table = broadcast_if_small(materialize(bucket_lookup(lookup)))
+    table, sizes = _lookup(counts)
     cells = spark.range(start, end, numPartitions=num_partitions).select(
         "id", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("grp"))
     fields = [column for _, column in sources]
     for f in fields:
-        cells = _draw(cells, table, totals, f, seed, ["grp", "id"], "string")
+        cells = _draw(cells, table, sizes, f, seed, ["grp", "id"], "string")
     texts = [csv_field(F.col(f)) for f in fields]
     parts = cells.select("id", F.struct("grp", F.concat_ws(",", F.col("id").cast("string"), *texts).alias("text"))
                          .alias("part"))

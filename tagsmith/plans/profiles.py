@@ -33,7 +33,7 @@ from tagsmith.plans.tagging import (
     TAG_ALL_ACCOUNTS_SQL,
     tag_accounts,
 )
-from tagsmith.session import new_load_name, new_run_dir, stable_run_dir
+from tagsmith.session import materialize, new_load_name, new_run_dir, stable_run_dir
 from tagsmith.sinks.files import read_bulk_records, write_bulk_records, write_snapshot
 from tagsmith.sources.tables import PROFILE_ATTRIBUTES, TableSet, read_table
 
@@ -94,7 +94,7 @@ def tag_member_mix(spark: SparkSession, base_dir: str, tag_id: int = 1001) -> Da
     Columns: attribute, value, members, accounts, member_share, account_share
     (shares of the tag's members and of all profiled accounts).
     """
-    members = broadcast_if_small(tag_accounts(spark, base_dir, tag_id).select("account_id", F.lit(1).alias("_m")))
+    members = broadcast_if_small(materialize(tag_accounts(spark, base_dir, tag_id).select("account_id", F.lit(1).alias("_m"))))
     snapshot = profile_snapshot(spark, base_dir)
     low = (F.floor(F.col("age") / 10) * 10).cast("int")
     band = F.when(F.col("age").between(0, 120), F.concat(low.cast("string"), F.lit("-"), (low + 9).cast("string")))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tagsmith.operators.generate import generate_like
+from tagsmith.operators.generate import alias_slots, generate_like
 from tagsmith.plans import profiles, tagging
 from tagsmith.sources.tables import read_table
 
@@ -26,6 +27,21 @@ def test_generated_rows_repeat_for_any_partitioning(spark, sf_small):
     assert sorted(a.collect()) != sorted(c.collect())
 
 
+def test_slots_hold_each_value_by_its_weight(spark):
+    """Each slot has two values at most, and a value's parts over all slots are exactly its count times the slots."""
+    rng = random.Random(5)
+    counts = [(c, f"v{i}", int(rng.paretovariate(0.7))) for c, n in (("a", 300), ("b", 1), ("c", 40)) for i in range(n)]
+    counts += [("even", str(i), 7) for i in range(20)] + [("two", "x", 1), ("two", "y", 10 ** 12)]
+    slots = alias_slots(spark.createDataFrame(counts, "column_name string, value string, cnt long").repartition(5)).collect()
+    parts, sizes = Counter(), Counter(c for c, _, _ in counts)
+    for s in slots:
+        assert 0 <= s["own"] <= s["total"] and (s["own"] == s["total"] or s["other"] is not None)
+        parts[s["column_name"], s["value"]] += s["own"]
+        parts[s["column_name"], s["other"]] += s["total"] - s["own"]
+    assert {k: v for k, v in parts.items() if v} == {(c, v): n * sizes[c] for c, v, n in counts}
+    assert {(s["column_name"], s["slot"]) for s in slots} == {(c, i) for c, n in sizes.items() for i in range(n)}
+
+
 def test_generated_shares_follow_source(spark, sf_mid):
     source = read_table(spark, sf_mid, "account_profiles")
     rows = profiles.generate_profiles(spark, sf_mid, n=200_000, seed=11)
