@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagsmith.session import materialize, shuffle_partitions
-from tagsmith.sinks.files import read_latest, write_snapshot, write_version
+from tagsmith.sinks.files import read_latest, write_version
 
 _MANIFEST = "bucket int, buckets int, path string, rows long, digest string, origin string"
 
