@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,10 +70,12 @@ class BucketedTable:
             return self.spark.createDataFrame([], self._stored)
         return self.spark.read.schema(self._stored).parquet(*paths)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int").alias("bucket")
+
     def _keyed(self, rows: DataFrame) -> DataFrame:
         names = self.columns.names
-        return rows.select(*names, F.xxhash64(*names).alias("row_hash"),
-                           F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int").alias("bucket"))
+        return rows.select(*names, F.xxhash64(*names).alias("row_hash"), self._bucket())
 
     def replace(self, rows: DataFrame, origin: str = "") -> list[int]:
         """Make the table hold exactly ``rows``; returns the buckets that were written.
@@ -90,7 +92,7 @@ class BucketedTable:
             if manifest:
                 before = self._read(manifest, changed)
                 known = [*self.keys, "row_hash"]
-                kept = before.join(new.select(*known, "bucket"), known).select(*self._stored.names, "bucket")
+                kept = before.join(new.select(known), known, "left_semi").select(*self._stored.names, self._bucket())
                 new = self._derived(new.join(before.select(known), known, "left_anti")).unionByName(kept)
             else:
                 new = self._derived(new)
@@ -109,9 +111,8 @@ class BucketedTable:
         differing = load.join(before.select(*self.keys, "row_hash"), [*self.keys, "row_hash"], "left_anti")
         changed = sorted(r["bucket"] for r in differing.select("bucket").distinct().collect())
         if changed:
-            bucket = F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int").alias("bucket")
             kept = self._read(manifest, changed).join(differing.select(*self.keys), self.keys, "left_anti")
-            merged = kept.select(*self._stored.names, bucket).unionByName(self._derived(differing))
+            merged = kept.select(*self._stored.names, self._bucket()).unionByName(self._derived(differing))
             self._write(manifest, merged, changed, next((b["origin"] for b in manifest.values()), ""))
         return changed
 
