@@ -26,7 +26,7 @@ def token_lengths(docs: DataFrame, definition: str) -> DataFrame:
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(definition)
         for batch in batches:
-            for _, part in slices(batch.column("text").to_pylist()):
+            for _, part in slices(batch.column("text")):
                 yield pa.RecordBatch.from_pydict({"n_tokens": pa.array([len(x) for x in encoder.encode(part)],
                                                                        pa.int64())})
         release_memory()

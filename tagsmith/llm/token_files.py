@@ -139,10 +139,10 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
                 "data": pa.array([write_frame(doc_ids, ids)], pa.binary())})
 
         for batch in batches:
-            numbers, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
+            numbers = batch.column("doc_id").to_pylist()
             if numbers:
                 shard = batch.column("shard")[0].as_py()
-            for start, part in slices(texts):
+            for start, part in slices(batch.column("text")):
                 for i, found in enumerate(encoder.encode(part)):
                     doc_ids.append(numbers[start + i])
                     ids.append(np.concatenate([found, end]))

@@ -15,7 +15,7 @@ import os
 import re
 import sys
 import types
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -129,14 +129,11 @@ def text_encoder(definition: str) -> TextEncoder:
     return held["encoder"]
 
 
-def slices(texts: Sequence[str | None], max_chars: int = 4_000_000) -> Iterable[tuple[int, list[str]]]:
-    """Runs of ``texts`` of about ``max_chars`` characters, each with its first position; nulls become empty."""
-    start, chunk, chars = 0, [], 0
-    for i, text in enumerate(texts):
-        chunk.append(text or "")
-        chars += len(chunk[-1])
-        if chars >= max_chars:
-            yield start, chunk
-            start, chunk, chars = i + 1, [], 0
-    if chunk:
-        yield start, chunk
+def slices(texts: pa.Array, max_bytes: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
+    """Runs of ``texts`` of about ``max_bytes`` on average, each with its first position; nulls become empty.
+
+    Only one run at a time is turned into Python strings.
+    """
+    step = max(1, int(len(texts) * max_bytes / max(1, texts.nbytes)))
+    for start in range(0, len(texts), step):
+        yield start, [text or "" for text in texts.slice(start, step).to_pylist()]
