@@ -119,3 +119,24 @@ def test_approximations_on_real_scores(spark, sf_mid):
 def test_number_rows_with_adaptive_partitions(spark, scores):
     got = sorted((r["account_id"], r["weight"], r["position"]) for r in number_rows(scores, score_order()).collect())
     assert got == sorted(_brute([(r[0], r[1]) for r in scores.collect()], 10**9))
+
+
+def test_percentages_sort_only_what_can_be_selected(spark, monkeypatch):
+    """Weights without order (null, infinite, not a number) and of both signs keep their places, too."""
+    rnd, sizes = random.Random(5), []
+    odd = [(f"o{i}", w) for i, w in enumerate([None, math.inf, -math.inf, math.nan, 0.0, -2.5, 1e300])]
+    rows = odd + [(f"{i:05d}", rnd.choice([-1, 1]) * rnd.random() * 10 ** rnd.randrange(6)) for i in range(4000)]
+    scores = spark.createDataFrame([(t, *r) for t in (1, 2) for r in rows], "tag_id int, account_id string, weight double")
+    sels = spark.createDataFrame([(1, "percent", 5), (2, "min", 1500)], "tag_id int, kind string, arg long")
+
+    def counted(df, *args, **options):
+        sizes.append(df.count())
+        return number_rows(df, *args, **options)
+
+    monkeypatch.setattr(selection, "number_rows", counted)
+    got = {(r["tag_id"], r["position"]): r["account_id"] for r in select_per_tag(scores, sels).collect()}
+    key = {1: -F.col("weight"), 2: F.col("weight")}
+    for tag, n in ((1, percent_count(len(rows), 5)), (2, 1500)):
+        want = scores.where(F.col("tag_id") == tag).orderBy(key[tag].asc(), "account_id").limit(n).collect()
+        assert [got[tag, i + 1] for i in range(n)] == [r["account_id"] for r in want]
+    assert len(got) <= sizes[0] < len(got) * 1.1
