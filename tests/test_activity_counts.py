@@ -90,3 +90,9 @@ def test_fast_growing_rules_end_no_run(spark, sf_small, tmp_path):
     for job in (tagging.tag_score_drift, tagging.tag_all_rules, tagging.tag_daily_history, stream_tag_scores):
         weights = [r["weight"] for r in job(spark, str(tmp_path)).collect()]
         assert max(w for w in weights if w is not None) > 1e25
+
+
+def test_only_counts_are_shuffled_for_scores(spark, sf_small):
+    """Each count meets many terms or days; sums per account follow without moving those rows."""
+    plan = tagging.tag_daily_history(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(account_id" in plan and "hashpartitioning(as_of#" not in plan
