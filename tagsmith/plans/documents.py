@@ -35,6 +35,7 @@ def merged_documents(spark: SparkSession, tables: TableSet, new_docs: DataFrame,
     stored = BucketedTable(spark, root, ["doc_id"], TABLE_SCHEMAS["profile_docs"])
     origin = file_signature(docs)
     if origin is None or origin != stored.origin():
-        stored.replace(docs, origin or "")
-    stored.upsert(new_docs)
+        stored.replace_merged(docs, new_docs, origin or "")
+    else:
+        stored.upsert(new_docs)
     return stored.read()

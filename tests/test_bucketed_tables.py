@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagsmith.operators.documents import scan_profile_documents, upsert_documents
-from tagsmith.plans import profiles
+from tagsmith.plans import cells, profiles
 from tagsmith.plans.documents import typed_documents
 from tagsmith.sinks.buckets import BucketedTable
 from tagsmith.sources.tables import TableSet, read_table, table_schema
@@ -74,7 +74,7 @@ def test_derived_columns_are_kept_for_unchanged_rows(spark, scratch):
 @pytest.fixture()
 def base(sf_small, scratch, tmp_path):
     for name in ("profile_docs", "account_profiles"):
-        shutil.copy(f"{sf_small}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{sf_small}/{name}.parquet", tmp_path / f"{name}.parquet")  # without the mode, as tests write these
     return str(tmp_path)
 
 
@@ -103,6 +103,11 @@ def test_merges_equal_a_full_rewrite(spark, base):
         assert sorted((r["doc_id"], r["source"]) for r in profiles.doc_upsert(spark, base).collect()) == want
 
 
+def test_a_new_store_is_merged_in_one_write(spark, sf_small, tmp_path):
+    store = cells.cell_upsert(spark, sf_small, str(tmp_path))
+    assert written_rows(spark, f"{tmp_path}/store") == store.count() > 0
+
+
 def test_documents_are_appended_to_one_index(spark, base, tmp_path):
     out = f"{tmp_path}/out"
     first, second = (profiles.doc_json_append(spark, base, out) for _ in range(2))
