@@ -120,9 +120,10 @@ def doc_tag_update(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """
     out = out_dir or new_run_dir(spark, "doc_tag_update")
     tags = tag_all_rules(spark, base_dir).groupBy("account_id").agg(F.array_sort(F.collect_set("tag_id")).alias("tags"))
-    parsed = read_table(spark, base_dir, "profile_docs").select(
-        "doc_id", "source", parse_object(F.col("source")).alias("_v"), F.lit(True).alias("_stored"))
-    joined = parsed.join(tags.withColumnRenamed("account_id", "doc_id"), "doc_id", "full_outer")
+    docs = read_table(spark, base_dir, "profile_docs").select("doc_id", "source", F.lit(True).alias("_stored"))
+    # Documents are parsed after they moved, and once each: a generator's output is not computed again where it is used.
+    joined = docs.join(tags.withColumnRenamed("account_id", "doc_id"), "doc_id", "full_outer").select(
+        "*", F.explode(F.array(parse_object(F.col("source")))).alias("_v"))
     fields = F.try_variant_get("_v", "$", "map<string,variant>")
     others = F.map_filter(fields, lambda name, value: name != "tag_ids")
     tagged = F.when(F.col("tags").isNull(), others).otherwise(

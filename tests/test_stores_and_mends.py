@@ -122,3 +122,11 @@ def test_tags_are_written_into_documents(spark, sf_small):
         want.pop("tag_ids", None)
         assert json.loads(row.source) == want | ({"tag_ids": tags} if tags else {})
         assert row.tag_ids == (tags or None)
+
+
+def test_documents_are_parsed_after_they_moved(spark, sf_small, monkeypatch):
+    """The join with tags moves the texts alone, without their parsed form."""
+    plans, write = [], stores.write_snapshot
+    monkeypatch.setattr(stores, "write_snapshot", lambda df, path: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df, path))
+    stores.doc_tag_update(spark, sf_small)
+    assert -1 < plans[0].index("parse_json") < plans[0].index("Join FullOuter")
