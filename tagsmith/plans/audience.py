@@ -18,12 +18,13 @@ def build_audience(members: DataFrame, include: Sequence[int], exclude: Sequence
 
     ``members`` has tag_id and account_id; ``tag_ids`` lists all tags of an account, ascending.
     """
-    tags = members.groupBy("account_id").agg(F.sort_array(F.collect_set("tag_id")).alias("tag_ids"))
+    # The cohort first, so that only its accounts' tags are gathered.
+    tags = members.join(cohort.select("account_id"), "account_id", "left_semi").groupBy("account_id").agg(F.sort_array(F.collect_set("tag_id")).alias("tag_ids"))
 
     def has(wanted: Sequence[int]):
         return F.arrays_overlap("tag_ids", F.array(*map(F.lit, wanted)).cast("array<int>"))
 
-    return tags.where(has(include) & ~has(exclude)).join(cohort.select("account_id"), "account_id", "left_semi")
+    return tags.where(has(include) & ~has(exclude))
 
 
 def audience_delivery(spark: SparkSession, base_dir: str, include: Sequence[int] = (1002, 1005, 1006),

@@ -98,3 +98,17 @@ def test_audience_matches_its_definition(spark, sf_mid, tmp_path):
     for fmt in ("parquet", "csv"):
         got = audience.audience_delivery(spark, sf_mid, include=(1006, 1002, 1005), fmt=fmt, target=f"{tmp_path}/{fmt}")
         assert dict(rows_of(got)) == want
+
+
+def test_only_the_cohorts_tags_are_gathered(spark):
+    members = spark.createDataFrame([(i % 3, str(i % 50)) for i in range(300)], "tag_id int, account_id string")
+    cohort = spark.createDataFrame([("7",), ("8",)], "account_id string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chosen = audience.build_audience(members, [0, 1], [5], cohort)
+        plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Aggregate") < plan.index("Join LeftSemi")
+        assert {r["account_id"] for r in chosen.collect()} == {"7", "8"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
