@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +131,8 @@ def test_documents_are_parsed_after_they_moved(spark, sf_small, monkeypatch):
     monkeypatch.setattr(stores, "write_snapshot", lambda df, path: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df, path))
     stores.doc_tag_update(spark, sf_small)
     assert -1 < plans[0].index("parse_json") < plans[0].index("Join FullOuter")
+
+
+def test_overlap_moves_members_by_account_or_tag_only(spark, sf_small):
+    plan = tagging.tag_overlap(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(tag_id#\d+, account_id", plan)
