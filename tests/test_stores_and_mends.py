@@ -130,7 +130,7 @@ def test_documents_are_parsed_after_they_moved(spark, sf_small, monkeypatch):
     plans, write = [], stores.write_snapshot
     monkeypatch.setattr(stores, "write_snapshot", lambda df, path: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df, path))
     stores.doc_tag_update(spark, sf_small)
-    assert -1 < plans[0].index("parse_json") < plans[0].index("Join FullOuter")
+    assert -1 < plans[0].index("parseJson") < plans[0].index("Join FullOuter")
 
 
 def test_overlap_moves_members_by_account_or_tag_only(spark, sf_small):
