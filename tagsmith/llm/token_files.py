@@ -41,6 +41,11 @@ def _bits(values: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(values.astype("f8") + 1)).astype("u1")
 
 
+def _groups(blocks: np.ndarray, most: int = 256) -> Iterator[np.ndarray]:
+    """``blocks`` a few at a time, as their single bits take much memory."""
+    return (blocks[i:i + most] for i in range(0, len(blocks), most))
+
+
 def pack_blocks(ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """(smallest ids, widths, exception counts, first bytes, packed bytes, exception places, exception high bits)."""
     short = -len(ids) % BLOCK
@@ -49,16 +54,16 @@ def pack_blocks(ids: np.ndarray) -> tuple[np.ndarray, ...]:
     away = table - low[:, None]
     at = int(PERCENTILE * (BLOCK - 1))
     width = _bits(np.partition(away, at, axis=1)[:, at]) if len(table) else np.zeros(0, "u1")
-    high = (away.astype("u8") >> width[:, None].astype("u8")).astype("u4")
+    high = away >> width[:, None].astype("u4")
     rows, places = np.nonzero(high)
     ends = np.cumsum(width.astype("u8") * (BLOCK // 8), dtype="u8")
     starts = ends - width.astype("u8") * (BLOCK // 8)
     packed = np.zeros(int(ends[-1]) if len(ends) else 0, "u1")
     for w in np.unique(width[width > 0]).tolist():
-        own = np.flatnonzero(width == w)
-        bits = ((away[own][:, :, None] >> np.arange(w, dtype="u4")) & 1).astype("u1")
-        packed[starts[own].astype("i8")[:, None] + np.arange(w * BLOCK // 8)] = np.packbits(
-            bits.reshape(len(own), -1), axis=1)
+        for own in _groups(np.flatnonzero(width == w)):
+            bits = np.unpackbits(away[own].astype("<u4").view("u1").reshape(-1, 4), axis=1, count=w, bitorder="little")
+            packed[starts[own].astype("i8")[:, None] + np.arange(w * BLOCK // 8)] = np.packbits(
+                bits.reshape(len(own), -1), axis=1)
     counts = np.bincount(rows, minlength=len(table)).astype("u2")
     return low, width, counts, starts, packed, places.astype("u1"), high[rows, places]
 
@@ -68,10 +73,11 @@ def unpack_blocks(low: np.ndarray, width: np.ndarray, counts: np.ndarray, starts
     """The ids of the given blocks; the exact inverse of ``pack_blocks``, padding included."""
     away = np.zeros((len(low), BLOCK), "u4")
     for w in np.unique(width[width > 0]).tolist():
-        own = np.flatnonzero(width == w)
-        data = packed[starts[own].astype("i8")[:, None] + np.arange(w * BLOCK // 8)]
-        bits = np.unpackbits(data, axis=1).reshape(len(own), BLOCK, w)
-        away[own] = np.bitwise_or.reduce(bits.astype("u4") << np.arange(w, dtype="u4"), axis=2)
+        for own in _groups(np.flatnonzero(width == w)):
+            data = packed[starts[own].astype("i8")[:, None] + np.arange(w * BLOCK // 8)]
+            bits = np.zeros((len(own) * BLOCK, 32), "u1")
+            bits[:, :w] = np.unpackbits(data, axis=1).reshape(-1, w)
+            away[own] = np.packbits(bits, axis=1, bitorder="little").view("<u4").reshape(-1, BLOCK)
     rows = np.repeat(np.arange(len(low)), counts)
     away[rows, places] |= (high.astype("u8") << width[rows].astype("u8")).astype("u4")
     return (away + low[:, None]).reshape(-1)
@@ -150,6 +156,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
                     if held >= FRAME_IDS:
                         yield frame()
                         first, held, doc_ids, ids = first + held, 0, [], []
+                        release_memory()
         if ids:
             yield frame()
         release_memory()

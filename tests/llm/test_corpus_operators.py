@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -84,6 +85,15 @@ def library_ids(texts: list[str | None]) -> list[list[int]]:
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_packing_a_frame_takes_little_memory():
+    ids = [np.random.default_rng(4).integers(0, 50_000, token_files.FRAME_IDS).astype("<u4")]
+    tracemalloc.start()
+    token_files.Frame(token_files.write_frame([1], ids)).ids()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * ids[0].nbytes
+
+
 def test_token_files_hold_what_the_tokenizer_gives(docs):
     rows = docs.orderBy("doc_id").collect()
     got, start = token_files.encode_corpus(docs).orderBy("doc_id").collect(), 0
