@@ -12,16 +12,16 @@ are split.
 from __future__ import annotations
 
 import os
-import re
 import sys
 import types
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 
-_WORD = re.compile(r" \S+").fullmatch
 _JOINED = 500
+_AT_ONCE = 16
 _BLANKS = [c for c in map(chr, range(0x3001)) if c.isspace()]
 _BLANK_BYTES = np.isin(np.arange(256), [ord(c) for c in _BLANKS if c < "\x80"])
 # Lead bytes of longer blanks, and all of these blanks as numbers of two or three bytes.
@@ -50,11 +50,20 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+def _joined(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs at ``places`` of ``ids``, which has runs of the given ``sizes``, in a row; and where each starts and the last ends."""
+    bounds = np.append(0, np.cumsum(4 * sizes))
+    found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(ids)]).take(pa.array(places))
+    _, starts, data = found.buffers()
+    starts = np.frombuffer(starts, "i8", len(places) + 1)
+    return np.frombuffer(data, "<u4", starts[-1] // 4) if starts[-1] else ids[:0], starts // 4
+
+
 class TextEncoder:
     """Encodes texts as arrays of unsigned 32-bit ids, exactly as the tokenizer does on the whole text.
 
-    ``max_words`` bounds the memory of remembered words; beyond it they are
-    forgotten and gathered anew.
+    ``max_words`` bounds the memory of remembered words; beyond it, those that
+    have not come up again are forgotten.
     """
 
     def __init__(self, definition: str, max_words: int = 250_000):
@@ -63,27 +72,49 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
         self._max_words = max_words
         size = self._tokenizer.get_vocab_size()
         self._starts_word = np.array([(self._tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+        # Words by place; the ids of all words in a row, and for each place how many and how often used.
+        self._known: dict[str, int] = {}
+        self._word_ids, self._sizes, self._uses = np.zeros(0, "<u4"), np.zeros(0, "i8"), np.zeros(0, "i8")
 
     def _ids(self, texts: Sequence[str]) -> list[np.ndarray]:
-        encoded = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4") for e in encoded]
-
-    def _learn(self, words: Iterable[str]) -> None:
-        plain, other = [], []
-        for word in words:
-            (plain if _WORD(word) else other).append(word)
-        groups = [plain[i:i + _JOINED] for i in range(0, len(plain), _JOINED)]
-        for group, ids in zip(groups, self._ids(["".join(g) for g in groups])):
-            starts = np.flatnonzero(self._starts_word[ids])
-            data, ends = ids.tobytes(), [*(4 * starts[1:]).tolist(), 4 * len(ids)]
-            for word, start, end in zip(group, (4 * starts).tolist(), ends, strict=True):
-                self._known[word] = data[start:end]
-        for word, ids in zip(other, self._ids(other)):
-            self._known[word] = ids.tobytes()
+        # A few at a time: what the tokenizer returns takes many times the memory of the ids.
+        return [np.array(e.ids, dtype="<u4") for i in range(0, len(texts), _AT_ONCE)
+                for e in self._tokenizer.encode_batch_fast(texts[i:i + _AT_ONCE], add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        # Words whose only space is their first character go through the tokenizer joined: each starts at a token with a space.
+        plain, other = [w for w in words if w.rfind(" ") == 0], [w for w in words if w.rfind(" ") != 0]
+        joined = np.concatenate([np.zeros(0, "<u4"), *self._ids(["".join(plain[i:i + _JOINED]) for i in range(0, len(plain), _JOINED)])])
+        single = self._ids(other)
+        sizes = np.concatenate([np.diff(np.flatnonzero(self._starts_word[joined]), append=len(joined)), np.array([len(x) for x in single], "i8")])
+        self._known.update(zip(plain + other, range(len(self._sizes), len(self._sizes) + len(sizes)), strict=True))
+        self._word_ids = np.concatenate([self._word_ids, joined, *single])
+        self._sizes, self._uses = np.append(self._sizes, sizes), np.append(self._uses, np.zeros(len(sizes), "i8"))
+
+    def _forget(self, room: int) -> None:
+        """Keep the words that were used again, if that leaves ``room`` for others."""
+        again = self._uses > 1
+        if again.sum() + room > self._max_words:
+            again[:] = False
+        kept = np.flatnonzero(again)
+        self._word_ids = _joined(self._word_ids, self._sizes, kept)[0]
+        self._known = {word: i for i, word in enumerate(compress(self._known, again.tolist()))}
+        self._sizes, self._uses = self._sizes[kept], np.ones(len(kept), "i8")
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where the ids of ``words``, all different, are remembered."""
+        new = [w for w in words if w not in self._known]
+        if len(self._known) + len(new) > self._max_words:
+            self._forget(len(words))
+            new = [w for w in words if w not in self._known]
+        if new:
+            self._learn(new)
+        places = np.fromiter(map(self._known.__getitem__, words), "i8", len(words))
+        self._uses[places] += 1
+        return places
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         whole = [i for i, text in enumerate(texts) if any(s in text for s in self._special)]
@@ -104,20 +135,9 @@ class TextEncoder:
         starts = np.sort(np.concatenate([_word_starts(data, bounds), bounds[:-1]]), kind="stable")
         parts = pa.LargeStringArray.from_buffers(
             len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)).dictionary_encode()
-        words = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [w for w in words if w not in self._known]
-        if len(self._known) + len(new) > self._max_words:
-            self._known.clear()
-            new = words
-        self._learn(new)
-        found = [self._known[w] for w in words]
-        sizes = np.fromiter(map(len, found), "i8", len(found)) // 4
-        # The ids of all parts in a row: each part's run is copied from where its word's ids stand.
-        at = parts.indices.to_numpy()
-        ends = np.append(0, np.cumsum(sizes[at]))
-        shift = np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], sizes[at])
-        ids = np.frombuffer(b"".join(found), "<u4")[shift + np.arange(ends[-1])]
-        cuts = ends[np.searchsorted(starts, bounds)].tolist()
+        words = self._places(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, places = _joined(self._word_ids, self._sizes, words[parts.indices.to_numpy()])
+        cuts = places[np.searchsorted(starts, bounds)].tolist()
         return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
 

@@ -94,6 +94,15 @@ def test_packing_a_frame_takes_little_memory():
     assert peak < 12 * ids[0].nbytes
 
 
+def test_encoder_keeps_the_words_that_come_up_again(monkeypatch):
+    encoder, encoded = TextEncoder(tokenizer_json(), max_words=300), []
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: encoded.extend(texts) or ids(texts))
+    for i in range(20):
+        encoder.encode([" common words stay" + "".join(f" rare{i}x{j}" for j in range(50))])
+    assert sum(text.count(" common") for text in encoded) == 1
+
+
 def test_token_files_hold_what_the_tokenizer_gives(docs):
     rows = docs.orderBy("doc_id").collect()
     got, start = token_files.encode_corpus(docs).orderBy("doc_id").collect(), 0
