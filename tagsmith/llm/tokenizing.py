@@ -1,21 +1,23 @@
 """Byte-level BPE over whole texts, with the ids of repeated words remembered.
 
 The vocabulary's split pattern always starts a new piece at a space that is
-followed by a visible character, whatever stands before it.  A text can so be
-cut there, each part encoded by itself, and the ids joined.  Most parts of a
-text have occurred before; only new ones go through the tokenizer.  Cutting,
-finding repeated parts and joining their ids are array operations.  Texts that
-hold a special token are encoded whole, as it changes how the blanks before it
-are split.
+followed by a visible character, whatever stands before it, and between a letter
+and a sign or line end. A text can so be cut there, each part encoded by itself,
+and the ids joined. Most parts of a text have occurred before, as a word is the
+same part whatever sign follows it; only new ones go through the tokenizer.
+Cutting, finding repeated parts and joining their ids are array operations.
+Texts that hold a special token are encoded whole, as it changes how the blanks
+before it are split.
 """
 
 from __future__ import annotations
 
 import os
+import string
 import sys
 import types
 from collections.abc import Iterator, Sequence
-from itertools import compress
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,10 @@ _BLANK_BYTES = np.isin(np.arange(256), [ord(c) for c in _BLANKS if c < "\x80"])
 # Lead bytes of longer blanks, and all of these blanks as numbers of two or three bytes.
 _LEADS = np.isin(np.arange(256), [c.encode()[0] for c in _BLANKS if c >= "\x80"])
 _LONG_BLANKS = [int.from_bytes(c.encode(), "big") for c in _BLANKS if c >= "\x80"]
+# ASCII letters, and the other ASCII characters but the space: a letter's piece ends before any of these.
+_LETTERS = np.isin(np.arange(256), [ord(c) for c in string.ascii_letters])
+_SIGNS = (np.arange(256) < 128) & ~_LETTERS & (np.arange(256) != 32)
+_VISIBLE = (np.arange(256) > 32) & (np.arange(256) < 127)
 
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -44,6 +50,17 @@ def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return at
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Positions of the signs and line ends that follow a letter, and of what follows a sign and a single line end."""
+    signs = np.flatnonzero(_SIGNS[data[1:]]) + 1
+    ends = signs[_LETTERS[data[signs - 1]]]
+    # Blanks before the last one of a row form a piece, so only a line end between visible characters stands alone.
+    lines = signs[(data[signs] == 10) & _VISIBLE[data[signs - 1]]]
+    lines = lines[lines < len(data) - 1]
+    lines = lines[_VISIBLE[data[lines + 1]]] + 1
+    return np.concatenate([ends, lines])
+
+
 def tokenizer_json(path: str | None = None) -> str:
     """The tokenizer file's content; by default ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
@@ -84,15 +101,21 @@ class TextEncoder:
         return [np.array(e.ids, dtype="<u4") for i in range(0, len(texts), _AT_ONCE)
                 for e in self._tokenizer.encode_batch_fast(texts[i:i + _AT_ONCE], add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Remember the ids of ``words``, and return their places."""
         # Words whose only space is their first character go through the tokenizer joined: each starts at a token with a space.
-        plain, other = [w for w in words if w.rfind(" ") == 0], [w for w in words if w.rfind(" ") != 0]
+        alone = np.fromiter((w.rfind(" ") != 0 for w in words), bool, len(words))
+        order = np.argsort(alone, kind="stable")
+        plain, other = list(compress(words, (~alone).tolist())), list(compress(words, alone.tolist()))
         joined = np.concatenate([np.zeros(0, "<u4"), *self._ids(["".join(plain[i:i + _JOINED]) for i in range(0, len(plain), _JOINED)])])
         single = self._ids(other)
         sizes = np.concatenate([np.diff(np.flatnonzero(self._starts_word[joined]), append=len(joined)), np.array([len(x) for x in single], "i8")])
+        places = np.empty(len(words), "i8")
+        places[order] = np.arange(len(self._sizes), len(self._sizes) + len(sizes))
         self._known.update(zip(plain + other, range(len(self._sizes), len(self._sizes) + len(sizes)), strict=True))
         self._word_ids = np.concatenate([self._word_ids, joined, *single])
         self._sizes, self._uses = np.append(self._sizes, sizes), np.append(self._uses, np.zeros(len(sizes), "i8"))
+        return places
 
     def _forget(self, room: int) -> None:
         """Keep the words that were used again, if that leaves ``room`` for others."""
@@ -104,15 +127,19 @@ class TextEncoder:
         self._known = {word: i for i, word in enumerate(compress(self._known, again.tolist()))}
         self._sizes, self._uses = self._sizes[kept], np.ones(len(kept), "i8")
 
+    def _look_up(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self._known.get, words, repeat(-1)), "i8", len(words))
+
     def _places(self, words: list[str]) -> np.ndarray:
         """Where the ids of ``words``, all different, are remembered."""
-        new = [w for w in words if w not in self._known]
-        if len(self._known) + len(new) > self._max_words:
+        places = self._look_up(words)
+        new = places < 0
+        if len(self._known) + new.sum() > self._max_words:
             self._forget(len(words))
-            new = [w for w in words if w not in self._known]
-        if new:
-            self._learn(new)
-        places = np.fromiter(map(self._known.__getitem__, words), "i8", len(words))
+            places = self._look_up(words)
+            new = places < 0
+        if new.any():
+            places[new] = self._learn(list(compress(words, new.tolist())))
         self._uses[places] += 1
         return places
 
@@ -132,7 +159,7 @@ class TextEncoder:
         array = pa.array(texts, pa.large_string())
         bounds = np.frombuffer(array.buffers()[1], "i8", len(texts) + 1) if len(texts) else np.zeros(1, "i8")
         data = np.frombuffer(array.buffers()[2], "u1", bounds[-1]) if bounds[-1] else np.zeros(0, "u1")
-        starts = np.sort(np.concatenate([_word_starts(data, bounds), bounds[:-1]]), kind="stable")
+        starts = np.sort(np.concatenate([_word_starts(data, bounds), _word_ends(data), bounds[:-1]]), kind="stable")
         parts = pa.LargeStringArray.from_buffers(
             len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)).dictionary_encode()
         words = self._places(parts.dictionary.to_numpy(zero_copy_only=False).tolist())

@@ -103,6 +103,15 @@ def test_encoder_keeps_the_words_that_come_up_again(monkeypatch):
     assert sum(text.count(" common") for text in encoded) == 1
 
 
+def test_encoder_knows_a_word_whatever_follows_it(monkeypatch):
+    encoder, encoded = TextEncoder(tokenizer_json()), []
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: encoded.extend(texts) or ids(texts))
+    text = "One word, a word. A word\nword! (word) word's word?\n\nword; 'tis word\n word"
+    assert encoder.encode([text])[0].tolist() == library_ids([text])[0]
+    assert "".join(encoded).count(" word") == 1
+
+
 def test_token_files_hold_what_the_tokenizer_gives(docs):
     rows = docs.orderBy("doc_id").collect()
     got, start = token_files.encode_corpus(docs).orderBy("doc_id").collect(), 0
