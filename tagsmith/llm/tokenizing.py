@@ -17,10 +17,10 @@ import string
 import sys
 import types
 from collections.abc import Iterator, Sequence
-from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _JOINED = 500
 _AT_ONCE = 16
@@ -69,7 +69,7 @@ def tokenizer_json(path: str | None = None) -> str:
 
 def _joined(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs at ``places`` of ``ids``, which has runs of the given ``sizes``, in a row; and where each starts and the last ends."""
-    bounds = np.append(0, np.cumsum(4 * sizes))
+    bounds = np.append(0, 4 * np.cumsum(sizes, dtype="i8"))
     found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(ids)]).take(pa.array(places))
     _, starts, data = found.buffers()
     starts = np.frombuffer(starts, "i8", len(places) + 1)
@@ -79,11 +79,11 @@ def _joined(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> tuple[np.
 class TextEncoder:
     """Encodes texts as arrays of unsigned 32-bit ids, exactly as the tokenizer does on the whole text.
 
-    ``max_words`` bounds the memory of remembered words; beyond it, those that
-    have not come up again are forgotten.
+    ``max_words`` bounds the memory of remembered words, about 50 bytes each;
+    beyond it, those that have not come up again are forgotten.
     """
 
-    def __init__(self, definition: str, max_words: int = 250_000):
+    def __init__(self, definition: str, max_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -93,28 +93,31 @@ class TextEncoder:
         size = self._tokenizer.get_vocab_size()
         self._starts_word = np.array([(self._tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         # Words by place; the ids of all words in a row, and for each place how many and how often used.
-        self._known: dict[str, int] = {}
-        self._word_ids, self._sizes, self._uses = np.zeros(0, "<u4"), np.zeros(0, "i8"), np.zeros(0, "i8")
+        self._known = pa.array([], pa.large_string())
+        self._word_ids, self._sizes, self._uses = np.zeros(0, "<u4"), np.zeros(0, "i4"), np.zeros(0, "i4")
 
     def _ids(self, texts: Sequence[str]) -> list[np.ndarray]:
         # A few at a time: what the tokenizer returns takes many times the memory of the ids.
         return [np.array(e.ids, dtype="<u4") for i in range(0, len(texts), _AT_ONCE)
                 for e in self._tokenizer.encode_batch_fast(texts[i:i + _AT_ONCE], add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> np.ndarray:
+    def _learn(self, words: pa.Array) -> np.ndarray:
         """Remember the ids of ``words``, and return their places."""
         # Words whose only space is their first character go through the tokenizer joined: each starts at a token with a space.
-        alone = np.fromiter((w.rfind(" ") != 0 for w in words), bool, len(words))
-        order = np.argsort(alone, kind="stable")
-        plain, other = list(compress(words, (~alone).tolist())), list(compress(words, alone.tolist()))
+        joinable = pc.and_(pc.starts_with(words, " "), pc.equal(pc.count_substring(words, " "), 1))
+        order = np.argsort(~joinable.to_numpy(zero_copy_only=False), kind="stable")
+        words, split = words.take(pa.array(order)), pc.sum(joinable).as_py() or 0
+        plain, other = words[:split].to_pylist(), words[split:].to_pylist()
         joined = np.concatenate([np.zeros(0, "<u4"), *self._ids(["".join(plain[i:i + _JOINED]) for i in range(0, len(plain), _JOINED)])])
         single = self._ids(other)
         sizes = np.concatenate([np.diff(np.flatnonzero(self._starts_word[joined]), append=len(joined)), np.array([len(x) for x in single], "i8")])
+        if len(sizes) != len(words):
+            raise ValueError("the tokenizer does not start a token at every space before a word")
         places = np.empty(len(words), "i8")
         places[order] = np.arange(len(self._sizes), len(self._sizes) + len(sizes))
-        self._known.update(zip(plain + other, range(len(self._sizes), len(self._sizes) + len(sizes)), strict=True))
+        self._known = pa.concat_arrays([self._known, words])
         self._word_ids = np.concatenate([self._word_ids, joined, *single])
-        self._sizes, self._uses = np.append(self._sizes, sizes), np.append(self._uses, np.zeros(len(sizes), "i8"))
+        self._sizes, self._uses = np.append(self._sizes, sizes.astype("i4")), np.append(self._uses, np.zeros(len(sizes), "i4"))
         return places
 
     def _forget(self, room: int) -> None:
@@ -124,13 +127,18 @@ class TextEncoder:
             again[:] = False
         kept = np.flatnonzero(again)
         self._word_ids = _joined(self._word_ids, self._sizes, kept)[0]
-        self._known = {word: i for i, word in enumerate(compress(self._known, again.tolist()))}
-        self._sizes, self._uses = self._sizes[kept], np.ones(len(kept), "i8")
-
-    def _look_up(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self._known.get, words, repeat(-1)), "i8", len(words))
+        self._known = self._known.take(pa.array(kept))
+        self._sizes, self._uses = self._sizes[kept], np.ones(len(kept), "i4")
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        # The known words are sought among the given ones: a table of these is small.
+        at = pc.fill_null(pc.index_in(self._known, value_set=words), -1).to_numpy()
+        known = np.flatnonzero(at >= 0)
+        places = np.full(len(words), -1)
+        places[at[known]] = known
+        return places
 
-    def _places(self, words: list[str]) -> np.ndarray:
+    def _places(self, words: pa.Array) -> np.ndarray:
         """Where the ids of ``words``, all different, are remembered."""
         places = self._look_up(words)
         new = places < 0
@@ -139,7 +147,7 @@ class TextEncoder:
             places = self._look_up(words)
             new = places < 0
         if new.any():
-            places[new] = self._learn(list(compress(words, new.tolist())))
+            places[new] = self._learn(words.filter(pa.array(new)))
         self._uses[places] += 1
         return places
 
@@ -162,7 +170,7 @@ class TextEncoder:
         starts = np.sort(np.concatenate([_word_starts(data, bounds), _word_ends(data), bounds[:-1]]), kind="stable")
         parts = pa.LargeStringArray.from_buffers(
             len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)).dictionary_encode()
-        words = self._places(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        words = self._places(parts.dictionary)
         ids, places = _joined(self._word_ids, self._sizes, words[parts.indices.to_numpy()])
         cuts = places[np.searchsorted(starts, bounds)].tolist()
         return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]

@@ -5,6 +5,7 @@ All texts, numbers and addresses are made up for these tests.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -103,6 +104,18 @@ def test_encoder_keeps_the_words_that_come_up_again(monkeypatch):
     assert sum(text.count(" common") for text in encoded) == 1
 
 
+def test_encoder_remembers_a_large_vocabulary(monkeypatch):
+    encoder, encoded = TextEncoder(tokenizer_json()), []
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: encoded.append(len(texts)) or ids(texts))
+    words = [" " + "".join(x) for x in itertools.product("abcdefghijklmnopqrstuvwx", repeat=4)]  # made up, all different
+    texts = ["".join(words[i:i + 50_000]) for i in range(0, 300_000, 50_000)]
+    first = [encoder.encode([text])[0].tolist() for text in texts]
+    encoded.clear()
+    assert [encoder.encode([text])[0].tolist() for text in texts] == first
+    assert not sum(encoded)
+
+
 def test_encoder_knows_a_word_whatever_follows_it(monkeypatch):
     encoder, encoded = TextEncoder(tokenizer_json()), []
     ids = encoder._ids
