Sort profiles before they become cells in cell_bulk_files

Symptom: cell_bulk_files moved every account over the network as ten cells, each with its own copy of the row key, and shuffled far more than it read.
Evidence: On ten times sf0.1, 47 of the 63 MB of shuffle came from the step that sorts cells into key ranges; another full pass over the profiles only looked up the one column family.
Fix: Profiles are put into key ranges and sorted as rows, and become cells after that, just before they are written; the family is known and no longer looked up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 364 -> 274 s, shuffle 0.63 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1116 -> 752 s, shuffle 3.80 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.65 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 366 -> 289 s, shuffle 0.63 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -164,18 +164,23 @@ def read_bulk_records(spark: SparkSession, path: str) -> DataFrame:
                         F.concat_ws("\n", "action", "doc").alias("record"))
 
 
-def write_sorted_cell_files(cells: DataFrame, path: str, compression: Mapping[str, str],
-                            num_partitions: int, default_compression: str = "snappy") -> DataFrame:
+def write_sorted_cell_files(cells: DataFrame, path: str, compression: Mapping[str, str], num_partitions: int | None,
+                            default_compression: str = "snappy", families: Sequence[str] | None = None) -> DataFrame:
     """Stage cells for a bulk load: one folder per family, key-sorted files with disjoint ranges.
 
-    Families come from the table (one small distinct scan); each is written
-    with its own compression codec.  Returns the staged cells read back.
+    With None for ``num_partitions``, the cells are written as they come, so they
+    must be sorted already (see ``sorted_cells``).  Each family is written with its own
+    compression codec; ``families`` that are not given are looked up in the
+    table (one small distinct scan).  Returns the staged cells read back.
     """
     spark = cells.sparkSession
-    # The set of column families is a property of the store's schema: a handful of names.
-    families = [r["family"] for r in cells.select("family").distinct().collect()]
+    if families is None:
+        # The set of column families is a property of the store's schema: a handful of names.
+        families = [r["family"] for r in cells.select("family").distinct().collect()]
     for family in sorted(families):
-        part = sorted_cells(cells.where(F.col("family") == family), num_partitions)
+        part = cells.where(F.col("family") == family)
+        if num_partitions:
+            part = sorted_cells(part, num_partitions)
         (part.select(*CELL_KEY, "value").write.mode("errorifexists")
          .option("compression", compression.get(family, default_compression))
          .parquet(f"{path}/family={family}"))

@@ -134,6 +134,33 @@ def test_cell_bulk_files_sorted_and_disjoint(spark, sf_small, scratch):
     assert all(ranges[i][1] < ranges[i + 1][0] for i in range(len(ranges) - 1))
 
 
+def test_cell_bulk_files_move_rows_not_cells(spark, sf_small, scratch):
+    plan = cells.profile_cells(spark, sf_small, ranges=4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("rangepartitioning")  # the root comes first
+    out = f"{scratch}/bulk_rows"
+    staged = cells.cell_bulk_files(spark, sf_small, out_dir=out, num_partitions=4)
+    places = staged.select("row_key", F.input_file_name().alias("file")).distinct()
+    assert places.count() == places.select("row_key").distinct().count()
+
+
+def test_cell_bulk_files_of_odd_profiles(spark, sf_small, scratch):
+    profiles_of = spark.read.parquet(f"{sf_small}/account_profiles.parquet")
+    one = profiles_of.limit(1).withColumns({c: F.lit(None).cast(profiles_of.schema[c].dataType) for c in ("city", "age")})
+    one.withColumn("account_id", F.lit("é")).unionByName(one.withColumn("account_id", F.lit("z"))).unionByName(
+        one.withColumn("account_id", F.lit("z"))).write.parquet(f"{scratch}/odd_profiles/account_profiles.parquet")
+    profiles_of.limit(0).write.parquet(f"{scratch}/no_profiles/account_profiles.parquet")
+    profiles_of.limit(1).withColumn("account_id", F.lit(None).cast("string")).write.parquet(f"{scratch}/null_key/account_profiles.parquet")
+
+    staged = cells.cell_bulk_files(spark, f"{scratch}/odd_profiles", num_partitions=3)
+    got = {(r["row_key"], r["qualifier"]): bytes(r["value"]) for r in staged.collect()}
+    assert staged.count() == len(got) == 20
+    assert got["é", "city"] == got["z", "age"] == b""
+    empty = cells.cell_bulk_files(spark, f"{scratch}/no_profiles")
+    assert (empty.count(), empty.columns) == (0, ["row_key", "family", "qualifier", "value"])
+    with pytest.raises(Exception, match="null or empty row key"):
+        cells.cell_bulk_files(spark, f"{scratch}/null_key")
+
+
 def test_bulk_export_batches(spark, sf_small, scratch):
     out = f"{scratch}/bulk_docs"
     got = profiles.doc_bulk_export(spark, sf_small, batch_size=7, partitions=3, out_dir=out)
