@@ -5,10 +5,13 @@
 2. An FM-index of each shard extends every word by the one on its left, which
    gives all pairs with their counts.  Sums across shards, by a hash of word or
    pair, are never too low, so they show what cannot be frequent.  The rest is
-   marked in a bitmap of fixed size that goes to all tasks.
+   marked in a bitmap of fixed size that goes to all tasks.  Then the same is
+   done for three words in a row whose pairs are marked: most are rare, and the
+   more text there is, the more of them there are.
 3. Shards are broken again wherever a pair is not marked.  What is left is
    indexed four words deep, and interval extension counts the phrases of two to
-   five words.  Sums across shards by the phrases themselves are exact.
+   five words.  Those with three words in a row that are not marked are left out.
+   Sums across shards by the phrases themselves are exact.
 4. A phrase is left out when one of its left or right extensions is as frequent
    as itself; the others are scored.
 
@@ -41,6 +44,7 @@ MAP_BITS = 27
 
 _SLICE_BYTES = 2_000_000
 _SHARDS = "lang string, n long, length long, ids binary, hashes binary, words binary"
+_HASHES = "key long, n long"
 _PHRASES = "lang string, phrase string, n long"
 _U = np.uint64
 _BYTES = np.arange(256, dtype="u1")
@@ -156,9 +160,22 @@ class _Shard:
         self._hashes = np.concatenate([[0], np.frombuffer(row["hashes"], "u4")]).astype(_U)
         self._salt = _U(zlib.crc32(self.lang.encode()))
 
-    def keys(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Hashes of pairs of ids, the same in all shards of a language; the second id of a single word is 0."""
-        return mix((self._hashes[first] << _U(32) | self._hashes[second]) ^ self._salt)
+    def keys(self, first: np.ndarray, second: np.ndarray, *more: np.ndarray) -> np.ndarray:
+        """Hashes of phrases of two ids or more, the same in all shards of a language; the second id of a single word is 0."""
+        keys = mix((self._hashes[first] << _U(32) | self._hashes[second]) ^ self._salt)
+        for ids in more:
+            keys = mix(keys ^ self._hashes[ids])
+        return keys
+
+    def linked(self, marked: np.ndarray) -> np.ndarray:
+        """Whether each word and the one after it are a pair that is ``marked``."""
+        first, second = self.ids[:-1], self.ids[1:]
+        return _is_marked(marked, self.keys(first, second)) & (first > 0) & (second > 0)
+
+
+def _is_marked(marked: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys & _U(64 * len(marked) - 1)
+    return (marked[at >> _U(6)] >> (at & _U(63))) & _U(1) > 0
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
@@ -178,20 +195,28 @@ def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view("i8")), "n": pa.array(np.concatenate([singles, counts]))})
 
 
-def _count_phrases(marked: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of the words of each shard that are ``marked`` and of the phrases whose pairs all are."""
-    def may_be_frequent(keys: np.ndarray) -> np.ndarray:
-        at = keys & _U((1 << MAP_BITS) - 1)
-        return (marked[at >> _U(6)] >> (at & _U(63))) & _U(1) > 0
+def _count_triples(marked: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Hashes of three words in a row whose pairs are ``marked``, with their counts in each shard."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches):
+            linked = shard.linked(marked)
+            at = np.flatnonzero(linked[:-1] & linked[1:])
+            keys, counts = np.unique(shard.keys(*(shard.ids[at + i] for i in range(3))), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view("i8")), "n": pa.array(counts)})
 
+    return count
+
+
+def _count_phrases(marked: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of the words of each shard that are ``marked`` and of the phrases whose pairs and triples all are."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
             ids, words = shard.ids, pa.array(shard.packed_words.decode().split("\n")[:-1], pa.string())
             singles = np.bincount(ids)
-            kept = np.flatnonzero(may_be_frequent(shard.keys(np.arange(len(singles)), np.zeros(len(singles), "i8"))) & (np.arange(len(singles)) > 0))
+            kept = np.flatnonzero(_is_marked(marked, shard.keys(np.arange(len(singles)), np.zeros(len(singles), "i8"))) & (np.arange(len(singles)) > 0))
             found = [(words.take(pa.array(kept - 1)), singles[kept])]
 
-            linked = may_be_frequent(shard.keys(ids[:-1], ids[1:])) & (ids[:-1] > 0) & (ids[1:] > 0)
+            linked = shard.linked(marked)
             # Words in no marked pair go; a break follows those whose pair with the next word is not marked.
             parted = np.zeros((len(ids), 2), "i8")
             parted[:, 0] = np.where(np.concatenate([linked, [False]]) | np.concatenate([[False], linked]), ids, 0)
@@ -202,7 +227,10 @@ def _count_phrases(marked: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], I
             if len(parted) > 1:
                 used, dense = np.unique(parted, return_inverse=True)
                 for phrases, counts in WordIndex(dense, 4).phrases(LONGEST):
-                    columns = [words.take(pa.array(used[column] - 1)) for column in phrases.T]
+                    frequent = np.ones(len(counts), bool)
+                    for i in range(phrases.shape[1] - 2):
+                        frequent &= _is_marked(marked, shard.keys(*(used[column] for column in phrases.T[i:i + 3])))
+                    columns, counts = [words.take(pa.array(used[column[frequent]] - 1)) for column in phrases.T], counts[frequent]
                     found.append((pc.binary_join_element_wise(*columns, " "), counts))
             for text, counts in found:
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([shard.lang]).take(pa.array(np.zeros(len(text), "i4"))),
@@ -211,6 +239,22 @@ def _count_phrases(marked: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], I
     return count
 
 
+def _marked(hashes: DataFrame, least: int) -> np.ndarray:
+    """A bitmap of the ``hashes`` (key, n) that come to ``least``, by their last bits."""
+    place = F.col("key").bitwiseAND((1 << MAP_BITS) - 1)
+    bits = (hashes.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .groupBy(F.shiftright(place, 6).alias("part")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits")).toArrow())  # at most 2 ** 21 rows
+    marked = np.zeros(1 << MAP_BITS - 6, _U)
+    marked[bits.column("part").to_numpy()] = bits.column("bits").to_numpy().view("u8")
+    return marked
+
+
+def _mark_frequent(shards: DataFrame, least: int) -> np.ndarray:
+    """A bitmap of all words, pairs and triples of ``shards`` that may occur ``least`` times."""
+    marked = _marked(shards.mapInArrow(_count_hashes, _HASHES), least)
+    return marked | _marked(shards.mapInArrow(_count_triples(marked), _HASHES), least)
+
+
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """How often the words and phrases of ``docs`` (lang, text) occur in each language.
 
@@ -222,13 +266,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame,
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     shards = written(texts.mapInArrow(_cut_shards, _SHARDS), "phrase_shards")
-    place = F.col("key").bitwiseAND((1 << MAP_BITS) - 1)
-    bits = (shards.mapInArrow(_count_hashes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .groupBy(F.shiftright(place, 6).alias("part")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits")).toArrow())  # at most 2 ** 21 rows
-    marked = np.zeros(1 << MAP_BITS - 6, _U)
-    marked[bits.column("part").to_numpy()] = bits.column("bits").to_numpy().view("u8")
-
-    phrases = (shards.mapInArrow(_count_phrases(marked), _PHRASES).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    phrases = (shards.mapInArrow(_count_phrases(_mark_frequent(shards, least)), _PHRASES).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
                .where(F.col("n") >= least).withColumn("words", F.size(F.split("phrase", " "))))
     return written(phrases, "frequent_phrases"), shards.groupBy("lang").agg(F.sum("n").alias("n"))
 

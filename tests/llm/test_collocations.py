@@ -65,6 +65,16 @@ def test_a_crowded_bitmap_changes_nothing(spark, rows, monkeypatch):
     assert {tuple(r) for r in collocations.find_collocations(docs, least=10, best=50).collect()} == plain_collocations(rows, 10, 50)
 
 
+def test_rare_phrases_of_frequent_pairs_are_not_counted(spark):
+    texts = ["one two"] * 20 + ["two three"] * 20 + ["one two three four"] * 5 + ["four five six"] * 20
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    shards = docs.select("lang", "text").coalesce(1).mapInArrow(collocations._cut_shards, collocations._SHARDS)
+    marked = collocations._mark_frequent(shards, 20)
+    counted = {r["phrase"]: r["n"] for r in shards.mapInArrow(collocations._count_phrases(marked), collocations._PHRASES).collect()}
+    assert counted == {"one": 25, "two": 45, "three": 25, "four": 25, "five": 20, "six": 20, "one two": 25, "two three": 25,
+                       "four five": 20, "five six": 20, "four five six": 20}
+
+
 def test_no_documents_and_no_frequent_phrase(spark):
     assert collocations.find_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert collocations.find_collocations(spark.createDataFrame([(1, "one two", "en", "", 1)], SCHEMA)).count() == 0
