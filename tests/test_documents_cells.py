@@ -155,8 +155,9 @@ def test_cell_bulk_files_of_odd_profiles(spark, sf_small, scratch):
     got = {(r["row_key"], r["qualifier"]): bytes(r["value"]) for r in staged.collect()}
     assert staged.count() == len(got) == 20
     assert got["é", "city"] == got["z", "age"] == b""
-    empty = cells.cell_bulk_files(spark, f"{scratch}/no_profiles")
+    empty = cells.cell_bulk_files(spark, f"{scratch}/no_profiles", out_dir=f"{scratch}/no_cells")
     assert (empty.count(), empty.columns) == (0, ["row_key", "family", "qualifier", "value"])
+    assert not os.path.exists(f"{scratch}/no_cells/staged")
     with pytest.raises(Exception, match="null or empty row key"):
         cells.cell_bulk_files(spark, f"{scratch}/null_key")
 
